@@ -57,3 +57,10 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, tables_dir), tables_dir, sql, rel_tol=1e-6)
+
+
+def test_model_layouts_match_sql(spark, sf001):
+    from flightlab.plans import models
+
+    assert_matches_sql(models.category_dictionary(spark, sf001), sf001, models.CATEGORY_DICTIONARY_SQL)
+    assert_matches_sql(models.feature_layout(spark, sf001), sf001, models.FEATURE_LAYOUT_SQL)
