@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlab.functions.columns import any_positive, hour_of_hhmm, rate
 from flightlab.schema import CAUSES
 
 
@@ -35,7 +36,7 @@ def delay_rate_by(df: DataFrame, key: str, mean_of: str = "ArrDelay", mean_name:
     aggs = [F.count(F.lit(1)).alias("flights")]
     if with_delayed:
         aggs.append(F.count_if(_delayed()).alias("delayed"))
-    aggs += [F.avg(F.col("Delayed").cast("double")).alias("delay_rate"),
+    aggs += [rate(F.col("Delayed")).alias("delay_rate"),
              F.avg(F.col(mean_of).cast("double")).alias(mean_name)]
     return df.groupBy(key).agg(*aggs)
 
@@ -46,14 +47,14 @@ def route_traffic(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("flights"),
         F.avg(F.col("Distance").cast("double")).alias("mean_distance"),
         F.avg(F.col("ActualElapsedTime").cast("double")).alias("mean_elapsed"),
-        F.avg(F.col("Delayed").cast("double")).alias("delay_rate"),
+        rate(F.col("Delayed")).alias("delay_rate"),
     )
 
 
 def delay_causes_by_year(df: DataFrame) -> DataFrame:
     """Minutes of arrival delay by cause per year, and rows with any cause."""
     names = ["carrier_minutes", "weather_minutes", "nas_minutes", "security_minutes", "late_aircraft_minutes"]
-    any_cause = F.greatest(*[F.col(c) for c in CAUSES]) > 0
+    any_cause = any_positive(CAUSES)
     return df.groupBy("Year").agg(
         F.count(F.lit(1)).alias("flights"),
         *[F.sum(F.col(c).cast("bigint")).alias(n) for c, n in zip(CAUSES, names)],
@@ -78,10 +79,10 @@ def cancellations_by_year(raw: DataFrame) -> DataFrame:
 
 def delay_by_hour(df: DataFrame) -> DataFrame:
     """Delay rate and mean departure delay by scheduled departure hour."""
-    hour = F.floor(F.col("CRSDepTime") / 100).cast("int").alias("hour")
+    hour = hour_of_hhmm("CRSDepTime").alias("hour")
     return df.groupBy(hour).agg(
         F.count(F.lit(1)).alias("flights"),
-        F.avg(F.col("Delayed").cast("double")).alias("delay_rate"),
+        rate(F.col("Delayed")).alias("delay_rate"),
         F.avg(F.col("DepDelay").cast("double")).alias("mean_dep_delay"),
     )
 
@@ -89,7 +90,7 @@ def delay_by_hour(df: DataFrame) -> DataFrame:
 def delay_by_day_of_week(df: DataFrame) -> DataFrame:
     return df.groupBy("DayOfWeek").agg(
         F.count(F.lit(1)).alias("flights"),
-        F.avg(F.col("Delayed").cast("double")).alias("delay_rate"),
+        rate(F.col("Delayed")).alias("delay_rate"),
         F.avg(F.col("ArrDelay").cast("double")).alias("mean_arr_delay"),
     )
 

@@ -7,12 +7,11 @@ into one predicate and pushes it into the Parquet scan.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightlab.functions.columns import all_true, passes
 from flightlab.schema import (
     CLEAN_NAMES,
     CLOCK_TIMES,
@@ -23,11 +22,9 @@ from flightlab.schema import (
     SPARSE_COLUMNS,
 )
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-
+from flightlab.functions.columns import all_true, passes
 
-def _all(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def cast_columns(df: DataFrame, cols: list[str] | None = None, dtype: str = "float") -> DataFrame:
@@ -39,19 +36,19 @@ def cast_columns(df: DataFrame, cols: list[str] | None = None, dtype: str = "flo
 def filter_clock_times(df: DataFrame, cols: list[str] | None = None, upper: int = 2400) -> DataFrame:
     """Keep rows whose clock times are all below ``upper`` (no lower bound)."""
     cols = CLOCK_TIMES if cols is None else cols
-    return df.filter(_all([F.col(c) < upper for c in cols]))
+    return df.filter(all_true([F.col(c) < upper for c in cols]))
 
 
 def filter_positive(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Keep rows whose durations are all strictly positive; nulls are dropped."""
     cols = DURATIONS if cols is None else cols
-    return df.filter(_all([F.col(c) > 0 for c in cols]))
+    return df.filter(all_true([F.col(c) > 0 for c in cols]))
 
 
 def require_not_null(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Drop rows with a null in any of ``cols``."""
     cols = REQUIRED_MEASURES if cols is None else cols
-    return df.filter(_all([F.col(c).isNotNull() for c in cols]))
+    return df.filter(all_true([F.col(c).isNotNull() for c in cols]))
 
 
 def drop_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -122,7 +119,7 @@ def reject_reason() -> Column:
     """The first cleaning rule a row fails, or null for a usable row."""
     expr = None
     for reason, ok in reversed(reject_rules()):
-        failed = ~F.coalesce(ok, F.lit(False))
+        failed = ~passes(ok)
         expr = F.when(failed, F.lit(reason)) if expr is None else F.when(failed, F.lit(reason)).otherwise(expr)
     return expr
 

@@ -153,3 +153,28 @@ def test_profile_files_counts(spark, tables):
                 counts[v] = counts.get(v, 0) + 1
             top = min(counts, key=lambda v: (-counts[v], v))
             assert (prof[name]["top"], prof[name]["freq"], prof[name]["distinct"]) == (top, counts[top], len(counts))
+
+
+def test_append_deliveries_keeps_every_row(spark, sf001, tmp_path):
+    out = deliveries.append_deliveries(spark, sf001, out_dir=str(tmp_path / "combined"))
+    flights = spark.read.parquet(f"{sf001}/flights.parquet")
+    records = deliveries.read_flight_files(spark, sf001)
+    assert out.columns == FLIGHT_NAMES
+    assert out.count() == flights.count() + records.count()
+    assert out.exceptAll(flights.select(*FLIGHT_NAMES).unionByName(records.select(*FLIGHT_NAMES))).count() == 0
+
+
+def test_ingest_archives_cleans_records_and_resumes(spark, sf001, tmp_path):
+    from flightlab.operators.cleaning import clean_flights
+
+    job = str(tmp_path / "job")
+    out = deliveries.ingest_archives(spark, sf001, job_dir=job, csv_out=str(tmp_path / "csv1"))
+    expected = clean_flights(deliveries.read_flight_files(spark, sf001).select(*FLIGHT_NAMES))
+    assert out.count() == expected.count()
+    assert out.exceptAll(expected).count() == 0
+    raw_rows = spark.read.parquet(f"{job}/raw").count()
+    again = deliveries.ingest_archives(spark, sf001, job_dir=job, csv_out=str(tmp_path / "csv2"))
+    assert spark.read.parquet(f"{job}/raw").count() == raw_rows
+    assert again.count() == out.count()
+    with pytest.raises(Exception):
+        deliveries.ingest_archives(spark, sf001, job_dir=job, csv_out=str(tmp_path / "csv2"))
