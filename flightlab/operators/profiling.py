@@ -2,19 +2,23 @@
 
 Profiles are computed in as few passes as possible:
 
-* moments, null counts and ranges are one wide aggregate over all columns,
-  reshaped to one row per column afterwards;
-* exact quartiles come from a per-column value histogram
-  (``groupBy(column, value).count()``, combined on the map side), then a
-  running count over each column's sorted distinct values.  The sort sees
+* numeric summaries come from a per-column value histogram
+  (``groupBy(column, value).count()`` over the unpivoted columns, combined
+  on the map side), then a
+  running count over each column's sorted distinct values for the exact
+  quartiles, and two passes over the distinct values for mean and deviation.  The sort sees
   distinct values only, never raw rows, which is exact and cheap for the
   low-cardinality flight columns (clock times, minutes, miles).  For keys
-  with a distinct value per row use the sketch-based ``approx`` variant;
-* text columns are unpivoted and counted per (column, value) the same way.
+  with a distinct value per row use the sketch-based ``approx`` variant,
+  which runs one single-column sketch aggregation per column;
+* null counts and ranges are one wide aggregate, reshaped to one row per column;
+* text columns are counted per (column, value) the same way.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,70 +42,89 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
 
 
-def moments(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample stddev, min and max per column, in one pass."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
-    wide = df.agg(*aggs)
-    return _rows(wide, [F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("count"),
-                                 F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"),
-                                 F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
-                       for i, c in enumerate(cols)])
+def _per_column(df: DataFrame, cols: list[str], build) -> DataFrame:
+    """Union of one small aggregation per column.
+
+    Each branch reads a single column of the (columnar) source and
+    aggregates it with a one-column key, so branches run as independent,
+    parallel scan-and-aggregate stages and no row is replicated per column.
+    """
+    parts = [build(df.select(F.col(c).alias("value")), c).select(F.lit(c).alias("column"), "*") for c in cols]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def histogram(df: DataFrame, cols: list[str], dtype: str = "double") -> DataFrame:
+    """(column, value, cnt) for every distinct value of each column, null included.
+
+    One scan unpivots the columns (a pipelined Expand) and the count is
+    combined on the map side, so the shuffle carries distinct values per
+    task, not rows.
+    """
+    return _long(df, cols, dtype).groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: dict[str, float] | None = None) -> DataFrame:
-    """Linearly interpolated quantiles at position (n-1)q of each column's sorted values.
+def exact_summary(df: DataFrame, cols: list[str], probs: dict[str, float] | None = None) -> DataFrame:
+    """count, mean, sample stddev, min, max and interpolated quantiles per column, from one histogram.
 
-    Returns one row per column that has a non-null value.
+    Quantile q is linearly interpolated at position (n-1)q of the sorted
+    non-null values.  Mean and deviation are computed in two passes over the
+    distinct values (exact for whole numbers), so no wide aggregate of many
+    functions is needed.
     """
     probs = QUARTILES if probs is None else probs
-    hist = (_long(df, cols, "double").filter(F.col("value").isNotNull())
-            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    present = F.col("value").isNotNull()
+    c = F.when(present, F.col("cnt")).otherwise(F.lit(0))
     by_col = Window.partitionBy("column")
     running = by_col.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.withColumn("cum", F.sum("cnt").over(running)).withColumn("n", F.sum("cnt").over(by_col))
-    aggs = []
+    ranked = (histogram(df, cols)
+              .withColumn("cum", F.sum(c).over(running))
+              .withColumn("n", F.sum(c).over(by_col))
+              .withColumn("mean", F.try_divide(F.sum(F.col("value") * c).over(by_col), F.col("n"))))
+    dev = F.col("value") - F.col("mean")
+    aggs = [F.first("n").alias("count"), F.first("mean").alias("mean"),
+            F.sum(F.when(present, F.col("cnt") * dev * dev)).alias("m2"),
+            F.min("value").alias("min"), F.max("value").alias("max")]
     for name, q in probs.items():
         pos = (F.col("n") - 1) * F.lit(q)
         lo, hi = F.floor(pos), F.ceil(pos)
         # The value at 0-based rank r is the smallest value whose running count exceeds r.
-        aggs += [F.min(F.when(F.col("cum") > lo, F.col("value"))).alias(f"{name}_lo"),
-                 F.min(F.when(F.col("cum") > hi, F.col("value"))).alias(f"{name}_hi"),
+        aggs += [F.min(F.when(present & (F.col("cum") > lo), F.col("value"))).alias(f"{name}_lo"),
+                 F.min(F.when(present & (F.col("cum") > hi), F.col("value"))).alias(f"{name}_hi"),
                  F.first(pos - lo).alias(f"{name}_frac")]
     per_col = ranked.groupBy("column").agg(*aggs)
-    return per_col.select("column", *[
-        (F.col(f"{n}_lo") + (F.col(f"{n}_hi") - F.col(f"{n}_lo")) * F.col(f"{n}_frac")).alias(n) for n in probs
-    ])
-
-
-def approx_quantiles(df: DataFrame, cols: list[str], probs: dict[str, float] | None = None,
-                     accuracy: int = 10000) -> DataFrame:
-    """Quantiles from mergeable sketches; rank error at most n / accuracy."""
+    return per_col.select(
+        "column", "count", F.when(F.col("count") > 0, F.col("mean")).alias("mean"),
+        F.when(F.col("count") > 1, F.sqrt(F.col("m2") / (F.col("count") - 1))).alias("stddev"),
+        "min",
+        *[(F.col(f"{n}_lo") + (F.col(f"{n}_hi") - F.col(f"{n}_lo")) * F.col(f"{n}_frac")).alias(n) for n in probs],
+        "max")
+
+
+def approx_summary(df: DataFrame, cols: list[str], probs: dict[str, float] | None = None,
+                   accuracy: int = 10000) -> DataFrame:
+    """count, mean, sample stddev, min, max exactly and quantiles from mergeable sketches
+    (rank error at most n / accuracy), in one pass over the unpivoted columns."""
     probs = QUARTILES if probs is None else probs
-    q = list(probs.values())
-    wide = df.agg(*[F.percentile_approx(F.col(c).cast("double"), q, accuracy).alias(f"q{i}")
-                    for i, c in enumerate(cols)])
-    return _rows(wide, [F.struct(F.lit(c).alias("column"),
-                                 *[F.col(f"q{i}")[j].alias(n) for j, n in enumerate(probs)])
-                        for i, c in enumerate(cols)])
+    v = F.col("value").cast("double")
+    per_col = _per_column(df, cols, lambda one, _: one.agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
+        F.percentile_approx(v, list(probs.values()), accuracy).alias("q")))
+    return per_col.select("column", "count", "mean", "stddev", "min",
+                          *[F.col("q")[i].alias(n) for i, n in enumerate(probs)], "max")
 
 
 def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool = True) -> DataFrame:
     """count, mean, sample stddev, min, quartiles and max of every numeric column."""
     cols = numeric_columns(df) if cols is None else cols
-    stats = moments(df, cols)
-    quart = exact_quantiles(df, cols) if exact else approx_quantiles(df, cols)
+    summary = exact_summary(df, cols) if exact else approx_summary(df, cols)
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column"))
-    joined = stats.join(quart, "column", "left")
-    return joined.select("column", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max").orderBy(order)
+    return summary.select("column", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max").orderBy(order)
 
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column, value, cnt) for every value of the given text columns, nulls included."""
-    return _long(df, cols, "string").groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    return histogram(df, cols, "string")
 
 
 def describe_categorical(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

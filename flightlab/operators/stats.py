@@ -9,7 +9,8 @@ that table is ordered for the running sums.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,27 +18,19 @@ from pyspark.sql import functions as F
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlations of ``cols`` as (col_a, col_b, corr) rows; null for a constant column.
 
-    One aggregation computes every pairwise covariance and standard
-    deviation (numerically stable running moments, combined across tasks);
-    the k x k result is reshaped into rows without leaving the JVM.
+    MLlib accumulates the k x k Gram matrix with one tree aggregation over
+    dense row vectors (BLAS per row, one matrix per task); only the k x k
+    result reaches the driver and becomes k*k rows.
     """
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = [F.stddev_pop(x[c]).alias(f"sd{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    aggs += [F.covar_pop(x[cols[i]], x[cols[j]]).alias(f"cv{i}_{j}") for i, j in pairs]
-    wide = df.agg(*aggs)
-
-    def corr(i: int, j: int):
-        sd = F.col(f"sd{i}") * F.col(f"sd{j}")
-        if i == j:
-            return F.when(F.col(f"sd{i}") > 0, F.lit(1.0))
-        cv = F.col(f"cv{min(i, j)}_{max(i, j)}")
-        return F.when(sd > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cv / sd)))
-
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr(i, j).alias("corr"))
-        for i, a in enumerate(cols) for j, b in enumerate(cols)
-    ])))
+    vectors = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="error").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    matrix = Correlation.corr(vectors, "_v", "pearson").head()[0].toArray()
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            v = float(matrix[i, j])
+            rows.append((a, b, None if v != v else max(-1.0, min(1.0, v))))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:

@@ -117,7 +117,8 @@ def duration_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _duration_split(clean: DataFrame, seed: int):
     enc = feat.fit_duration_features(feat.codes_present(clean))
-    data = ml.persisted(sampling.assign_split(enc.rows, {"train": 0.8, "test": 0.2}, seed))
+    data = ml.persisted(sampling.assign_split(enc.rows.select("features", DURATION_LABEL),
+                                              {"train": 0.8, "test": 0.2}, seed))
     return enc, data
 
 
@@ -220,7 +221,8 @@ def delay_model_onehot_on(clean: DataFrame, model_dir: str, seed: int = SPLIT_SE
     and a report of the rows each validation left out; returns the test confusion matrix."""
     left_out_counts(clean).write.mode("overwrite").parquet(f"{model_dir}-validation")
     enc = feat.fit_delay_onehot_features(feat.onehot_ready(clean))
-    data = ml.persisted(sampling.assign_split(enc.rows, {"train": 0.7, "test": 0.3}, seed))
+    data = ml.persisted(sampling.assign_split(enc.rows.select("features", DELAY_LABEL),
+                                              {"train": 0.7, "test": 0.3}, seed))
     try:
         model = ml.fit_logistic(data.filter(F.col("split") == "train"), DELAY_LABEL)
         ml.save_model(PipelineModel(stages=enc.model.stages + [model]), model_dir)
@@ -254,7 +256,8 @@ def delay_model_roc_on(clean: DataFrame, seed: int = ROC_SPLIT_SEED) -> DataFram
     """Mixed-feature classifier on the quarter sample: training ROC points and test AUC."""
     sample = sampling.sample_rows(select_columns(clean), 0.25, SAMPLE_SEED)
     enc = feat.fit_delay_mixed_features(sample)
-    data = ml.persisted(sampling.assign_split(enc.rows, {"train": 0.7, "test": 0.3}, seed))
+    data = ml.persisted(sampling.assign_split(enc.rows.select("features", DELAY_LABEL),
+                                              {"train": 0.7, "test": 0.3}, seed))
     try:
         model = ml.fit_logistic(data.filter(F.col("split") == "train"), DELAY_LABEL)
         roc = _small(model.summary.roc.select(F.col("FPR").alias("fpr"), F.col("TPR").alias("tpr")))
