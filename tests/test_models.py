@@ -89,3 +89,48 @@ def test_feature_vectors_follow_layout(spark, sf001):
     vec = models.delay_features_onehot(spark, sf001).select("features").first()[0]
     assert vec.size == width
 
+
+
+def test_duration_features_set_dictionary_slots(spark, sf001):
+    layout = {r["input"]: r for r in models.feature_layout(spark, sf001).collect() if r["feature_set"] == "duration"}
+    index = {(r["column"], r["value"]): r["index"] for r in models.category_dictionary(spark, sf001).collect()}
+    rows = models.duration_features(spark, sf001).select(*CODES, *DURATION_NUMERIC, "features").collect()
+    for row in rows[:5000]:
+        vec = row["features"].toArray()
+        expected = np.zeros(len(vec))
+        for c in CODES:
+            i = index.get((c, row[c]))
+            if row[c] is not None and i < layout[c]["width"]:
+                expected[layout[c]["first_slot"] + i] = 1.0
+        for c in DURATION_NUMERIC:
+            expected[layout[c]["first_slot"]] = row[c]
+        assert np.array_equal(vec, expected)
+
+
+def test_delay_coefficients_reproduce_the_fitted_probabilities(spark, sf0001, tmp_path):
+    from flightlab.ml import features as feat
+    from flightlab.ml import models as ml
+
+    clean = cleaned(spark, sf0001)
+    terms = {r["term"]: r["coefficient"] for r in models.delay_coefficients(spark, sf0001).collect()}
+    enc = feat.fit_delay_onehot_features(feat.onehot_ready(clean))
+    model = ml.fit_logistic(enc.rows, "Delayed")
+    scored = model.transform(enc.rows).select("features", "probability").collect()
+    for row in scored[:300]:
+        vec = row["features"]
+        margin = terms["intercept"] + sum(terms[enc.slots[i]] * v for i, v in zip(vec.indices, vec.values))
+        assert abs(1 / (1 + np.exp(-margin)) - row["probability"][1]) < 1e-6
+
+
+def test_elastic_net_grid_shrinks_with_the_penalty(spark, sf0001):
+    rows = models.elastic_net_grid(spark, sf0001).collect()
+    fits: dict[tuple[float, float], dict[str, float]] = {}
+    for r in rows:
+        fits.setdefault((r["reg_param"], r["elastic_net_param"]), {})[r["term"]] = r["coefficient"]
+    assert len(fits) == 12
+    zeros = {reg: sum(1 for t, v in fits[(reg, 1.0)].items() if t != "intercept" and v == 0.0)
+             for reg in [0.01, 0.1, 1.0, 10.0]}
+    assert zeros[0.01] <= zeros[0.1] <= zeros[1.0] <= zeros[10.0]
+    assert len({len(f) for f in fits.values()}) == 1
+    # Air time carries most of the duration; even the strongest lasso keeps it.
+    assert fits[(10.0, 1.0)]["AirTime"] > 0.5
