@@ -11,13 +11,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
     The default mode refuses an existing folder and then writes nothing.
     """
-    df.write.mode(mode).option("header", True).option("sep", ",").csv(path)
+    (df.write.mode(mode).option("header", True).option("sep", ",")
+     # Keep codes exactly as they are: no trimming of leading or trailing spaces.
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
     """Read CSV with a header; with no schema the types are inferred from the text."""
-    reader = spark.read.option("header", True)
+    reader = (spark.read.option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema is None:
