@@ -1,0 +1 @@
+"""MLlib feature pipelines and model fitting, tuning and persistence."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, sampling, aggregates, profiles, statistics."""
