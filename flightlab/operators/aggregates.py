@@ -139,3 +139,44 @@ def approx_quantiles_by(df: DataFrame, key: str, col: str, probs: dict[str, floa
     aggs = [F.count(F.lit(1)).alias("flights")]
     aggs += [F.percentile_approx(col, p, accuracy).alias(name) for name, p in probs.items()]
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+
+
+def on_time_by(df: DataFrame, keys: list[str], late_after: int = 15) -> DataFrame:
+    """Flights, on-time flights (arrival delay below ``late_after`` minutes) and the on-time rate per key."""
+    on_time = F.col("ArrDelay") < late_after
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(on_time).alias("on_time"),
+        rate(on_time.cast("int")).alias("on_time_rate"),
+        F.avg(F.col("ArrDelay").cast("double")).alias("mean_arr_delay"),
+    )
+
+
+def top_per_group(df: DataFrame, group: str, keys: list[str], k: int) -> DataFrame:
+    """The k most frequent ``keys`` combinations within each ``group`` value (ties by key).
+
+    Rows are counted per (group, keys) first; the ranking window then sees
+    one row per combination, not raw rows.
+    """
+    counts = df.groupBy(group, *keys).agg(F.count(F.lit(1)).alias("flights"))
+    order = Window.partitionBy(group).orderBy(F.desc("flights"), *[F.asc(c) for c in keys])
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+    return ranked.select(group, "rank", *keys, "flights")
+
+
+def monthly_outliers(df: DataFrame, keys: list[str], min_flights: int = 10, excess: float = 15.0) -> DataFrame:
+    """Months in which a group's mean arrival delay exceeds its own yearly mean by more than
+    ``excess`` minutes (months with at least ``min_flights`` flights).
+
+    Delay sums are aggregated per (group, year, month) first; the yearly
+    level is a window over those monthly rows only.
+    """
+    monthly = df.groupBy(*keys, "Year", "Month").agg(
+        F.count(F.lit(1)).alias("flights"), F.sum(F.col("ArrDelay").cast("double")).alias("delay_sum"))
+    year = Window.partitionBy(*keys, "Year")
+    level = F.sum("delay_sum").over(year) / F.sum("flights").over(year)
+    scored = (monthly.withColumn("mean_arr_delay", F.col("delay_sum") / F.col("flights"))
+              .withColumn("year_mean_arr_delay", level))
+    return (scored.withColumn("excess", F.col("mean_arr_delay") - F.col("year_mean_arr_delay"))
+            .filter((F.col("flights") >= min_flights) & (F.col("excess") > excess))
+            .select(*keys, "Year", "Month", "flights", "mean_arr_delay", "year_mean_arr_delay", "excess"))

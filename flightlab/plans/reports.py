@@ -196,3 +196,38 @@ def train_test_split(spark: SparkSession, tables_dir: str, train: float = 0.8, s
     """Every cleaned row once, labelled 'train' (probability ``train``) or 'test'."""
     return sampling.assign_split(cleaned(spark, tables_dir), {"train": train, "test": 1.0 - train}, seed)
 
+
+
+ON_TIME_BY_CARRIER_YEAR_SQL = f"""
+SELECT UniqueCarrier, Year, count(*) AS flights, count(*) FILTER (WHERE ArrDelay < 15) AS on_time,
+       avg(CASE WHEN ArrDelay < 15 THEN 1.0 ELSE 0.0 END) AS on_time_rate, avg(ArrDelay::DOUBLE) AS mean_arr_delay
+FROM {_C} GROUP BY UniqueCarrier, Year"""
+BUSIEST_ROUTES_BY_YEAR_SQL = f"""
+WITH c AS (SELECT Year, Origin, Dest, count(*) AS flights FROM {_C} GROUP BY Year, Origin, Dest)
+SELECT Year, CAST(row_number() OVER (PARTITION BY Year ORDER BY flights DESC, Origin, Dest) AS INTEGER) AS rank,
+       Origin, Dest, flights
+FROM c QUALIFY rank <= 5"""
+ROUTE_DELAY_OUTLIERS_SQL = f"""
+WITH m AS (SELECT Origin, Dest, Year, Month, count(*) AS flights, sum(ArrDelay::DOUBLE) AS delay_sum
+           FROM {_C} GROUP BY Origin, Dest, Year, Month),
+s AS (SELECT *, delay_sum / flights AS mean_arr_delay,
+             sum(delay_sum) OVER (PARTITION BY Origin, Dest, Year) / sum(flights) OVER (PARTITION BY Origin, Dest, Year)
+               AS year_mean_arr_delay FROM m)
+SELECT Origin, Dest, Year, Month, flights, mean_arr_delay, year_mean_arr_delay,
+       mean_arr_delay - year_mean_arr_delay AS excess
+FROM s WHERE flights >= 10 AND mean_arr_delay - year_mean_arr_delay > 15"""
+
+
+def on_time_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time performance (arrival less than 15 minutes late) per carrier and year."""
+    return agg.on_time_by(cleaned(spark, tables_dir), ["UniqueCarrier", "Year"])
+
+
+def busiest_routes_by_year(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k routes with the most cleaned flights in each year."""
+    return agg.top_per_group(cleaned(spark, tables_dir), "Year", ["Origin", "Dest"], k)
+
+
+def route_delay_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route-months whose mean arrival delay exceeds the route's own yearly mean by over 15 minutes."""
+    return agg.monthly_outliers(cleaned(spark, tables_dir), ["Origin", "Dest"])

@@ -49,6 +49,9 @@ CASES = [
     (reports.carrier_summary_named, reports.CARRIER_SUMMARY_NAMED_SQL),
     (reports.airport_traffic_named, reports.AIRPORT_TRAFFIC_NAMED_SQL),
     (reports.code_reference_check, reports.CODE_REFERENCE_CHECK_SQL),
+    (reports.on_time_by_carrier_year, reports.ON_TIME_BY_CARRIER_YEAR_SQL),
+    (reports.busiest_routes_by_year, reports.BUSIEST_ROUTES_BY_YEAR_SQL),
+    (reports.route_delay_outliers, reports.ROUTE_DELAY_OUTLIERS_SQL),
 ]
 
 
