@@ -195,3 +195,18 @@ def duplicate_rows(df: DataFrame, out: str = "copies") -> DataFrame:
     so even one row repeated a third of the table stays one partial count per task.
     """
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(out)).filter(F.col(out) >= 2)
+
+
+def tail_number_quality(df: DataFrame, keys: list[str], max_length: int = 10) -> DataFrame:
+    """Counts of missing, placeholder ('0', '000000', 'UNKNOW...'), lower-case, spaced and
+    over-long aircraft registrations per key, in one aggregation."""
+    tail = F.col("TailNum")
+    placeholder = tail.rlike("^0+$") | F.upper(F.trim(tail)).startswith("UNKNOW")
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(tail.isNull()).alias("missing"),
+        F.count_if(placeholder).alias("placeholder"),
+        F.count_if(tail != F.upper(tail)).alias("lower_case"),
+        F.count_if(tail.contains(" ")).alias("with_spaces"),
+        F.count_if(F.length(tail) > max_length).alias("over_long"),
+    )

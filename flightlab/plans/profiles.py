@@ -91,3 +91,18 @@ def range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.duplicate_rows(read_flights(spark, tables_dir))
+
+
+TAIL_NUMBER_QUALITY_SQL = """
+SELECT UniqueCarrier, Year, count(*) AS rows, count(*) FILTER (WHERE TailNum IS NULL) AS missing,
+       count(*) FILTER (WHERE regexp_matches(TailNum, '^0+$') OR starts_with(upper(trim(TailNum)), 'UNKNOW'))
+         AS placeholder,
+       count(*) FILTER (WHERE TailNum <> upper(TailNum)) AS lower_case,
+       count(*) FILTER (WHERE contains(TailNum, ' ')) AS with_spaces,
+       count(*) FILTER (WHERE length(TailNum) > 10) AS over_long
+FROM flights GROUP BY UniqueCarrier, Year"""
+
+
+def tail_number_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft registration quality per carrier and year, over the raw records."""
+    return prof.tail_number_quality(read_flights(spark, tables_dir), ["UniqueCarrier", "Year"])

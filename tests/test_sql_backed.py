@@ -52,6 +52,7 @@ CASES = [
     (reports.on_time_by_carrier_year, reports.ON_TIME_BY_CARRIER_YEAR_SQL),
     (reports.busiest_routes_by_year, reports.BUSIEST_ROUTES_BY_YEAR_SQL),
     (reports.route_delay_outliers, reports.ROUTE_DELAY_OUTLIERS_SQL),
+    (profiles.tail_number_quality, profiles.TAIL_NUMBER_QUALITY_SQL),
 ]
 
 
