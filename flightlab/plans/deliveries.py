@@ -122,3 +122,15 @@ def ingest_archives(spark: SparkSession, tables_dir: str, job_dir: str | None =
     write_csv(cleaning.clean_flights(raw.select(*FLIGHT_NAMES)), csv_out)
     return read_csv(spark, csv_out, schema=cleaned_schema())
 
+
+
+def read_flight_csv_folder(spark: SparkSession, folder: str, stop_name: str | None = STOP_NAME) -> DataFrame:
+    """Typed flight records of the yearly CSV files in a folder (files sorting before
+    ``stop_name`` when it is present), aligned by header name, with their provenance."""
+    chosen = zips.list_files(spark, folder, "*.csv", stop_name)
+    return ops.type_records(zips.csv_file_records(spark, folder, "*.csv", chosen))
+
+
+def profile_csv_folder(spark: SparkSession, folder: str, stop_name: str | None = STOP_NAME) -> DataFrame:
+    """Column profile of the yearly CSV files in a folder, as ``profile_files`` does for archives."""
+    return ops.profile_columns(read_flight_csv_folder(spark, folder, stop_name).select(*FLIGHT_NAMES))

@@ -178,3 +178,38 @@ def test_ingest_archives_cleans_records_and_resumes(spark, sf001, tmp_path):
     assert again.count() == out.count()
     with pytest.raises(Exception):
         deliveries.ingest_archives(spark, sf001, job_dir=job, csv_out=str(tmp_path / "csv2"))
+
+
+def test_zip_files_on_storage_expand_like_the_table(spark, sf001, tmp_path):
+    from flightlab.sources import archives as zips
+
+    folder = tmp_path / "zips"
+    folder.mkdir()
+    for name, content in _archives(sf001):
+        (folder / name).write_bytes(content)
+    got = [tuple(r) for r in zips.member_lines(zips.read_zip_files(spark, str(folder))).collect()]
+    assert _sorted(got) == _sorted([tuple(r) for r in deliveries.unpack_archives(spark, sf001).collect()])
+
+
+def test_csv_folder_reads_files_before_the_stop_name(spark, sf001, tmp_path):
+    folder = tmp_path / "yearly"
+    folder.mkdir()
+    archive, members = None, {}
+    for a, m, data in _members(sf001):
+        if archive is None:
+            archive = a
+        if a == archive:
+            members[m] = data
+    for m, data in members.items():
+        if "/" not in m:
+            (folder / m).write_bytes(data)
+    # A made-up file sorting after the stop name must be ignored.
+    (folder / "zz.csv").write_bytes(b"Year\n1999\n")
+    expected = [r[2:] for r, _, _ in _records(sf001) if r[0] == archive]
+    df = deliveries.read_flight_csv_folder(spark, str(folder))
+    got = [tuple(r)[2:] for r in df.collect()]
+    assert _sorted(got) == _sorted(expected)
+    assert {r["member"] for r in df.select("member").distinct().collect()} == {
+        m for m in members if m.endswith(".csv") and m < "airport.csv" and "/" not in m and members[m]}
+    prof = {r["column"]: r for r in deliveries.profile_csv_folder(spark, str(folder)).collect()}
+    assert prof["Year"]["count"] == len(expected)
