@@ -114,3 +114,18 @@ def test_area_under_roc_equals_rank_statistic(spark, sf001, clean_rows):
     ties = np.searchsorted(neg_sorted, pos, "right") - below
     expected = (below.sum() + 0.5 * ties.sum()) / (len(pos) * len(neg))
     assert abs(evaluation.area_under_roc(spark, sf001).first()["auc"] - expected) < 1e-12
+
+
+def test_keyed_sampling_ignores_the_layout(spark, sf001):
+    from flightlab.operators import sampling
+
+    key = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "CRSDepTime"]
+    rows = cleaned(spark, sf001)
+    a = sampling.sample_rows(rows, 0.25, 42, key=key)
+    b = sampling.sample_rows(rows.repartition(7), 0.25, 42, key=key)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    n = rows.count()
+    assert abs(a.count() - 0.25 * n) <= 5 * math.sqrt(0.1875 * n) + 1
+    train, test = sampling.train_test_split(rows.repartition(5), 0.8, 7, key=key)
+    assert train.count() + test.count() == n
+    assert train.join(test, key, "left_semi").count() == 0

@@ -44,7 +44,17 @@ def test_stream_clean_flights_resumes(spark, sf001, flights_table, tmp_path):
 
 
 def test_stream_year_month_counts_resumes(spark, sf001, flights_table, tmp_path):
-    out, _ = _two_waves(streams.stream_year_month_counts, spark, sf001, flights_table, tmp_path)
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    _land(flights_table, landing, 5, 0, 3)
+    first = streams.stream_year_month_counts(spark, sf001, work_dir=work, source=str(landing))
+    # After the first wave the published counts describe exactly the rows seen so far.
+    from flightlab.operators.aggregates import count_by
+    from flightlab.operators.cleaning import clean_flights
+    seen = clean_flights(spark.read.parquet(str(landing)))
+    assert _rows(first) == _rows(count_by(seen, ["Year", "Month"], sort=False))
+    _land(flights_table, landing, 5, 3, 5)
+    out = streams.stream_year_month_counts(spark, sf001, work_dir=work, source=str(landing),
+                                           max_files_per_trigger=1)
     assert _rows(out) == _rows(reports.year_month_counts(spark, sf001))
 
 
