@@ -2,8 +2,8 @@
 
 All of these reduce a large table to a handful of numbers with one
 distributed aggregation.  ROC curves are built from per-score counts: the
-rows are first combined into one row per distinct score (map-side), and only
-that table is ordered for the running sums.
+rows are first combined into one row per distinct score (map-side), and the
+running sums over that table are a distributed prefix sum.
 """
 
 from __future__ import annotations
@@ -75,16 +75,44 @@ def score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg"))
 
 
-def _cumulative(counts: DataFrame) -> DataFrame:
-    """Running positives and negatives at or above each score, plus the totals.
+def running_totals(df: DataFrame, order: str, cols: list[str], descending: bool = True,
+                   buckets: int | None = None) -> DataFrame:
+    """Inclusive running sums of ``cols`` in ``order``, plus grand totals ``<col>_total``.
 
-    The window orders the per-score table, whose size is the number of
-    distinct scores, not the number of rows.
+    A distributed prefix sum.  Approximate quantiles of ``order`` cut it
+    into ranges (at most ``buckets`` cut points reach the driver); equal
+    values always share a range.  Each range is summed, the range sums (one
+    row per range) become offsets, and every range adds its offset to its
+    own running sums, ordered within the range only.  No step gathers the
+    rows in one partition, so ``order`` may have as many distinct values as
+    there are rows.
     """
-    down = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = buckets or 2 * df.sparkSession.sparkContext.defaultParallelism
+    x = F.col(order).cast("double")
+    found = df.agg(F.percentile_approx(x, [i / n for i in range(1, n)], 10 * n).alias("c")).head()[0]
+    cuts = sorted(set(found or []))
+    ranged = Bucketizer(splits=[float("-inf")] + cuts + [float("inf")], inputCol="_x", outputCol="_range",
+                        handleInvalid="keep").transform(df.withColumn("_x", x))
+    sums = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_s_{c}") for c in cols])
+    by_range = F.desc("_range") if descending else F.asc("_range")
+    before = Window.orderBy(by_range).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
-    return (counts.withColumn("tp", F.sum("pos").over(down)).withColumn("fp", F.sum("neg").over(down))
-            .withColumn("P", F.sum("pos").over(everything)).withColumn("N", F.sum("neg").over(everything)))
+    # One row per range: these windows order range sums, not rows.
+    offsets = sums.select("_range", *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                      for c in cols],
+                          *[F.sum(f"_s_{c}").over(everything).alias(f"{c}_total") for c in cols])
+    key = F.desc(order) if descending else F.asc(order)
+    inside = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = ranged.join(offsets, "_range")
+    return running.select(*df.columns, *[(F.sum(c).over(inside) + F.col(f"_o_{c}")).alias(f"{c}_running")
+                                         for c in cols], *[f"{c}_total" for c in cols])
+
+
+def _cumulative(counts: DataFrame) -> DataFrame:
+    """Positives and negatives at or above each score (tp, fp) and the totals (P, N)."""
+    cum = running_totals(counts, "score", ["pos", "neg"], descending=True)
+    return cum.select("score", "pos", "neg", F.col("pos_running").alias("tp"), F.col("neg_running").alias("fp"),
+                      F.col("pos_total").alias("P"), F.col("neg_total").alias("N"))
 
 
 def roc_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
