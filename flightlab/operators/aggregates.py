@@ -106,15 +106,16 @@ def taxi_out_by_origin(df: DataFrame) -> DataFrame:
 def top_by_count(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The k most frequent non-null values of ``key`` with their share of all rows.
 
-    The per-key counts are aggregated first; only that small table is ranked,
-    so the ranking window never sees raw rows.
+    Rows are counted per value first.  The top k come from a top-k
+    selection (each task keeps its own k best, then the k best of those),
+    and the grand total is a one-row aggregate paired with those k rows.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("flights"))
-    everything = Window.partitionBy()
-    ranked = (counts.withColumn("total", F.sum("flights").over(everything))
-              .filter(F.col(key).isNotNull())
-              .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("flights"), F.asc(key))))
-              .filter(F.col("rank") <= k))
+    top = (counts.filter(F.col(key).isNotNull()).orderBy(F.desc("flights"), F.asc(key)).limit(k)
+           .withColumn("_one", F.lit(1)))
+    total = counts.agg(F.sum("flights").alias("total")).withColumn("_one", F.lit(1))
+    ranked = top.join(total, "_one").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("_one").orderBy(F.desc("flights"), F.asc(key))))
     return ranked.select(F.col("rank").cast("int").alias("rank"), key, "flights",
                          (F.col("flights") / F.col("total")).alias("share"))
 
