@@ -117,10 +117,6 @@ def fit_delay_mixed_features(df: DataFrame, out: str = "features") -> Encoded:
     return Encoded(model, slots, model.transform(df).drop(*[_idx(c) for c in CODES], *onehot_out))
 
 
-def non_negative(cols: list[str]) -> F.Column:
-    return F.greatest(*[F.col(c) for c in cols]) >= 0 if len(cols) > 1 else F.col(cols[0]) >= 0
-
-
 def codes_present(df: DataFrame) -> DataFrame:
     """Rows whose three code columns are all non-null."""
     return df.filter(F.col(CODES[0]).isNotNull() & F.col(CODES[1]).isNotNull() & F.col(CODES[2]).isNotNull())

@@ -88,6 +88,7 @@ def delay_by_hour(df: DataFrame) -> DataFrame:
 
 
 def delay_by_day_of_week(df: DataFrame) -> DataFrame:
+    """Flights, delay rate and mean arrival delay per day of the week."""
     return df.groupBy("DayOfWeek").agg(
         F.count(F.lit(1)).alias("flights"),
         rate(F.col("Delayed")).alias("delay_rate"),
@@ -96,6 +97,7 @@ def delay_by_day_of_week(df: DataFrame) -> DataFrame:
 
 
 def taxi_out_by_origin(df: DataFrame) -> DataFrame:
+    """Flights, mean and maximum taxi-out minutes per origin."""
     return df.groupBy("Origin").agg(
         F.count(F.lit(1)).alias("flights"),
         F.avg(F.col("TaxiOut").cast("double")).alias("mean_taxi_out"),

@@ -58,6 +58,7 @@ def drop_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of ``df``."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
 
 
@@ -83,6 +84,7 @@ def select_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 # Cleaning rules, in the order a rejected row is attributed to them: the
 # reason name and the test a usable row passes.
 def reject_rules() -> list[tuple[str, Column]]:
+    """(reason, test) pairs in attribution order."""
     return [
         ("dep_time", F.col("DepTime") < 2400),
         ("arr_time", F.col("ArrTime") < 2400),

@@ -39,6 +39,7 @@ def _long(df: DataFrame, cols: list[str], dtype: str) -> DataFrame:
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Names of the text columns of ``df``."""
     return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
 
 

@@ -137,34 +137,42 @@ def rejects_by_reason_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six measures as 32-bit floats; rows and other columns unchanged."""
     return ops.cast_columns(read_flights(spark, tables_dir))
 
 
 def filter_clock_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights whose departure and arrival clock times are both below 2400."""
     return ops.filter_clock_times(read_flights(spark, tables_dir))
 
 
 def filter_positive_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights whose actual, scheduled and air times are all positive."""
     return ops.filter_positive(read_flights(spark, tables_dir))
 
 
 def require_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights with elapsed time, arrival delay, distance and air time all present."""
     return ops.require_not_null(read_flights(spark, tables_dir))
 
 
 def drop_sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights without the mostly empty TailNum and CancellationCode columns."""
     return ops.drop_columns(read_flights(spark, tables_dir))
 
 
 def fill_numeric_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights with every numeric null replaced by 0; text untouched."""
     return ops.fill_numeric_nulls(read_flights(spark, tables_dir))
 
 
 def delay_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights with the 0/1 Delayed label (arrival delay above 0)."""
     return ops.threshold_label(read_flights(spark, tables_dir))
 
 
 def select_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned flights narrowed to the thirteen delay-model inputs and the label."""
     return ops.select_columns(cleaned(spark, tables_dir))
 
 

@@ -45,10 +45,12 @@ def read_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record lines of the selected files whose field count differs from their header's."""
     return ops.malformed_lines(flight_records(read_archives(spark, tables_dir)))
 
 
 def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected files whose header differs from the standard layout."""
     archives = read_archives(spark, tables_dir)
     return ops.header_drift(zips.member_headers(archives, _chosen(archives)))
 

@@ -66,20 +66,25 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of arrival delay (label) against departure delay above 0 (prediction)."""
     return stats.confusion_matrix(_stand_in(spark, tables_dir), "Delayed", "dep_late")
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, precision and recall of departure delay as a predictor of arrival delay."""
     return stats.classification_metrics(_stand_in(spark, tables_dir), "Delayed", "dep_late")
 
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC points of departure delay as a score for the arrival-delay label."""
     return stats.roc_curve(cleaned(spark, tables_dir), "Delayed", "DepDelay")
 
 
 def area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact area under that ROC curve (ties count one half)."""
     return stats.area_under_roc(cleaned(spark, tables_dir), "Delayed", "DepDelay")
 
 
 def area_under_roc_binned(spark: SparkSession, tables_dir: str, bins: int = 1000) -> DataFrame:
+    """Area under a ROC curve of at most ``bins`` score ranges."""
     return stats.area_under_roc_binned(cleaned(spark, tables_dir), "Delayed", "DepDelay", bins)

@@ -112,6 +112,7 @@ def duration_coefficients_on(clean: DataFrame) -> DataFrame:
 
 
 def duration_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares duration coefficients, one row per term."""
     return duration_coefficients_on(cleaned(spark, tables_dir))
 
 
@@ -154,6 +155,7 @@ def duration_model_on(clean: DataFrame, model_dir: str, seed: int = SPLIT_SEED)
 
 def duration_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                    seed: int = SPLIT_SEED) -> DataFrame:
+    """Holdout duration regression; the pipeline is saved to ``model_dir``."""
     return duration_model_on(cleaned(spark, tables_dir), model_dir or new_work_dir(spark, "duration-model"), seed)
 
 
@@ -180,6 +182,7 @@ def duration_model_tuned_on(clean: DataFrame, model_dir: str, seed: int = SPLIT_
 
 def duration_model_tuned(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                          seed: int = SPLIT_SEED) -> DataFrame:
+    """Cross-validated grid search of penalised duration regressions; the best is saved."""
     return duration_model_tuned_on(cleaned(spark, tables_dir),
                                    model_dir or new_work_dir(spark, "duration-model-tuned"), seed)
 
@@ -201,6 +204,7 @@ def elastic_net_grid_on(clean: DataFrame) -> DataFrame:
 
 
 def elastic_net_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of the twelve penalised duration fits on all rows."""
     return elastic_net_grid_on(cleaned(spark, tables_dir))
 
 
@@ -234,6 +238,7 @@ def delay_model_onehot_on(clean: DataFrame, model_dir: str, seed: int = SPLIT_SE
 
 def delay_model_onehot(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                        seed: int = SPLIT_SEED) -> DataFrame:
+    """All-one-hot logistic delay classifier; returns its test confusion matrix."""
     return delay_model_onehot_on(cleaned(spark, tables_dir), model_dir or new_work_dir(spark, "delay-model"), seed)
 
 
@@ -249,6 +254,7 @@ def delay_coefficients_on(clean: DataFrame) -> DataFrame:
 
 
 def delay_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of the all-one-hot logistic delay model, one per slot."""
     return delay_coefficients_on(cleaned(spark, tables_dir))
 
 
@@ -269,6 +275,7 @@ def delay_model_roc_on(clean: DataFrame, seed: int = ROC_SPLIT_SEED) -> DataFram
 
 
 def delay_model_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mixed-feature classifier on the quarter sample: training ROC and test AUC."""
     return delay_model_roc_on(cleaned(spark, tables_dir))
 
 

@@ -65,22 +65,27 @@ def describe_numeric_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null count, distinct values, top value and its count per text column."""
     return prof.describe_categorical(read_flights(spark, tables_dir), STRING_COLUMNS)
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per flights column."""
     return prof.null_counts(read_flights(spark, tables_dir))
 
 
 def total_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing cells in the whole flights table."""
     return prof.total_nulls(read_flights(spark, tables_dir))
 
 
 def missing_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column for each year, beside the year's rows."""
     return prof.missing_by_group(read_flights(spark, tables_dir), "Year")
 
 
 def period_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest (year, month) present."""
     return prof.period_coverage(read_flights(spark, tables_dir))
 
 
@@ -90,6 +95,7 @@ def range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight rows present more than once, with their number of copies."""
     return prof.duplicate_rows(read_flights(spark, tables_dir))
 
 

@@ -118,22 +118,27 @@ def flights_by_month(spark: SparkSession, tables_dir: str, fraction: float = 0.7
 
 
 def year_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned flights per (year, month)."""
     return agg.count_by(cleaned(spark, tables_dir), ["Year", "Month"])
 
 
 def delay_rate_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, delayed flights, delay rate and mean arrival delay per carrier."""
     return agg.delay_rate_by(cleaned(spark, tables_dir), "UniqueCarrier")
 
 
 def delay_rate_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, delayed flights, delay rate and mean arrival delay per origin."""
     return agg.delay_rate_by(cleaned(spark, tables_dir), "Origin")
 
 
 def route_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, mean distance, mean elapsed time and delay rate per route."""
     return agg.route_traffic(cleaned(spark, tables_dir))
 
 
 def delay_causes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival-delay minutes by cause per year."""
     return agg.delay_causes_by_year(cleaned(spark, tables_dir))
 
 
@@ -143,39 +148,48 @@ def cancellations_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay rate and mean departure delay per scheduled departure hour."""
     return agg.delay_by_hour(cleaned(spark, tables_dir))
 
 
 def delay_by_day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay rate and mean arrival delay per day of the week."""
     return agg.delay_by_day_of_week(cleaned(spark, tables_dir))
 
 
 def taxi_out_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and longest taxi-out time per origin."""
     return agg.taxi_out_by_origin(cleaned(spark, tables_dir))
 
 
 def top_origins(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k busiest origins with their share of all cleaned flights."""
     return agg.top_by_count(cleaned(spark, tables_dir), "Origin", k)
 
 
 def carrier_summary_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and delay rate per carrier, with the listed carrier name."""
     return ref.carrier_summary_named(cleaned(spark, tables_dir), read_carriers(spark, tables_dir))
 
 
 def airport_traffic_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures and arrivals per airport, with listed name, city and state."""
     return ref.airport_traffic_named(cleaned(spark, tables_dir), read_airports(spark, tables_dir))
 
 
 def code_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier and airport codes in flights that the reference lists lack."""
     return ref.code_reference_check(read_flights(spark, tables_dir), read_airports(spark, tables_dir),
                                     read_carriers(spark, tables_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct routes, origins and carriers."""
     return agg.approx_distinct_routes(cleaned(spark, tables_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile arrival delay per carrier."""
     return agg.approx_quantiles_by(cleaned(spark, tables_dir), "UniqueCarrier", "ArrDelay",
                                    {"p50": 0.5, "p90": 0.9})
 

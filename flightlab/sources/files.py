@@ -36,4 +36,5 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table folder."""
     return spark.read.parquet(path)

@@ -8,6 +8,7 @@ from flightlab.schema import FLIGHT_NAMES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the Parquet table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -27,8 +28,10 @@ def read_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The airport reference list."""
     return read_table(spark, tables_dir, "airports")
 
 
 def read_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The carrier reference list."""
     return read_table(spark, tables_dir, "carriers")

@@ -16,6 +16,7 @@ ARCHIVE_SCHEMA = T.StructType([
 
 
 def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of archive rows (archive_id, archive_name, content) from Parquet files."""
     return read_stream(spark, path, ARCHIVE_SCHEMA, max_files_per_trigger)
 
 
