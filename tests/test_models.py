@@ -134,3 +134,29 @@ def test_elastic_net_grid_shrinks_with_the_penalty(spark, sf0001):
     assert len({len(f) for f in fits.values()}) == 1
     # Air time carries most of the duration; even the strongest lasso keeps it.
     assert fits[(10.0, 1.0)]["AirTime"] > 0.5
+
+
+def test_saved_models_score_unseen_and_out_of_range_values(spark, sf0001, tmp_path):
+    from flightlab.operators.cleaning import clean_flights
+    from flightlab.schema import FLIGHT_NAMES, FLIGHT_SCHEMA
+
+    duration_dir, delay_dir = str(tmp_path / "duration"), str(tmp_path / "delay")
+    models.duration_model(spark, sf0001, model_dir=duration_dir)
+    models.delay_model_onehot(spark, sf0001, model_dir=delay_dir)
+    # Made-up flights: an unknown carrier, a null origin, a negative taxi time and a huge distance.
+    base = dict(Year=2001, Month=3, DayofMonth=4, DayOfWeek=7, DepTime=900, CRSDepTime=855, ArrTime=1100,
+                CRSArrTime=1050, UniqueCarrier="ZZ", FlightNum=12, TailNum="N1", ActualElapsedTime=120,
+                CRSElapsedTime=115, AirTime=100, ArrDelay=5, DepDelay=5, Origin=None, Dest="BBB", Distance=99999,
+                TaxiIn=-1, TaxiOut=15, Cancelled=0, CancellationCode=None, Diverted=0, CarrierDelay=None,
+                WeatherDelay=None, NASDelay=None, SecurityDelay=None, LateAircraftDelay=None)
+    rows = clean_flights(spark.createDataFrame([tuple(base[n] for n in FLIGHT_NAMES)], FLIGHT_SCHEMA))
+    from flightlab.ml import models as ml
+
+    duration = ml.load_model(duration_dir)
+    got = models.score_durations_on(rows, duration_dir).first()["prediction"]
+    terms = {name: value for name, value in [("intercept", duration.stages[-1].intercept)]}
+    assert got == pytest.approx(terms["intercept"] + sum(
+        c * v for c, v in zip(duration.stages[-1].coefficients.toArray()[-9:],
+                              [100.0, 5.0, -1.0, 15.0, 0.0, 0.0, 0.0, 0.0, 0.0])), rel=1e-9)
+    scored = models.score_delays_on(rows, delay_dir).first()
+    assert 0.0 <= scored["probability"] <= 1.0 and scored["prediction"] in (0.0, 1.0)
