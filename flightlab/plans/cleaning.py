@@ -9,7 +9,7 @@ plain SQL over a ``flights`` view, for testing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlab.operators import cleaning as ops
@@ -126,8 +126,6 @@ def clean_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def rejects_by_reason_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per (Year, reason) beside all rows of the year, in one aggregation."""
-    from pyspark.sql import Window
-
     raw = read_flights(spark, tables_dir).select("Year", ops.reject_reason().alias("reason"))
     counts = raw.groupBy("Year", "reason").agg(F.count(F.lit(1)).alias("rejected"))
     year_total = F.sum("rejected").over(Window.partitionBy("Year"))
