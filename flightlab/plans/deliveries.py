@@ -7,6 +7,8 @@ stop name ``airport.csv``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.operators import cleaning
@@ -111,14 +113,15 @@ def ingest_archives(spark: SparkSession, tables_dir: str, job_dir: str | None =
     """The whole delivery job: archives → combined raw records → cleaned CSV, plus reports.
 
     ``job_dir`` holds the resumable raw table (one partition per archive)
-    and the malformed-line and header-drift reports; the cleaned rows go to
-    ``csv_out`` as CSV with a header, which must not exist yet.
+    and, per run, a new ``reports-*`` folder with the malformed-line and
+    header-drift reports; the cleaned rows go to ``csv_out`` as CSV with a
+    header, which must not exist yet.
     """
     job_dir = job_dir or new_work_dir(spark, "ingest")
     csv_out = csv_out or new_work_dir(spark, "ingest-cleaned")
     archives = read_archives(spark, tables_dir)
     raw = ingest_raw(spark, archives, f"{job_dir}/raw")
-    report_dir = new_work_dir(spark, "ingest-reports")
+    report_dir = f"{job_dir}/reports-{uuid.uuid4().hex[:12]}"
     ops.malformed_lines(flight_records(archives)).write.parquet(f"{report_dir}/malformed_lines")
     ops.header_drift(zips.member_headers(archives, _chosen(archives))).write.parquet(f"{report_dir}/header_drift")
     write_csv(cleaning.clean_flights(raw.select(*FLIGHT_NAMES)), csv_out)

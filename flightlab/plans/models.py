@@ -222,14 +222,15 @@ def left_out_counts(clean: DataFrame) -> DataFrame:
 
 def delay_model_onehot_on(clean: DataFrame, model_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Logistic delay classifier on the all-one-hot layout, 70/30 holdout; saves the pipeline
-    and a report of the rows each validation left out; returns the test confusion matrix."""
-    left_out_counts(clean).write.mode("overwrite").parquet(f"{model_dir}-validation")
+    with a ``validation`` table of the rows each input check left out; returns the test
+    confusion matrix."""
     enc = feat.fit_delay_onehot_features(feat.onehot_ready(clean))
     data = ml.persisted(sampling.assign_split(enc.rows.select("features", DELAY_LABEL),
                                               {"train": 0.7, "test": 0.3}, seed))
     try:
         model = ml.fit_logistic(data.filter(F.col("split") == "train"), DELAY_LABEL)
         ml.save_model(PipelineModel(stages=enc.model.stages + [model]), model_dir)
+        left_out_counts(clean).write.parquet(f"{model_dir}/validation")
         scored = model.transform(data.filter(F.col("split") == "test"))
         return _small(stats.confusion_matrix(scored, DELAY_LABEL, "prediction"))
     finally:

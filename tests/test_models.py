@@ -68,7 +68,7 @@ def test_delay_model_onehot_confusion_reproduced_by_saved_model(spark, sf001, tm
     probs = [r["probability"] for r in scored.select("probability").collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
     assert 0 < total < len(probs)
-    report = spark.read.parquet(f"{model_dir}-validation").collect()
+    report = spark.read.parquet(f"{model_dir}/validation").collect()
     assert {r["validation"] for r in report} == {"null_code", "negative_value"}
 
 
