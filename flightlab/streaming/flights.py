@@ -11,10 +11,13 @@ again with the same folders resumes where it stopped:
   group (year and month, carrier, year), so it stays small.  After each
   micro-batch the complete current result is published as a snapshot
   folder named by the batch id; the highest id is the current table.
+  Nothing already written is removed or rewritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +65,15 @@ def clean_stream(stream: DataFrame, out_dir: str, quarantine_dir: str, checkpoin
 
 def publish_snapshots(result: DataFrame, out_dir: str, checkpoint_dir: str, once: bool = True):
     """Keep ``result`` (a streaming aggregation) up to date; after each micro-batch write the
-    complete result to ``out_dir/batch_id=<n>``."""
+    complete result to ``out_dir/batch_id=<n>/attempt=<id>``.
+
+    A micro-batch replayed after a failure writes a new attempt next to any
+    earlier one instead of replacing it; all complete attempts of a batch
+    hold the same rows, and readers take one of them.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.parquet(f"{out_dir}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -73,10 +81,11 @@ def publish_snapshots(result: DataFrame, out_dir: str, checkpoint_dir: str, once
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The most recently published complete result."""
+    """The most recently published complete result (one attempt of the highest batch id)."""
     snapshots = spark.read.parquet(out_dir)
-    last = snapshots.agg(F.max("batch_id")).head()[0]
-    return snapshots.filter(F.col("batch_id") == last).drop("batch_id")
+    last = snapshots.groupBy("batch_id", "attempt").count().orderBy(F.desc("batch_id"), F.desc("attempt")).first()
+    return (snapshots.filter((F.col("batch_id") == last["batch_id"]) & (F.col("attempt") == last["attempt"]))
+            .drop("batch_id", "attempt"))
 
 
 def year_month_counts(stream: DataFrame) -> DataFrame:
