@@ -37,8 +37,12 @@ def select_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flight_records(archives: DataFrame) -> DataFrame:
-    """Raw text records of the selected members, aligned to the standard columns by header name."""
-    return zips.member_records(archives, _chosen(archives))
+    """Raw text records of the selected members, aligned to the standard columns by header name.
+
+    The members are chosen while each archive's directory is read, in the
+    same pass that cuts out their compressed bytes.
+    """
+    return zips.member_records(archives, stop_name=STOP_NAME)
 
 
 def read_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,13 +58,13 @@ def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected files whose header differs from the standard layout."""
     archives = read_archives(spark, tables_dir)
-    return ops.header_drift(zips.member_headers(archives, _chosen(archives)))
+    return ops.header_drift(zips.member_headers(archives, stop_name=STOP_NAME))
 
 
 def resent_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected members whose uncompressed bytes repeat an earlier member's."""
     archives = read_archives(spark, tables_dir)
-    return ops.resent(zips.member_digests(archives, _chosen(archives)))
+    return ops.resent(zips.member_digests(archives, stop_name=STOP_NAME))
 
 
 def profile_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +127,7 @@ def ingest_archives(spark: SparkSession, tables_dir: str, job_dir: str | None =
     raw = ingest_raw(spark, archives, f"{job_dir}/raw")
     report_dir = f"{job_dir}/reports-{uuid.uuid4().hex[:12]}"
     ops.malformed_lines(flight_records(archives)).write.parquet(f"{report_dir}/malformed_lines")
-    ops.header_drift(zips.member_headers(archives, _chosen(archives))).write.parquet(f"{report_dir}/header_drift")
+    ops.header_drift(zips.member_headers(archives, stop_name=STOP_NAME)).write.parquet(f"{report_dir}/header_drift")
     write_csv(cleaning.clean_flights(raw.select(*FLIGHT_NAMES)), csv_out)
     return read_csv(spark, csv_out, schema=cleaned_schema())
 
