@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.operators import cleaning
@@ -89,9 +90,10 @@ def append_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def _ingested(spark: SparkSession, raw_dir: str) -> DataFrame | None:
+    """The raw table written so far, or None before its first commit."""
     try:
         return spark.read.parquet(raw_dir)
-    except Exception:
+    except AnalysisException:
         return None
 
 
