@@ -213,3 +213,18 @@ def test_csv_folder_reads_files_before_the_stop_name(spark, sf001, tmp_path):
         m for m in members if m.endswith(".csv") and m < "airport.csv" and "/" not in m and members[m]}
     prof = {r["column"]: r for r in deliveries.profile_csv_folder(spark, str(folder)).collect()}
     assert prof["Year"]["count"] == len(expected)
+
+
+def test_ingest_resumes_after_a_partial_run(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    job = str(tmp_path / "job")
+    archives = spark.read.parquet(f"{sf001}/archives.parquet")
+    first = archives.select("archive_name").orderBy("archive_name").first()[0]
+    # A run stopped after its first archive's partition was committed.
+    deliveries.ingest_raw(spark, archives.filter(F.col("archive_name") == first), f"{job}/raw")
+    deliveries.ingest_archives(spark, sf001, job_dir=job, csv_out=str(tmp_path / "csv"))
+    raw = spark.read.parquet(f"{job}/raw").select(*FLIGHT_NAMES)
+    expected = deliveries.read_flight_files(spark, sf001).select(*FLIGHT_NAMES)
+    assert raw.count() == expected.count()
+    assert raw.exceptAll(expected).count() == 0 and expected.exceptAll(raw).count() == 0
