@@ -109,17 +109,18 @@ def top_by_count(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The k most frequent non-null values of ``key`` with their share of all rows.
 
     Rows are counted per value first.  The top k come from a top-k
-    selection (each task keeps its own k best, then the k best of those),
-    and the grand total is a one-row aggregate paired with those k rows.
+    selection (each task keeps its own k best, then the k best of those);
+    the grand total is a scalar subquery over the same counts, so no join
+    pairs rows with it.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("flights"))
-    top = (counts.filter(F.col(key).isNotNull()).orderBy(F.desc("flights"), F.asc(key)).limit(k)
-           .withColumn("_one", F.lit(1)))
-    total = counts.agg(F.sum("flights").alias("total")).withColumn("_one", F.lit(1))
-    ranked = top.join(total, "_one").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("_one").orderBy(F.desc("flights"), F.asc(key))))
+    total = counts.agg(F.sum("flights")).scalar()
+    order = [F.desc("flights"), F.asc(key)]
+    top = counts.filter(F.col(key).isNotNull()).orderBy(*order).limit(k)
+    # The ranking window sees only the k selected rows.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select(F.col("rank").cast("int").alias("rank"), key, "flights",
-                         (F.col("flights") / F.col("total")).alias("share"))
+                         (F.col("flights") / total).alias("share"))
 
 
 def approx_distinct_routes(df: DataFrame, rsd: float = 0.01) -> DataFrame:
