@@ -81,10 +81,10 @@ def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact area under that ROC curve (ties count one half)."""
+    """Exact area under the ROC curve of departure delay as a score (ties count one half)."""
     return stats.area_under_roc(cleaned(spark, tables_dir), "Delayed", "DepDelay")
 
 
 def area_under_roc_binned(spark: SparkSession, tables_dir: str, bins: int = 1000) -> DataFrame:
-    """Area under a ROC curve of at most ``bins`` score ranges."""
+    """Area under the departure-delay ROC curve cut into at most ``bins`` score ranges."""
     return stats.area_under_roc_binned(cleaned(spark, tables_dir), "Delayed", "DepDelay", bins)
