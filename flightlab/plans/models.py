@@ -9,7 +9,6 @@ model), written under ``model_dir`` and replaced on every save.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -268,8 +267,7 @@ def delay_model_roc_on(clean: DataFrame, seed: int = ROC_SPLIT_SEED) -> DataFram
     try:
         model = ml.fit_logistic(data.filter(F.col("split") == "train"), DELAY_LABEL)
         roc = _small(model.summary.roc.select(F.col("FPR").alias("fpr"), F.col("TPR").alias("tpr")))
-        evaluator = BinaryClassificationEvaluator(labelCol=DELAY_LABEL, metricName="areaUnderROC")
-        auc = evaluator.evaluate(model.transform(data.filter(F.col("split") == "test")))
+        auc = stats.evaluator_auc(model.transform(data.filter(F.col("split") == "test")), DELAY_LABEL)
     finally:
         data.unpersist()
     return roc.withColumn("test_auc", F.lit(float(auc)))

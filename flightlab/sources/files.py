@@ -33,8 +33,3 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a Parquet table folder."""
     df.write.mode(mode).parquet(path)
     return path
-
-
-def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table folder."""
-    return spark.read.parquet(path)
