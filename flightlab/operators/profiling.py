@@ -4,13 +4,12 @@ Profiles are computed in as few passes as possible:
 
 * numeric summaries come from a per-column value histogram
   (``groupBy(column, value).count()`` over the unpivoted columns, combined
-  on the map side), then a
-  running count over each column's sorted distinct values for the exact
-  quartiles, and two passes over the distinct values for mean and deviation.  The sort sees
-  distinct values only, never raw rows, which is exact and cheap for the
-  low-cardinality flight columns (clock times, minutes, miles).  For keys
-  with a distinct value per row use the sketch-based ``approx`` variant,
-  which runs one single-column sketch aggregation per column;
+  on the map side), then running counts over each column's distinct values
+  (a distributed prefix sum over value ranges) for the exact quartiles, and
+  two passes over the distinct values for mean and deviation.  Nothing
+  sorts raw rows, and no column's values are gathered in one task.  The
+  sketch-based ``approx`` variant runs one single-column sketch aggregation
+  per column and needs no shuffle of values at all;
 * null counts and ranges are one wide aggregate, reshaped to one row per column;
 * text columns are counted per (column, value) the same way.
 """
@@ -23,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlab.operators.cleaning import numeric_columns
+from flightlab.operators.stats import running_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -68,19 +68,21 @@ def exact_summary(df: DataFrame, cols: list[str], probs: dict[str, float] | None
     """count, mean, sample stddev, min, max and interpolated quantiles per column, from one histogram.
 
     Quantile q is linearly interpolated at position (n-1)q of the sorted
-    non-null values.  Mean and deviation are computed in two passes over the
-    distinct values (exact for whole numbers), so no wide aggregate of many
-    functions is needed.
+    non-null values.  Running counts over each column's distinct values
+    come from a distributed prefix sum (value ranges per column), so even a
+    column with a distinct value per row is never sorted in one task.  Mean
+    and deviation are computed in two passes over the distinct values
+    (exact for whole numbers).
     """
     probs = QUARTILES if probs is None else probs
     present = F.col("value").isNotNull()
-    c = F.when(present, F.col("cnt")).otherwise(F.lit(0))
-    by_col = Window.partitionBy("column")
-    running = by_col.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (histogram(df, cols)
-              .withColumn("cum", F.sum(c).over(running))
-              .withColumn("n", F.sum(c).over(by_col))
-              .withColumn("mean", F.try_divide(F.sum(F.col("value") * c).over(by_col), F.col("n"))))
+    hist = histogram(df, cols).select(
+        "column", "value", "cnt",
+        F.when(present, F.col("cnt")).otherwise(F.lit(0)).alias("c"),
+        F.when(present, F.col("value") * F.col("cnt")).otherwise(F.lit(0.0)).alias("vc"))
+    ranked = (running_totals(hist, "value", ["c", "vc"], descending=False, by=["column"])
+              .withColumnRenamed("c_running", "cum").withColumnRenamed("c_total", "n")
+              .withColumn("mean", F.try_divide(F.col("vc_total"), F.col("n"))))
     dev = F.col("value") - F.col("mean")
     aggs = [F.first("n").alias("count"), F.first("mean").alias("mean"),
             F.sum(F.when(present, F.col("cnt") * dev * dev)).alias("m2"),

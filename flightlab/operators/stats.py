@@ -76,34 +76,46 @@ def score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def running_totals(df: DataFrame, order: str, cols: list[str], descending: bool = True,
-                   buckets: int | None = None) -> DataFrame:
-    """Inclusive running sums of ``cols`` in ``order``, plus grand totals ``<col>_total``.
+                   buckets: int | None = None, by: list[str] | None = None) -> DataFrame:
+    """Inclusive running sums of ``cols`` in ``order`` (within each ``by`` group), plus the
+    group totals ``<col>_total``.
 
     A distributed prefix sum.  Approximate quantiles of ``order`` cut it
-    into ranges (at most ``buckets`` cut points reach the driver); equal
-    values always share a range.  Each range is summed, the range sums (one
-    row per range) become offsets, and every range adds its offset to its
-    own running sums, ordered within the range only.  No step gathers the
-    rows in one partition, so ``order`` may have as many distinct values as
-    there are rows.
+    into ranges (per group); equal values always share a range.  Each range
+    is summed, the range sums (a few rows per group) become offsets, and
+    every range adds its offset to its own running sums, ordered within the
+    range only.  No step gathers a whole group in one task, so ``order`` may
+    have as many distinct values as there are rows.
     """
     n = buckets or 2 * df.sparkSession.sparkContext.defaultParallelism
     x = F.col(order).cast("double")
-    found = df.agg(F.percentile_approx(x, [i / n for i in range(1, n)], 10 * n).alias("c")).head()[0]
-    cuts = sorted(set(found or []))
-    ranged = Bucketizer(splits=[float("-inf")] + cuts + [float("inf")], inputCol="_x", outputCol="_range",
-                        handleInvalid="keep").transform(df.withColumn("_x", x))
-    sums = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_s_{c}") for c in cols])
+    cut_points = F.array_sort(F.array_distinct(F.percentile_approx(x, [i / n for i in range(1, n)], 10 * n)))
+
+    def range_of(cuts):
+        # Number of cut points below the value: equal values share a range.
+        return F.coalesce(F.size(F.filter(cuts, lambda c: c < F.col(order).cast("double"))), F.lit(0))
+
+    if by:
+        # Cut points per group: one small row per group, joined back by the group key.
+        cuts = df.groupBy(*by).agg(cut_points.alias("_cuts"))
+        ranged = df.join(cuts, by).withColumn("_range", range_of(F.col("_cuts"))).drop("_cuts")
+    else:
+        # One array of cut points as a scalar subquery, computed in the same plan.
+        ranged = (df.withColumn("_cuts", df.agg(cut_points).scalar())
+                  .withColumn("_range", range_of(F.col("_cuts"))).drop("_cuts"))
+    group = list(by or [])
+    sums = ranged.groupBy(*group, "_range").agg(*[F.sum(c).alias(f"_s_{c}") for c in cols])
     by_range = F.desc("_range") if descending else F.asc("_range")
-    before = Window.orderBy(by_range).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    # One row per range: these windows order range sums, not rows.
-    offsets = sums.select("_range", *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                                      for c in cols],
-                          *[F.sum(f"_s_{c}").over(everything).alias(f"{c}_total") for c in cols])
+    before = Window.partitionBy(*group).orderBy(by_range).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    # A few rows per group: these windows order range sums, not rows.
+    offsets = sums.select(*group, "_range",
+                          *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols],
+                          *[F.sum(f"_s_{c}").over(whole).alias(f"{c}_total") for c in cols])
     key = F.desc(order) if descending else F.asc(order)
-    inside = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = ranged.join(offsets, "_range")
+    inside = (Window.partitionBy(*group, "_range").orderBy(key)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = ranged.join(offsets, [*group, "_range"])
     return running.select(*df.columns, *[(F.sum(c).over(inside) + F.col(f"_o_{c}")).alias(f"{c}_running")
                                          for c in cols], *[f"{c}_total" for c in cols])
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.operators import cleaning
 from flightlab.operators import deliveries as ops
 from flightlab.schema import FLIGHT_NAMES, cleaned_schema
-from flightlab.session import new_work_dir
+from flightlab.session import new_work_dir, small_result
 from flightlab.sources import archives as zips
 from flightlab.sources.files import read_csv, write_csv
 from flightlab.sources.tables import read_archives, read_flights
@@ -68,10 +69,19 @@ def resent_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.resent(zips.member_digests(archives, stop_name=STOP_NAME))
 
 
+def _profile(records: DataFrame) -> DataFrame:
+    # The profile reads the parsed records several times (histograms, text counts, nulls):
+    # parse once, keep them for the profile, and release them once the 29 rows are computed.
+    kept = records.select(*FLIGHT_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return small_result(ops.profile_columns(kept))
+    finally:
+        kept.unpersist()
+
+
 def profile_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column profile of the combined yearly files (the 29 flight columns)."""
-    records = read_flight_files(spark, tables_dir).select(*FLIGHT_NAMES)
-    return ops.profile_columns(records)
+    return _profile(read_flight_files(spark, tables_dir))
 
 
 def append_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -144,4 +154,4 @@ def read_flight_csv_folder(spark: SparkSession, folder: str, stop_name: str | No
 
 def profile_csv_folder(spark: SparkSession, folder: str, stop_name: str | None = STOP_NAME) -> DataFrame:
     """Column profile of the yearly CSV files in a folder, as ``profile_files`` does for archives."""
-    return ops.profile_columns(read_flight_csv_folder(spark, folder, stop_name).select(*FLIGHT_NAMES))
+    return _profile(read_flight_csv_folder(spark, folder, stop_name))

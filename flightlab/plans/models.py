@@ -18,7 +18,7 @@ from flightlab.operators import sampling, stats
 from flightlab.operators.cleaning import select_columns
 from flightlab.plans.cleaning import CLEAN_FLIGHTS_SQL, cleaned
 from flightlab.schema import CLEAN_NAMES, CODES
-from flightlab.session import new_work_dir
+from flightlab.session import new_work_dir, small_result
 
 DURATION_LABEL = "ActualElapsedTime"
 DELAY_LABEL = "Delayed"
@@ -136,18 +136,13 @@ def _test_metrics(scored: DataFrame, prefix: str = "") -> DataFrame:
                        F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias(f"{prefix}r2"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Materialise a small result (a few rows of metrics) so its inputs can be released."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
-
-
 def duration_model_on(clean: DataFrame, model_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Holdout regression of elapsed time; saves the pipeline and returns test-set error."""
     enc, data = _duration_split(clean, seed)
     try:
         model = ml.fit_linear(data.filter(F.col("split") == "train"), DURATION_LABEL)
         ml.save_model(PipelineModel(stages=enc.model.stages + [model]), model_dir)
-        return _small(_test_metrics(model.transform(data)))
+        return small_result(_test_metrics(model.transform(data)))
     finally:
         data.unpersist()
 
@@ -231,7 +226,7 @@ def delay_model_onehot_on(clean: DataFrame, model_dir: str, seed: int = SPLIT_SE
         ml.save_model(PipelineModel(stages=enc.model.stages + [model]), model_dir)
         left_out_counts(clean).write.parquet(f"{model_dir}/validation")
         scored = model.transform(data.filter(F.col("split") == "test"))
-        return _small(stats.confusion_matrix(scored, DELAY_LABEL, "prediction"))
+        return small_result(stats.confusion_matrix(scored, DELAY_LABEL, "prediction"))
     finally:
         data.unpersist()
 
@@ -266,7 +261,7 @@ def delay_model_roc_on(clean: DataFrame, seed: int = ROC_SPLIT_SEED) -> DataFram
                                               {"train": 0.7, "test": 0.3}, seed))
     try:
         model = ml.fit_logistic(data.filter(F.col("split") == "train"), DELAY_LABEL)
-        roc = _small(model.summary.roc.select(F.col("FPR").alias("fpr"), F.col("TPR").alias("tpr")))
+        roc = small_result(model.summary.roc.select(F.col("FPR").alias("fpr"), F.col("TPR").alias("tpr")))
         auc = stats.evaluator_auc(model.transform(data.filter(F.col("split") == "test")), DELAY_LABEL)
     finally:
         data.unpersist()

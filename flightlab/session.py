@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,3 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared root, for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def small_result(df: DataFrame) -> DataFrame:
+    """Materialise a result of a few rows (metrics, profiles) as a local DataFrame, so that the
+    inputs it was computed from can be released."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
