@@ -184,3 +184,34 @@ def monthly_outliers(df: DataFrame, keys: list[str], min_flights: int = 10, exce
     return (scored.withColumn("excess", F.col("mean_arr_delay") - F.col("year_mean_arr_delay"))
             .filter((F.col("flights") >= min_flights) & (F.col("excess") > excess))
             .select(*keys, "Year", "Month", "flights", "mean_arr_delay", "year_mean_arr_delay", "excess"))
+
+
+def utilisation_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Flights, airborne hours and miles flown per key (an aircraft and a period).
+
+    One hash aggregation; a registration flying a third of all rows is still
+    combined to one partial row per task before the shuffle.
+    """
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("flights"),
+        (F.sum(F.col("AirTime").cast("bigint")) / 60.0).alias("airborne_hours"),
+        F.sum(F.col("Distance").cast("bigint")).alias("miles"),
+    )
+
+
+def late_aircraft_share_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Delay-cause minutes per key and the share of them caused by a late incoming aircraft.
+
+    ``late_aircraft_share`` is late-aircraft minutes over all cause minutes,
+    null where no cause minutes were reported (flights before causes were
+    recorded carry zeros after cleaning).
+    """
+    cause_minutes = sum((F.col(c).cast("bigint") for c in CAUSES[1:]), F.col(CAUSES[0]).cast("bigint"))
+    grouped = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(any_positive(CAUSES)).alias("with_cause"),
+        F.sum(cause_minutes).alias("cause_minutes"),
+        F.sum(F.col("LateAircraftDelay").cast("bigint")).alias("late_aircraft_minutes"),
+    )
+    share = F.when(F.col("cause_minutes") > 0, F.col("late_aircraft_minutes") / F.col("cause_minutes"))
+    return grouped.withColumn("late_aircraft_share", share)

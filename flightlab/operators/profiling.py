@@ -200,16 +200,31 @@ def duplicate_rows(df: DataFrame, out: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(out)).filter(F.col(out) >= 2)
 
 
+def registration_problems(tail: Column, max_length: int = 10) -> dict[str, Column]:
+    """The checks an aircraft registration can fail: placeholder ('0', '000000', 'UNKNOW...'),
+    lower case, embedded spaces, over ``max_length`` characters.  Each is null for a null
+    registration."""
+    return {
+        "placeholder": tail.rlike("^0+$") | F.upper(F.trim(tail)).startswith("UNKNOW"),
+        "lower_case": tail != F.upper(tail),
+        "with_spaces": tail.contains(" "),
+        "over_long": F.length(tail) > max_length,
+    }
+
+
+def valid_registration(tail: Column, max_length: int = 10) -> Column:
+    """True for a present registration that fails none of the checks."""
+    failed = reduce(lambda a, b: a | b, registration_problems(tail, max_length).values())
+    return tail.isNotNull() & ~failed
+
+
 def tail_number_quality(df: DataFrame, keys: list[str], max_length: int = 10) -> DataFrame:
-    """Counts of missing, placeholder ('0', '000000', 'UNKNOW...'), lower-case, spaced and
-    over-long aircraft registrations per key, in one aggregation."""
+    """Counts of missing, placeholder, lower-case, spaced and over-long aircraft registrations
+    per key, in one aggregation."""
     tail = F.col("TailNum")
-    placeholder = tail.rlike("^0+$") | F.upper(F.trim(tail)).startswith("UNKNOW")
+    problems = registration_problems(tail, max_length)
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(tail.isNull()).alias("missing"),
-        F.count_if(placeholder).alias("placeholder"),
-        F.count_if(tail != F.upper(tail)).alias("lower_case"),
-        F.count_if(tail.contains(" ")).alias("with_spaces"),
-        F.count_if(F.length(tail) > max_length).alias("over_long"),
+        *[F.count_if(test).alias(name) for name, test in problems.items()],
     )

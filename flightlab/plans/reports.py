@@ -8,13 +8,16 @@ the same results over a ``flights`` view (and ``airports`` / ``carriers``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flightlab.functions.columns import hour_of_hhmm
 from flightlab.operators import aggregates as agg
+from flightlab.operators import profiling as prof
 from flightlab.operators import reference as ref
 from flightlab.operators import sampling
 from flightlab.operators import stats
-from flightlab.operators.cleaning import select_columns
-from flightlab.plans.cleaning import CLEAN_FLIGHTS_SQL, cleaned
+from flightlab.operators.cleaning import select_columns, usable
+from flightlab.plans.cleaning import CLEAN_FLIGHTS_SQL, USABLE_FLIGHT_PREDICATE_SQL, cleaned
 from flightlab.schema import CORRELATION_COLUMNS
 from flightlab.sources.tables import read_airports, read_carriers, read_flights
 
@@ -244,3 +247,40 @@ def busiest_routes_by_year(spark: SparkSession, tables_dir: str, k: int = 5) ->
 def route_delay_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route-months whose mean arrival delay exceeds the route's own yearly mean by over 15 minutes."""
     return agg.monthly_outliers(cleaned(spark, tables_dir), ["Origin", "Dest"])
+
+
+AIRCRAFT_UTILISATION_SQL = f"""
+SELECT TailNum, Year, Month, count(*) AS flights, sum(AirTime) / 60.0 AS airborne_hours,
+       sum(Distance)::BIGINT AS miles
+FROM flights
+WHERE {USABLE_FLIGHT_PREDICATE_SQL} AND TailNum IS NOT NULL AND NOT regexp_matches(TailNum, '^0+$')
+  AND NOT starts_with(upper(trim(TailNum)), 'UNKNOW') AND TailNum = upper(TailNum)
+  AND NOT contains(TailNum, ' ') AND length(TailNum) <= 10
+GROUP BY TailNum, Year, Month"""
+DELAY_PROPAGATION_SQL = f"""
+WITH c AS (SELECT Origin, CAST(floor(CRSDepTime / 100) AS INTEGER) AS hour, LateAircraftDelay,
+                  greatest(CarrierDelay, WeatherDelay, NASDelay, SecurityDelay, LateAircraftDelay) > 0 AS has_cause,
+                  CarrierDelay::BIGINT + WeatherDelay + NASDelay + SecurityDelay + LateAircraftDelay AS cause_minutes
+           FROM {_C})
+SELECT Origin, hour, count(*) AS flights, count(*) FILTER (WHERE has_cause) AS with_cause,
+       sum(cause_minutes)::BIGINT AS cause_minutes, sum(LateAircraftDelay)::BIGINT AS late_aircraft_minutes,
+       CASE WHEN sum(cause_minutes) > 0 THEN sum(LateAircraftDelay) / sum(cause_minutes) END AS late_aircraft_share
+FROM c GROUP BY Origin, hour"""
+
+
+def aircraft_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, airborne hours and miles per aircraft registration and month.
+
+    Cleaning drops the registration column, so this report applies cleaning's
+    row filter to the raw records and keeps only registrations that pass every
+    quality check (no placeholders, lower case, spaces or over-long values).
+    """
+    flights = usable(read_flights(spark, tables_dir))
+    valid = flights.filter(prof.valid_registration(F.col("TailNum")))
+    return agg.utilisation_by(valid, ["TailNum", "Year", "Month"])
+
+
+def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport and scheduled departure hour: delay-cause minutes and the share caused
+    by a late incoming aircraft, which shows where delays are passed down the line."""
+    return agg.late_aircraft_share_by(cleaned(spark, tables_dir), ["Origin", hour_of_hhmm("CRSDepTime").alias("hour")])

@@ -53,6 +53,8 @@ CASES = [
     (reports.busiest_routes_by_year, reports.BUSIEST_ROUTES_BY_YEAR_SQL),
     (reports.route_delay_outliers, reports.ROUTE_DELAY_OUTLIERS_SQL),
     (profiles.tail_number_quality, profiles.TAIL_NUMBER_QUALITY_SQL),
+    (reports.aircraft_utilisation, reports.AIRCRAFT_UTILISATION_SQL),
+    (reports.delay_propagation, reports.DELAY_PROPAGATION_SQL),
 ]
 
 
