@@ -215,3 +215,42 @@ def late_aircraft_share_by(df: DataFrame, keys: list[str]) -> DataFrame:
     )
     share = F.when(F.col("cause_minutes") > 0, F.col("late_aircraft_minutes") / F.col("cause_minutes"))
     return grouped.withColumn("late_aircraft_share", share)
+
+
+def cancellation_rates_by(raw: DataFrame, keys: list[str]) -> DataFrame:
+    """Scheduled, cancelled and diverted rows per key, with the cancellation and diversion rates."""
+    cancelled = (F.col("Cancelled") == 1).cast("int")
+    diverted = (F.col("Diverted") == 1).cast("int")
+    return raw.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("scheduled"),
+        F.count_if(cancelled == 1).alias("cancelled"),
+        F.count_if(diverted == 1).alias("diverted"),
+        rate(cancelled).alias("cancel_rate"),
+        rate(diverted).alias("divert_rate"),
+    )
+
+
+def share_within(df: DataFrame, group: str, keys: list[str]) -> DataFrame:
+    """Rows per (group, keys) and their share of the group's rows.
+
+    Rows are counted per combination first (combined on the map side); the
+    group totals come from a window over those counts, one row per
+    combination, so the window never sees raw rows.
+    """
+    counts = df.groupBy(group, *keys).agg(F.count(F.lit(1)).alias("flights"))
+    total = F.sum("flights").over(Window.partitionBy(group))
+    return counts.withColumn("share", F.col("flights") / total)
+
+
+def schedule_padding_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean scheduled and actual elapsed minutes per key, and the mean padding (scheduled minus
+    actual), which shows how much slack timetables build into each route."""
+    scheduled = F.col("CRSElapsedTime").cast("double")
+    actual = F.col("ActualElapsedTime").cast("double")
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(scheduled).alias("mean_scheduled_minutes"),
+        F.avg(actual).alias("mean_actual_minutes"),
+        F.avg(scheduled - actual).alias("mean_padding_minutes"),
+        rate((F.col("ArrDelay") < 0).cast("int")).alias("early_arrival_rate"),
+    )

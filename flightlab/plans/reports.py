@@ -284,3 +284,38 @@ def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per origin airport and scheduled departure hour: delay-cause minutes and the share caused
     by a late incoming aircraft, which shows where delays are passed down the line."""
     return agg.late_aircraft_share_by(cleaned(spark, tables_dir), ["Origin", hour_of_hhmm("CRSDepTime").alias("hour")])
+
+
+CARRIER_SHARE_BY_YEAR_SQL = f"""
+WITH c AS (SELECT Year, UniqueCarrier, count(*) AS flights FROM {_C} GROUP BY Year, UniqueCarrier)
+SELECT Year, UniqueCarrier, flights, flights / sum(flights) OVER (PARTITION BY Year) AS share FROM c"""
+CANCELLATIONS_BY_ORIGIN_SQL = """
+SELECT Origin, Year, count(*) AS scheduled, count(*) FILTER (WHERE Cancelled = 1) AS cancelled,
+       count(*) FILTER (WHERE Diverted = 1) AS diverted,
+       avg(CASE WHEN Cancelled = 1 THEN 1.0 ELSE 0.0 END) AS cancel_rate,
+       avg(CASE WHEN Diverted = 1 THEN 1.0 ELSE 0.0 END) AS divert_rate
+FROM flights GROUP BY Origin, Year"""
+SCHEDULE_PADDING_BY_ROUTE_SQL = f"""
+SELECT Origin, Dest, count(*) AS flights, avg(CRSElapsedTime::DOUBLE) AS mean_scheduled_minutes,
+       avg(ActualElapsedTime::DOUBLE) AS mean_actual_minutes,
+       avg(CRSElapsedTime::DOUBLE - ActualElapsedTime::DOUBLE) AS mean_padding_minutes,
+       avg(CASE WHEN ArrDelay < 0 THEN 1.0 ELSE 0.0 END) AS early_arrival_rate
+FROM {_C} GROUP BY Origin, Dest"""
+
+
+def carrier_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's cleaned flights in a year and its share of that year's cleaned flights."""
+    return agg.share_within(cleaned(spark, tables_dir), "Year", ["UniqueCarrier"])
+
+
+def cancellations_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled, cancelled and diverted flights with their rates per origin airport and year.
+
+    Reads the raw records: cleaning drops every cancelled and diverted flight.
+    """
+    return agg.cancellation_rates_by(read_flights(spark, tables_dir), ["Origin", "Year"])
+
+
+def schedule_padding_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled against actual elapsed time per route, and the share of early arrivals."""
+    return agg.schedule_padding_by(cleaned(spark, tables_dir), ["Origin", "Dest"])

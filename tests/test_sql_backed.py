@@ -55,6 +55,9 @@ CASES = [
     (profiles.tail_number_quality, profiles.TAIL_NUMBER_QUALITY_SQL),
     (reports.aircraft_utilisation, reports.AIRCRAFT_UTILISATION_SQL),
     (reports.delay_propagation, reports.DELAY_PROPAGATION_SQL),
+    (reports.carrier_share_by_year, reports.CARRIER_SHARE_BY_YEAR_SQL),
+    (reports.cancellations_by_origin, reports.CANCELLATIONS_BY_ORIGIN_SQL),
+    (reports.schedule_padding_by_route, reports.SCHEDULE_PADDING_BY_ROUTE_SQL),
 ]
 
 
