@@ -15,6 +15,7 @@ from flightlab.operators import aggregates as agg
 from flightlab.operators import profiling as prof
 from flightlab.operators import reference as ref
 from flightlab.operators import sampling
+from flightlab.operators import sequences
 from flightlab.operators import stats
 from flightlab.operators.cleaning import select_columns, usable
 from flightlab.plans.cleaning import CLEAN_FLIGHTS_SQL, USABLE_FLIGHT_PREDICATE_SQL, cleaned
@@ -249,13 +250,15 @@ def route_delay_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.monthly_outliers(cleaned(spark, tables_dir), ["Origin", "Dest"])
 
 
+VALID_REGISTRATION_SQL = (
+    "TailNum IS NOT NULL AND NOT regexp_matches(TailNum, '^0+$') AND NOT starts_with(upper(trim(TailNum)), 'UNKNOW') "
+    "AND TailNum = upper(TailNum) AND NOT contains(TailNum, ' ') AND length(TailNum) <= 10"
+)
 AIRCRAFT_UTILISATION_SQL = f"""
 SELECT TailNum, Year, Month, count(*) AS flights, sum(AirTime) / 60.0 AS airborne_hours,
        sum(Distance)::BIGINT AS miles
 FROM flights
-WHERE {USABLE_FLIGHT_PREDICATE_SQL} AND TailNum IS NOT NULL AND NOT regexp_matches(TailNum, '^0+$')
-  AND NOT starts_with(upper(trim(TailNum)), 'UNKNOW') AND TailNum = upper(TailNum)
-  AND NOT contains(TailNum, ' ') AND length(TailNum) <= 10
+WHERE {USABLE_FLIGHT_PREDICATE_SQL} AND {VALID_REGISTRATION_SQL}
 GROUP BY TailNum, Year, Month"""
 DELAY_PROPAGATION_SQL = f"""
 WITH c AS (SELECT Origin, CAST(floor(CRSDepTime / 100) AS INTEGER) AS hour, LateAircraftDelay,
@@ -268,6 +271,11 @@ SELECT Origin, hour, count(*) AS flights, count(*) FILTER (WHERE has_cause) AS w
 FROM c GROUP BY Origin, hour"""
 
 
+def registered_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records that pass cleaning's row filter and carry a valid aircraft registration."""
+    return usable(read_flights(spark, tables_dir)).filter(prof.valid_registration(F.col("TailNum")))
+
+
 def aircraft_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights, airborne hours and miles per aircraft registration and month.
 
@@ -275,9 +283,7 @@ def aircraft_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     row filter to the raw records and keeps only registrations that pass every
     quality check (no placeholders, lower case, spaces or over-long values).
     """
-    flights = usable(read_flights(spark, tables_dir))
-    valid = flights.filter(prof.valid_registration(F.col("TailNum")))
-    return agg.utilisation_by(valid, ["TailNum", "Year", "Month"])
+    return agg.utilisation_by(registered_flights(spark, tables_dir), ["TailNum", "Year", "Month"])
 
 
 def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,3 +325,32 @@ def cancellations_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schedule_padding_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled against actual elapsed time per route, and the share of early arrivals."""
     return agg.schedule_padding_by(cleaned(spark, tables_dir), ["Origin", "Dest"])
+
+
+AIRCRAFT_ROTATIONS_SQL = f"""
+WITH f AS (SELECT TailNum, Year, Month, DayofMonth, DepTime, ArrTime, Origin, Dest, ArrDelay, DepDelay FROM flights
+           WHERE {USABLE_FLIGHT_PREDICATE_SQL} AND {VALID_REGISTRATION_SQL}),
+s AS (SELECT *, row_number() OVER w > 1 AS turn, lag(Dest) OVER w AS prev_dest, lag(ArrTime) OVER w AS prev_arr,
+             lag(ArrDelay) OVER w AS prev_arr_delay
+      FROM f WINDOW w AS (PARTITION BY TailNum, Year, Month, DayofMonth
+                          ORDER BY DepTime NULLS FIRST, ArrTime NULLS FIRST, Origin NULLS FIRST, Dest NULLS FIRST,
+                                   ArrDelay NULLS FIRST, DepDelay NULLS FIRST)),
+t AS (SELECT *, turn AND coalesce(prev_dest = Origin, false) AS connected,
+             (DepTime - 40 * floor(DepTime / 100)) - (prev_arr - 40 * floor(prev_arr / 100)) AS ground,
+             turn AND coalesce(prev_dest = Origin, false) AND coalesce(prev_arr_delay > 0, false) AS late_in
+      FROM s)
+SELECT Origin, count(*) AS flights, count(*) FILTER (WHERE turn) AS turns,
+       count(*) FILTER (WHERE connected) AS connected_turns, count(*) FILTER (WHERE turn AND NOT connected) AS broken_turns,
+       avg(ground::DOUBLE) FILTER (WHERE connected AND ground >= 0) AS mean_ground_minutes,
+       count(*) FILTER (WHERE late_in) AS late_inbound_turns,
+       count(*) FILTER (WHERE late_in AND DepDelay > 0) AS propagated_turns,
+       CASE WHEN count(*) FILTER (WHERE late_in) > 0
+            THEN count(*) FILTER (WHERE late_in AND DepDelay > 0) / count(*) FILTER (WHERE late_in) END
+         AS propagation_rate
+FROM t GROUP BY Origin"""
+
+
+def aircraft_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-day turns of each aircraft per origin airport: connected and broken turns, mean ground
+    minutes, and how often a late inbound aircraft left late again."""
+    return sequences.rotation_summary(registered_flights(spark, tables_dir))

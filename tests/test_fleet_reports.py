@@ -1,4 +1,5 @@
-"""Aircraft utilisation and delay propagation on hand-made rows, checked against plain Python."""
+"""Aircraft utilisation, delay propagation, ordered predecessors and aircraft rotations on hand-made
+rows, checked against plain Python."""
 
 from __future__ import annotations
 
@@ -10,6 +11,7 @@ from flightlab.functions.columns import hour_of_hhmm
 from flightlab.operators import aggregates as agg
 from flightlab.operators import cleaning
 from flightlab.operators import profiling as prof
+from flightlab.operators.sequences import ROTATION_DAY, ROTATION_ORDER, previous_row, rotation_summary
 from flightlab.schema import CAUSES, FLIGHT_NAMES, FLIGHT_SCHEMA
 
 # A made-up usable flight; each row below changes a few fields.
@@ -105,3 +107,97 @@ def test_late_aircraft_share_matches_brute_force(spark):
             (flights, with_cause, minutes, late)
         assert r["late_aircraft_share"] == (late / minutes if minutes else None)
     assert got[("AAA", 18)]["late_aircraft_share"] == 45 / 70
+
+
+def _order_key(values):
+    return tuple((v is not None, v) for v in values)
+
+
+def test_previous_row_across_partitions(spark):
+    # A made-up skewed table: one key holds most rows, with ties and null order values.
+    rows = [("hot", i // 3, i % 7 if i % 5 else None, f"c{i}") for i in range(3000)]
+    rows += [(f"k{j}", j, 1, f"d{j}") for j in range(40)] + [("hot", 5, 2, "dup")] * 3
+    df = spark.createDataFrame(rows, "k string, v int, w int, tag string")
+    saved = {k: spark.conf.get(k) for k in ["spark.sql.shuffle.partitions",
+                                            "spark.sql.adaptive.coalescePartitions.enabled"]}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = previous_row(df, ["k", "v", "w", "tag"], ["k", "tag"]).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    ordered = sorted(rows, key=_order_key)
+    want = {}
+    for i, r in enumerate(ordered):
+        prev = ordered[i - 1] if i else (None, None, None, None)
+        want.setdefault(r, []).append((prev[0], prev[3]))
+    have = {}
+    for r in got:
+        have.setdefault((r["k"], r["v"], r["w"], r["tag"]), []).append((r["prev_k"], r["prev_tag"]))
+    assert len(got) == len(rows)
+    assert {k: sorted(v, key=_order_key) for k, v in have.items()} == \
+        {k: sorted(v, key=_order_key) for k, v in want.items()}
+
+
+# A made-up day of two aircraft; the order is deliberately shuffled.
+DAY = dict(Year=2006, Month=2, DayofMonth=9)
+ROTATION_ROWS = [
+    dict(TailNum="N1", Origin="AAA", Dest="BBB", DepTime=800, ArrTime=1000, ArrDelay=20, DepDelay=0),
+    dict(TailNum="N1", Origin="CCC", Dest="DDD", DepTime=1300, ArrTime=1430, ArrDelay=-5, DepDelay=3),
+    dict(TailNum="N1", Origin="BBB", Dest="CCC", DepTime=1045, ArrTime=1210, ArrDelay=12, DepDelay=10),
+    dict(TailNum="N1", Origin="EEE", Dest="AAA", DepTime=1500, ArrTime=1650, ArrDelay=0, DepDelay=None),
+    dict(TailNum="N1", Origin="AAA", Dest="AAA", DepTime=1700, ArrTime=1750, ArrDelay=5, DepDelay=4),
+    dict(TailNum="N1", Origin="AAA", Dest="AAA", DepTime=1700, ArrTime=1750, ArrDelay=5, DepDelay=4),
+    dict(TailNum="N1", Origin="AAA", Dest="BBB", DepTime=2330, ArrTime=40, ArrDelay=1, DepDelay=1),
+    dict(TailNum="N2", Origin="BBB", Dest="CCC", DepTime=1100, ArrTime=1300, ArrDelay=30, DepDelay=2),
+    dict(TailNum="N2", Origin="CCC", Dest=None, DepTime=1400, ArrTime=1500, ArrDelay=2, DepDelay=9),
+    dict(TailNum="N2", Origin=None, Dest="CCC", DepTime=1600, ArrTime=1700, ArrDelay=2, DepDelay=9),
+    dict(TailNum="N1", Origin="BBB", Dest="CCC", DepTime=1045, ArrTime=1210, ArrDelay=12, DepDelay=10,
+         DayofMonth=10),
+]
+
+
+def _minutes(hhmm):
+    return hhmm - 40 * (hhmm // 100)
+
+
+def test_rotation_summary_matches_brute_force(spark):
+    rows = [{**BASE, **DAY, **r} for r in ROTATION_ROWS]
+    df = spark.createDataFrame([tuple(r[n] for n in FLIGHT_NAMES) for r in rows], FLIGHT_SCHEMA)
+    got = {r["Origin"]: r.asDict() for r in rotation_summary(df).collect()}
+
+    days = defaultdict(list)
+    for r in rows:
+        days[tuple(r[k] for k in ROTATION_DAY)].append(r)
+    want = defaultdict(lambda: dict(flights=0, turns=0, connected_turns=0, broken_turns=0, ground=[],
+                                    late_inbound_turns=0, propagated_turns=0))
+    for flights in days.values():
+        flights.sort(key=lambda r: _order_key([r[c] for c in ROTATION_ORDER]))
+        for i, r in enumerate(flights):
+            cell = want[r["Origin"]]
+            cell["flights"] += 1
+            if i == 0:
+                continue
+            prev = flights[i - 1]
+            cell["turns"] += 1
+            if prev["Dest"] is None or prev["Dest"] != r["Origin"]:
+                cell["broken_turns"] += 1
+                continue
+            cell["connected_turns"] += 1
+            gap = _minutes(r["DepTime"]) - _minutes(prev["ArrTime"])
+            if gap >= 0:
+                cell["ground"].append(gap)
+            if prev["ArrDelay"] > 0:
+                cell["late_inbound_turns"] += 1
+                cell["propagated_turns"] += bool(r["DepDelay"] and r["DepDelay"] > 0)
+    assert set(got) == set(want)
+    for origin, w in want.items():
+        g = got[origin]
+        for k in ["flights", "turns", "connected_turns", "broken_turns", "late_inbound_turns", "propagated_turns"]:
+            assert g[k] == w[k], (origin, k)
+        assert g["mean_ground_minutes"] == (sum(w["ground"]) / len(w["ground"]) if w["ground"] else None)
+        rate_ = w["propagated_turns"] / w["late_inbound_turns"] if w["late_inbound_turns"] else None
+        assert g["propagation_rate"] == rate_
+    assert got["BBB"]["connected_turns"] == 1 and got["BBB"]["mean_ground_minutes"] == 45
+    assert got["BBB"]["propagated_turns"] == 1

@@ -58,6 +58,7 @@ CASES = [
     (reports.carrier_share_by_year, reports.CARRIER_SHARE_BY_YEAR_SQL),
     (reports.cancellations_by_origin, reports.CANCELLATIONS_BY_ORIGIN_SQL),
     (reports.schedule_padding_by_route, reports.SCHEDULE_PADDING_BY_ROUTE_SQL),
+    (reports.aircraft_rotations, reports.AIRCRAFT_ROTATIONS_SQL),
 ]
 
 
