@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightlab.functions.columns import hour_of_hhmm
@@ -12,7 +13,9 @@ from flightlab.operators import aggregates as agg
 from flightlab.operators import cleaning
 from flightlab.operators import profiling as prof
 from flightlab.operators.sequences import ROTATION_DAY, ROTATION_ORDER, previous_row, rotation_summary
+from flightlab.plans import reports
 from flightlab.schema import CAUSES, FLIGHT_NAMES, FLIGHT_SCHEMA
+from tests.conftest import assert_matches_sql
 
 # A made-up usable flight; each row below changes a few fields.
 BASE = dict(Year=2005, Month=6, DayofMonth=1, DayOfWeek=3, DepTime=905, CRSDepTime=900, ArrTime=1102,
@@ -201,3 +204,18 @@ def test_rotation_summary_matches_brute_force(spark):
         assert g["propagation_rate"] == rate_
     assert got["BBB"]["connected_turns"] == 1 and got["BBB"]["mean_ground_minutes"] == 45
     assert got["BBB"]["propagated_turns"] == 1
+
+
+@pytest.mark.parametrize("partitions", [3, 37])
+def test_rotations_do_not_depend_on_partitioning(spark, odd, partitions):
+    saved = {k: spark.conf.get(k) for k in ["spark.sql.shuffle.partitions",
+                                            "spark.sql.adaptive.coalescePartitions.enabled"]}
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = reports.aircraft_rotations(spark, odd)
+        rows = df.collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert_matches_sql(spark.createDataFrame(rows, df.schema), odd, reports.AIRCRAFT_ROTATIONS_SQL)
