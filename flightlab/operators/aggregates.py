@@ -254,3 +254,19 @@ def schedule_padding_by(df: DataFrame, keys: list[str]) -> DataFrame:
         F.avg(scheduled - actual).alias("mean_padding_minutes"),
         rate((F.col("ArrDelay") < 0).cast("int")).alias("early_arrival_rate"),
     )
+
+
+def delay_recovery_by(df: DataFrame, keys: list) -> DataFrame:
+    """Mean departure and arrival delay per key, the mean minutes made up in the air (departure
+    minus arrival delay), and the share of late departures that still arrived on time."""
+    dep = F.col("DepDelay").cast("double")
+    arr = F.col("ArrDelay").cast("double")
+    late_out = F.col("DepDelay") > 0
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(dep).alias("mean_dep_delay"),
+        F.avg(arr).alias("mean_arr_delay"),
+        F.avg(dep - arr).alias("mean_recovered_minutes"),
+        F.count_if(late_out).alias("late_departures"),
+        F.count_if(late_out & (F.col("ArrDelay") <= 0)).alias("recovered_departures"),
+    )

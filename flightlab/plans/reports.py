@@ -354,3 +354,19 @@ def aircraft_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-day turns of each aircraft per origin airport: connected and broken turns, mean ground
     minutes, and how often a late inbound aircraft left late again."""
     return sequences.rotation_summary(registered_flights(spark, tables_dir))
+
+
+DELAY_RECOVERY_BY_DISTANCE_SQL = f"""
+SELECT CAST(floor(Distance::DOUBLE / 250) * 250 AS INTEGER) AS distance_band, count(*) AS flights,
+       avg(DepDelay::DOUBLE) AS mean_dep_delay, avg(ArrDelay::DOUBLE) AS mean_arr_delay,
+       avg(DepDelay::DOUBLE - ArrDelay::DOUBLE) AS mean_recovered_minutes,
+       count(*) FILTER (WHERE DepDelay > 0) AS late_departures,
+       count(*) FILTER (WHERE DepDelay > 0 AND ArrDelay <= 0) AS recovered_departures
+FROM {_C} GROUP BY 1"""
+
+
+def delay_recovery_by_distance(spark: SparkSession, tables_dir: str, band_miles: int = 250) -> DataFrame:
+    """Per distance band (``band_miles`` wide, labelled by its lower bound): mean departure and
+    arrival delay, minutes made up in the air, and late departures that arrived on time."""
+    band = (F.floor(F.col("Distance").cast("double") / band_miles) * band_miles).cast("int").alias("distance_band")
+    return agg.delay_recovery_by(cleaned(spark, tables_dir), [band])

@@ -59,6 +59,7 @@ CASES = [
     (reports.cancellations_by_origin, reports.CANCELLATIONS_BY_ORIGIN_SQL),
     (reports.schedule_padding_by_route, reports.SCHEDULE_PADDING_BY_ROUTE_SQL),
     (reports.aircraft_rotations, reports.AIRCRAFT_ROTATIONS_SQL),
+    (reports.delay_recovery_by_distance, reports.DELAY_RECOVERY_BY_DISTANCE_SQL),
 ]
 
 
