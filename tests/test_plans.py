@@ -9,7 +9,9 @@ import io
 
 import pytest
 
+from flightlab.operators import profiling as prof
 from flightlab.plans import evaluation, profiles, reports
+from flightlab.sources.tables import read_flights
 
 
 def _plan(df) -> str:
@@ -30,7 +32,10 @@ def test_cleaning_filter_is_pushed_and_columns_pruned(spark, sf001):
 REPORTS = [reports.delay_rate_by_carrier, reports.route_traffic, reports.top_origins,
            reports.carrier_summary_named, reports.airport_traffic_named, reports.code_reference_check,
            reports.busiest_routes_by_year, reports.route_delay_outliers, profiles.describe_numeric,
-           profiles.describe_categorical, profiles.duplicate_rows, evaluation.roc_curve, evaluation.area_under_roc]
+           profiles.describe_categorical, profiles.duplicate_rows, evaluation.roc_curve, evaluation.area_under_roc,
+           reports.aircraft_utilisation, reports.delay_propagation, reports.carrier_share_by_year,
+           reports.cancellations_by_origin, reports.schedule_padding_by_route, reports.aircraft_rotations,
+           reports.delay_recovery_by_distance]
 
 
 @pytest.mark.parametrize("job", REPORTS, ids=[j.__name__ for j in REPORTS])
@@ -45,3 +50,15 @@ def test_reference_lists_join_after_aggregation(spark, sf001):
     # The flights side is aggregated (partial and final) before it meets the carrier list.
     join = plan.index("Join")
     assert plan.count("HashAggregate") >= 2 and plan.index("HashAggregate") > join
+
+
+def test_duplicates_group_only_candidate_rows(spark, odd):
+    raw = read_flights(spark, odd)
+    fast = prof.duplicate_rows(raw)
+    plan = _plan(fast)
+    assert "LeftSemi" in plan and "BroadcastExchange" in plan
+    # Past the candidate cap every row is grouped exactly; the rows found are the same.
+    full = prof.duplicate_rows(raw, max_candidates=0)
+    assert "LeftSemi" not in _plan(full)
+    assert sorted(map(str, fast.collect())) == sorted(map(str, full.collect()))
+    assert fast.count() > 0
