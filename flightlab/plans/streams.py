@@ -68,3 +68,10 @@ def stream_unpack_archives(spark: SparkSession, tables_dir: str, work_dir: str |
     stream = archive_stream.read_archive_stream(spark, _source(tables_dir, "archives", source), max_files_per_trigger)
     archive_stream.unpack_stream(stream, f"{work_dir}/lines", f"{work_dir}/checkpoint")
     return spark.read.parquet(f"{work_dir}/lines")
+
+
+def stream_delay_propagation(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                             source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running late-aircraft share of delay minutes per origin and scheduled departure hour."""
+    return _running(spark, tables_dir, flight_stream.delay_propagation, "stream-propagation", work_dir, source,
+                    max_files_per_trigger)

@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlab.functions.columns import hour_of_hhmm
 from flightlab.operators import aggregates as agg
 from flightlab.operators import cleaning
 from flightlab.schema import FLIGHT_SCHEMA
@@ -101,3 +102,9 @@ def delay_rate_by_carrier(stream: DataFrame) -> DataFrame:
 def cancellations_by_year(stream: DataFrame) -> DataFrame:
     """Running scheduled, cancelled and diverted flights per year over raw records."""
     return agg.cancellations_by_year(stream)
+
+
+def delay_propagation(stream: DataFrame) -> DataFrame:
+    """Running delay-cause minutes and late-aircraft share per origin and scheduled departure hour."""
+    return agg.late_aircraft_share_by(cleaning.clean_flights(stream),
+                                      ["Origin", hour_of_hhmm("CRSDepTime").alias("hour")])

@@ -73,6 +73,17 @@ def test_stream_cancellations_by_year_resumes(spark, sf001, flights_table, tmp_p
     assert _rows(out) == _rows(reports.cancellations_by_year(spark, sf001))
 
 
+def test_stream_delay_propagation_resumes(spark, sf001, flights_table, tmp_path):
+    out, _ = _two_waves(streams.stream_delay_propagation, spark, sf001, flights_table, tmp_path)
+    expected = {r[:2]: r for r in reports.delay_propagation(spark, sf001).collect()}
+    got = {r[:2]: r for r in out.collect()}
+    assert set(got) == set(expected)
+    for k, row in got.items():
+        assert row[2:6] == expected[k][2:6]
+        assert (row[6] is None) == (expected[k][6] is None)
+        assert row[6] is None or abs(row[6] - expected[k][6]) < 1e-12
+
+
 def test_stream_unpack_archives_resumes(spark, sf001, tmp_path):
     table = pq.read_table(f"{sf001}/archives.parquet")
     landing, work = tmp_path / "landing", str(tmp_path / "work")
