@@ -3,12 +3,13 @@
 ``previous_row`` is a lag over a global order that never gathers one key's
 rows in one task.  The rows are range-partitioned and sorted by the order
 (Spark samples the sort keys, so a key holding a third of all rows is split
-over many ranges by its later order columns).  Inside each sorted partition
-a window over the partition id finds the row before; the first row of each
-partition takes the last row of the nearest earlier non-empty partition
-from a table of one row per partition, a size bounded by the partition
-count.  The sorted, numbered rows are checkpointed to the shared folder
-first, so partition ids and positions are fixed even if a task is re-run.
+over many ranges by its later order columns).  The sorted, numbered rows
+are checkpointed to the shared folder, so partition ids and positions are
+fixed even if a task is re-run.  Each checkpointed partition is then read
+in order and shifted by one row (Arrow column slices, no shuffle); the
+first row of each partition takes the last row of the nearest earlier
+non-empty partition from a table of one row per partition, a size bounded
+by the partition count.
 
 ``rotation_summary`` uses it to follow each aircraft through a day: which
 flights are turns of the same registration, whether the aircraft continued
@@ -18,13 +19,22 @@ inbound flight was followed by a late departure.
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlab.session import checkpoint_root
 
+# The per-task shift travels with each job by value, so executors need
+# PySpark and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROTATION_DAY = ["TailNum", "Year", "Month", "DayofMonth"]
 ROTATION_ORDER = ["DepTime", "ArrTime", "Origin", "Dest", "ArrDelay", "DepDelay"]
 
@@ -42,7 +52,10 @@ def previous_row(df: DataFrame, order: list[str], carry: list[str], prefix: str
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     row = F.struct(*[F.col(c).alias(c) for c in carry])
-    within = ranked.withColumn("_prev", F.lag(row).over(Window.partitionBy("_part").orderBy("_pos")))
+    schema = T.StructType(ranked.schema.fields
+                          + [T.StructField(prefix + c, ranked.schema[c].dataType, True) for c in carry]
+                          + [T.StructField("_has_prev", T.BooleanType(), False)])
+    within = ranked.mapInArrow(_shift_within_partition(carry, prefix), schema)
     # One row per non-empty partition: its last row, and the last row of the partition before it.
     # The last positions are a hash aggregate (one partial row per task); the rows themselves are
     # picked out with a broadcast join against that table of partition-count size.
@@ -50,8 +63,31 @@ def previous_row(df: DataFrame, order: list[str], carry: list[str], prefix: str
     last = ranked.join(F.broadcast(ends), ["_part", "_pos"]).select("_part", row.alias("_last"))
     carried = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carry"))
     joined = within.join(F.broadcast(carried), "_part", "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return joined.select(*df.columns, *[prev[c].alias(prefix + c) for c in carry])
+    return joined.select(*df.columns, *[F.when(F.col("_has_prev"), F.col(prefix + c))
+                                        .otherwise(F.col("_carry")[c]).alias(prefix + c) for c in carry])
+
+
+def _shift_within_partition(carry: list[str], prefix: str):
+    """A per-partition function: each row beside the ``carry`` columns of the row before it in the
+    partition's order, and whether there was one (false for the partition's first row)."""
+    def shift(batches):
+        last = None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            shifted = []
+            for name in carry:
+                col = batch.column(name)
+                head = last.column(name) if last is not None else pa.nulls(1, col.type)
+                shifted.append(pa.concat_arrays([head, col.slice(0, n - 1)]))
+            flags = np.ones(n, dtype=bool)
+            flags[0] = last is not None
+            has_prev = pa.array(flags)
+            last = batch.select(carry).slice(n - 1, 1)
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + shifted + [has_prev],
+                                             names=batch.schema.names + [prefix + c for c in carry] + ["_has_prev"])
+    return shift
 
 
 def minutes_of_day(hhmm: Column) -> Column:
