@@ -219,3 +219,9 @@ def test_rotations_do_not_depend_on_partitioning(spark, odd, partitions):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert_matches_sql(spark.createDataFrame(rows, df.schema), odd, reports.AIRCRAFT_ROTATIONS_SQL)
+
+
+def test_rotations_of_no_flights(spark):
+    empty = spark.createDataFrame([], FLIGHT_SCHEMA)
+    assert rotation_summary(empty).collect() == []
+    assert previous_row(spark.createDataFrame([], "k string, v int"), ["k", "v"], ["v"]).collect() == []
