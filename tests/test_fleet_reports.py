@@ -1,4 +1,5 @@
-"""Aircraft utilisation, delay propagation, ordered predecessors and aircraft rotations on hand-made
+"""Fleet and network reports (utilisation, delay propagation, rotations, cancellations, delay recovery)
+and ordered predecessors on hand-made
 rows, checked against plain Python."""
 
 from __future__ import annotations
@@ -225,3 +226,43 @@ def test_rotations_of_no_flights(spark):
     empty = spark.createDataFrame([], FLIGHT_SCHEMA)
     assert rotation_summary(empty).collect() == []
     assert previous_row(spark.createDataFrame([], "k string, v int"), ["k", "v"], ["v"]).collect() == []
+
+
+def test_cancellations_and_recovery_match_brute_force(spark):
+    # Made-up rows: a cancelled flight, a diverted one, a missing departure delay, a late departure
+    # that arrived early, and a null origin.
+    changes = [dict(Cancelled=1, CancellationCode="B", DepTime=None, ArrTime=None), dict(Diverted=1),
+               dict(DepDelay=None), dict(DepDelay=25, ArrDelay=-4, Distance=1260), dict(Origin=None),
+               dict(DepDelay=-3, ArrDelay=7, Distance=249), dict(DepDelay=40, ArrDelay=40, Distance=250)]
+    rows = [{**BASE, **c} for c in changes]
+    raw = spark.createDataFrame([tuple(r[n] for n in FLIGHT_NAMES) for r in rows], FLIGHT_SCHEMA)
+
+    got = {r["Origin"]: r for r in agg.cancellation_rates_by(raw, ["Origin", "Year"]).collect()}
+    by_origin = defaultdict(list)
+    for r in rows:
+        by_origin[r["Origin"]].append(r)
+    assert set(got) == set(by_origin)
+    for origin, group in by_origin.items():
+        n = len(group)
+        cancelled = sum(r["Cancelled"] == 1 for r in group)
+        diverted = sum(r["Diverted"] == 1 for r in group)
+        g = got[origin]
+        assert (g["scheduled"], g["cancelled"], g["diverted"]) == (n, cancelled, diverted)
+        assert g["cancel_rate"] == cancelled / n and g["divert_rate"] == diverted / n
+
+    band = (F.floor(F.col("Distance").cast("double") / 250) * 250).cast("int").alias("distance_band")
+    clean = cleaning.clean_flights(raw)
+    got = {r["distance_band"]: r for r in agg.delay_recovery_by(clean, [band]).collect()}
+    bands = defaultdict(list)
+    for r in rows:
+        if _usable(r):
+            bands[r["Distance"] // 250 * 250].append((r["DepDelay"] or 0, r["ArrDelay"]))
+    assert set(got) == set(bands)
+    for b, delays in bands.items():
+        g = got[b]
+        n = len(delays)
+        assert g["flights"] == n
+        assert abs(g["mean_dep_delay"] - sum(d for d, _ in delays) / n) < 1e-9
+        assert abs(g["mean_recovered_minutes"] - sum(d - a for d, a in delays) / n) < 1e-9
+        assert g["late_departures"] == sum(d > 0 for d, _ in delays)
+        assert g["recovered_departures"] == sum(d > 0 and a <= 0 for d, a in delays)
