@@ -1,6 +1,5 @@
-"""Fleet and network reports (utilisation, delay propagation, rotations, cancellations, delay recovery)
-and ordered predecessors on hand-made
-rows, checked against plain Python."""
+"""Fleet and network reports (utilisation, delay propagation, rotations, cancellations, delay
+recovery) and ordered predecessors on hand-made rows, checked against plain Python."""
 
 from __future__ import annotations
 
