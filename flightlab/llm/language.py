@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: n-gram lengths, hash buckets, and code points of a text scored at a time.
-LENGTHS = (1, 2, 3, 4)
+LENGTHS = (1, 2, 3)
 BUCKETS = 1 << 16
 PIECE = 1 << 17
 #: Most languages a model may learn; it bounds the broadcast matrix.
@@ -21,7 +21,7 @@ UNDETERMINED = "und"
 
 @dataclass
 class LanguageModel:
-    """Log-probability of each bucket (row) in each language (column), and the languages' names."""
+    """The languages' names, and for each of them (row) the log-probability of each bucket."""
 
     languages: list[str]
     log_probability: np.ndarray
@@ -76,11 +76,19 @@ def fit_languages(rows: DataFrame, text: str = "text", language: str = "lang", s
     language with its counts per bucket, so what moves does not depend on the texts' length."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
+        waiting: dict[str, list[np.ndarray]] = {}
+
+        def settle(name: str) -> None:
+            sums[name] = sums.get(name, 0) + np.bincount(np.concatenate(waiting.pop(name)), minlength=BUCKETS)
+
         for batch in batches:
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums.setdefault(name, np.zeros(BUCKETS, np.int64))
                 for grams in text_grams(value.as_py()):
-                    sums[name] += np.bincount(grams, minlength=BUCKETS)
+                    waiting.setdefault(name, []).append(grams)
+                    if len(waiting[name]) >= 64:
+                        settle(name)
+        for name in list(waiting):
+            settle(name)
         for name, totals in sums.items():
             some = np.flatnonzero(totals)
             yield pa.RecordBatch.from_arrays(
@@ -96,7 +104,7 @@ def fit_languages(rows: DataFrame, text: str = "text", language: str = "lang", s
     place = {name: i for i, name in enumerate(names)}
     table = np.full((BUCKETS, len(names)), smoothing)
     table[np.asarray(counts["bucket"]), [place[x] for x in counts["language"].to_pylist()]] += np.asarray(counts["n"])
-    return LanguageModel(names, np.log(table / table.sum(axis=0)).astype(np.float32))
+    return LanguageModel(names, np.ascontiguousarray(np.log(table / table.sum(axis=0)).T, np.float32))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -121,7 +129,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
 def _predict(text: str, model: LanguageModel) -> tuple[str, float]:
     total, grams_seen = np.zeros(len(model.languages)), 0
     for grams in text_grams(text):
-        total += model.log_probability[grams].sum(axis=0, dtype=np.float64)
+        grams = grams.astype(np.intp)
+        total += [column.take(grams).sum() for column in model.log_probability]
         grams_seen += len(grams)
     if not grams_seen or not model.languages or not any(c.isalpha() for c in text):
         return UNDETERMINED, 0.0

@@ -3,8 +3,8 @@
 A passage is ``WINDOW`` consecutive words.  Hashing every window of a corpus would move a row per word,
 so only short anchors at the positions of a difference cover travel first: for any two places that hold
 the same window, some shift below the period puts both on cover positions, so they share an anchor
-there.  A window can repeat only if all anchors inside it do.  Those windows alone are then extended to
-full width and compared by a 128-bit hash.
+there.  Only windows that hold a repeated anchor can repeat; those are extended to full width and compared
+by a 128-bit hash.
 """
 
 from __future__ import annotations
@@ -109,17 +109,13 @@ def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         words, first = word_hashes(texts)
         low = window_hashes(words, window, seed=1)
         high = window_hashes(words, window, seed=2)
-        missing = np.zeros(len(words) + 1, np.int64)
-        place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
-        missing[1:] = _ON_COVER[place % PERIOD]
         places = part.column("places")
-        offsets = np.asarray(places.offsets)
-        flagged = np.repeat(first[:-1], np.diff(offsets)) + np.asarray(places.flatten())
-        missing[flagged + 1] = 0
-        missing = np.cumsum(missing)
+        shared = np.zeros(len(words) + 1, np.int64)
+        shared[1 + np.repeat(first[:-1], np.diff(np.asarray(places.offsets))) + np.asarray(places.flatten())] = 1
+        shared = np.cumsum(shared)
         good = inside_one_text(first, window)
         n = len(good)
-        at = np.flatnonzero(good & (missing[PERIOD:PERIOD + n] == missing[:n]))
+        at = np.flatnonzero(good & (shared[PERIOD:PERIOD + n] > shared[:n]))
         owner, place = _located(first, at)
         yield _emit(part, owner, place, low[at], high[at])
 

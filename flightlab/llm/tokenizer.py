@@ -21,7 +21,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]*")
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
 _LONG_WORD = 200
 
 
