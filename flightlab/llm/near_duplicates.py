@@ -46,6 +46,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, i
     one only.  Bands that still join different components are then searched pair by pair in tiles, so
     a large group of copies costs little and no link that decides a component is passed over.
     """
+    return _grouped(docs, shingle, threshold, id, text).select(
+        F.col("id").alias(id), F.col("n").alias("n_shingles"), "component_id",
+        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, id: str = "doc_id",
+                         text: str = "text") -> DataFrame:
+    """The documents less the near-duplicates: of each group one row stays, that of the smallest id.
+
+    Options and links are those of ``near_duplicates``.  Rows that repeat both an id and a text are one
+    document and leave one row; documents without words all stay, repeated rows included.
+    """
+    key, size = text_identity(text)
+    mine = F.struct(F.col(id).isNull(), F.col(id), key, size)
+    extra = _grouped(docs, shingle, threshold, id, text).where("n > 0").groupBy(
+        F.struct(F.col("id").isNull(), "id", "key", "size").alias("_row")).agg(
+        F.count("*").alias("_copies"), F.first("keeper").alias("_keeper")).where("_copies > 1 or _keeper != _row")
+    marked = docs.withColumn("_row", mine).join(extra, "_row", "left")
+    once = marked.where("_keeper = _row").dropDuplicates(["_row"])
+    return marked.where("_keeper is null").unionByName(once).select(*docs.columns)
+
+
+def _grouped(docs: DataFrame, shingle: int, threshold: float, id: str, text: str) -> DataFrame:
+    """Each row's ``id``, text identity, ``n`` shingles, ``component_id`` and ``keeper``, the row that stands for
+    its component."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "near-duplicates")
     bands = bands_needed(threshold)
     source = docs.select(F.col(id).alias("id"), *text_identity(text), F.coalesce(text, F.lit("")).alias("text"))
@@ -89,14 +114,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, i
     more.write.parquet(f"{folder}/links/1")
     reached = connected_components(spark.read.schema(links.schema).parquet(f"{folder}/links/0", f"{folder}/links/1"))
 
-    groups = (sketches.where("n > 0").groupBy("node").agg(F.min("id").alias("least"))
+    row = F.struct(F.col("id").isNull(), "id", "key", "size")
+    groups = (sketches.where("n > 0").groupBy("node").agg(F.min(row).alias("least"))
               .join(reached, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = groups.join(least, "component").select("node", "component_id")
-    return (sketches.select("id", "n", "node").join(named, "node", "left")
-            .withColumn("component_id", F.coalesce("component_id", "id"))
-            .select(F.col("id").alias(id), F.col("n").alias("n_shingles"), "component_id",
-                    F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
+    least = groups.groupBy("component").agg(F.min("least").alias("keeper"))
+    named = groups.join(least, "component").select("node", "keeper")
+    return (sketches.select("id", "key", "size", "n", "node").join(named, "node", "left")
+            .withColumn("component_id", F.coalesce("keeper.id", "id")))
 
 
 def _ddl(docs: DataFrame, id: str) -> str:
