@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightlab.llm.language import UNDETERMINED, fit_languages, predict_languages
 from flightlab.llm.lines import drop_boilerplate
 from flightlab.llm.mixing import take_mix
-from flightlab.llm.near_duplicates import near_duplicates
+from flightlab.llm.near_duplicates import drop_near_duplicates
 from flightlab.llm.tokenizer import decode_ids, encode_texts, read_model
 from flightlab.session import new_work_dir
 from flightlab.sources.tables import read_table
@@ -36,8 +36,7 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
