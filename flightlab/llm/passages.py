@@ -4,7 +4,7 @@ A passage is ``WINDOW`` consecutive words.  Hashing every window of a corpus wou
 so only short anchors at the positions of a difference cover travel first: for any two places that hold
 the same window, some shift below the period puts both on cover positions, so they share an anchor
 there.  Only windows that hold a repeated anchor can repeat; those are extended to full width and compared
-by a 128-bit hash.
+by a 96-bit hash.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 
 _ON_COVER = np.isin(np.arange(PERIOD), COVER)
-_PLACES = pa.schema([("key", pa.int64()), ("size", pa.int32()), ("at", pa.int32()), ("low", pa.int64()),
-                     ("high", pa.int64()), ("known", pa.bool_())])
+#: What travels for each place: the text's key, the packed place (see ``_emit``) and its hash in two parts.
+_PLACES = "key long, place long, low long, high int"
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int = 35) -> DataFrame:
@@ -40,10 +40,10 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
         raise ValueError(f"the window needs {PERIOD + 4} words or more")
     texts = (docs.select(*text_identity(text), F.coalesce(text, F.lit("")).alias("text"))
              .groupBy("key", "size").agg(F.first("text").alias("text"), F.count("*").alias("copies")))
-    anchors = texts.mapInArrow(lambda batches: _anchors(batches, window), _ddl())
+    anchors = texts.mapInArrow(lambda batches: _anchors(batches, window), _PLACES)
     flagged = _repeated(anchors, ["low"])
     marked = texts.join(flagged, ["key", "size"])
-    passages = marked.mapInArrow(lambda batches: _passages(batches, window), _ddl())
+    passages = marked.mapInArrow(lambda batches: _passages(batches, window), _PLACES)
     repeated = _repeated(passages, ["low", "high"])
     return (texts.join(repeated, ["key", "size"], "left")
             .mapInArrow(lambda batches: _keep(batches, window),
@@ -56,30 +56,30 @@ def text_identity(text: str = "text") -> list:
     return [F.xxhash64(value).alias("key"), F.octet_length(value).alias("size")]
 
 
-def _ddl() -> str:
-    return "key long, size int, at int, low long, high long, known boolean"
-
-
 def _repeated(places: DataFrame, by: list[str]) -> DataFrame:
-    """Per text, the sorted word positions whose hash occurs elsewhere."""
+    """Per text, the word positions whose hash occurs elsewhere."""
     others = F.count("*").over(Window.partitionBy(*by))
-    return (places.withColumn("n", others).where("known or n > 1")
+    return (places.withColumn("n", others).where("n > 1 or place & 1 = 1")
+            .select("key", F.shiftright("place", 32).cast("int").alias("size"),
+                    (F.shiftright("place", 1).bitwiseAND(F.lit((1 << 31) - 1))).cast("int").alias("at"))
             .groupBy("key", "size").agg(F.collect_list("at").alias("places")))
 
 
-def _emit(part: pa.RecordBatch, owner: np.ndarray, at: np.ndarray, low: np.ndarray,
-          high: np.ndarray) -> pa.RecordBatch:
+def _emit(part: pa.RecordBatch, owner: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray,
+          known: np.ndarray | bool = False) -> pa.RecordBatch:
     """Rows for the given positions.  A hash that repeats within the chunk is known to repeat; only its
-    first row travels under that hash, the others under one of their own."""
+    first row travels under that hash, the others under one of their own.  To keep the rows short, text
+    size, position and that knowledge share one number."""
     _, first, group, count = np.unique(low, return_index=True, return_inverse=True, return_counts=True)
-    known = (count > 1)[group]
+    known = (count > 1)[group] | known
     extra = np.ones(len(low), bool)
     extra[first] = False
-    keys = np.asarray(part.column("key"))[owner]
+    keys, sizes = (np.asarray(part.column(c))[owner] for c in ("key", "size"))
     low = np.where(extra, combine(keys.view(np.uint64), at.astype(np.uint64), 77), low)
+    place = sizes.astype(np.int64) << 32 | at << 1 | known
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys), pa.array(np.asarray(part.column("size"))[owner]), pa.array(at.astype(np.int32)),
-         pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), pa.array(known)], schema=_PLACES)
+        [pa.array(keys), pa.array(place), pa.array(low.view(np.int64)), pa.array(high.astype(np.uint32).view(np.int32))],
+        names=["key", "place", "low", "high"])
 
 
 def _located(first: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,11 +97,9 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         owner, place = _located(first, at)
         long = np.diff(first)[owner] >= window
         on = _ON_COVER[place % PERIOD] & long
-        copies = np.asarray(part.column("copies"))[owner[on]]
         low = hashes[at[on]]
-        out = _emit(part, owner[on], place[on], low, np.zeros(len(low), np.uint64))
-        known = np.asarray(out.column("known").to_numpy(zero_copy_only=False)) | (copies > 1)
-        yield out.set_column(5, "known", pa.array(known))
+        copied = np.asarray(part.column("copies"))[owner[on]] > 1
+        yield _emit(part, owner[on], place[on], low, np.zeros(len(low), np.uint64), copied)
 
 
 def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -117,7 +115,7 @@ def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         n = len(good)
         at = np.flatnonzero(good & (shared[PERIOD:PERIOD + n] > shared[:n]))
         owner, place = _located(first, at)
-        yield _emit(part, owner, place, low[at], high[at])
+        yield _emit(part, owner, place, low[at], high[at] >> np.uint64(32))
 
 
 def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
