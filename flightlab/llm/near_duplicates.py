@@ -42,9 +42,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, i
     null, links with nothing.  Repeated rows link like other equal texts.  A null id is never kept unless
     its document links with nothing.
 
-    Equal sets are one node from the start.  In each band every node is first compared with the smallest
-    one only.  Bands that still join different components are then searched pair by pair in tiles, so
-    a large group of copies costs little and no link that decides a component is passed over.
+    Equal sets are one node from the start.  In each band every node is first compared with one hub only,
+    the node that meets most others over all bands.  Bands that still join different components are then
+    searched pair by pair in tiles, so a large group of copies costs little and no link that decides a
+    component is passed over.  Shingles that no possible partner has bound the similarity of a pair there,
+    which rules out heavily edited copies at once.
     """
     return _grouped(docs, shingle, threshold, id, text).select(
         F.col("id").alias(id), F.col("n").alias("n_shingles"), "component_id",
@@ -86,8 +88,7 @@ def _grouped(docs: DataFrame, shingle: int, threshold: float, id: str, text: str
     banded = nodes.select("node", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))).alias("band"))
-    banded = banded.join(banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("members"))
-                         .where("members > 1"), "band")
+    banded = banded.join(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band")
     banded.write.parquet(f"{folder}/bands")
     banded = spark.read.schema(banded.schema).parquet(f"{folder}/bands")
 
@@ -97,7 +98,9 @@ def _grouped(docs: DataFrame, shingle: int, threshold: float, id: str, text: str
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.schema(texts.schema).parquet(f"{folder}/texts")
 
-    stars = banded.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    met = banded.join(banded.groupBy("node").agg(F.sum("members").alias("met")), "node")
+    hubs = met.groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    stars = banded.join(hubs, "band").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = _confirmed(_likely(stars, nodes, threshold), texts, shingle, threshold)
     links.write.parquet(f"{folder}/links/0")
     links = spark.read.schema(links.schema).parquet(f"{folder}/links/0")
@@ -106,9 +109,13 @@ def _grouped(docs: DataFrame, shingle: int, threshold: float, id: str, text: str
     labelled = banded.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.count("*").alias("rows")).where("low != high")
-    rest = (labelled.join(mixed.select("band", "rows"), "band")
-            .join(nodes.select("node", "n", "registers"), "node")
-            .select("band", "rows", "node", "component", "n", "registers"))
+    rest = labelled.join(mixed.select("band", "rows"), "band").select("band", "rows", "node", "component")
+    rest.write.parquet(f"{folder}/rest")
+    rest = spark.read.schema(rest.schema).parquet(f"{folder}/rest")
+    lone = _lone_shingles(texts.join(rest.select("node").distinct(), "node", "left_semi"), shingle)
+    able = (nodes.select("node", "n", "registers").join(lone, "node", "left")
+            .withColumn("shared", F.col("n") - F.coalesce("lone", F.lit(0))).where(F.col("shared") >= F.col("n") * threshold - 1e-6))
+    rest = rest.join(able.drop("lone"), "node")
     pairs = compare_tiles(rest, ["band"], "node", lambda x, y: _across(x, y, threshold), "a binary, b binary").distinct()
     more = _confirmed(pairs, texts, shingle, threshold)
     more.write.parquet(f"{folder}/links/1")
@@ -123,6 +130,23 @@ def _grouped(docs: DataFrame, shingle: int, threshold: float, id: str, text: str
             .withColumn("component_id", F.coalesce("keeper.id", "id")))
 
 
+def _lone_shingles(texts: DataFrame, shingle: int) -> DataFrame:
+    """Per node the number of its shingles that no other node has (``lone``), where there are any.  A shingle
+    that occurs once names its only owner, so one grouping finds them all."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, values in chunks(batches, "text"):
+            sets = shingle_sets(values, shingle)
+            owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(sets).view(np.int64)), *(part.column(c).take(pa.array(owner)) for c in ("low", "high"))],
+                names=["shingle", "low", "high"])
+
+    owners = [F.xxhash64("node").alias("low"), F.xxhash64("node", F.lit(1)).alias("high")]
+    once = (texts.select(*owners, "text").mapInArrow(spread, "shingle long, low long, high long").groupBy("shingle")
+            .agg(F.count("*").alias("n"), F.min("low").alias("low"), F.min("high").alias("high")).where("n = 1"))
+    return texts.select("node", *owners).join(once.groupBy("low", "high").agg(F.count("*").alias("lone")), ["low", "high"]).select("node", "lone")
+
+
 def _ddl(docs: DataFrame, id: str) -> str:
     return f"id {docs.schema[id].dataType.simpleString()}"
 
@@ -217,10 +241,12 @@ def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
 def _across(x: pa.Table, y: pa.Table, threshold: float) -> pa.Table:
     """Likely pairs between two tiles of one band whose nodes lie in different components."""
     left, right = [], []
-    parts = [(np.array(t["component"].to_pylist(), object), _registers(t["registers"]), np.asarray(t["n"])) for t in (x, y)]
-    (c_x, r_x, n_x), (c_y, r_y, n_y) = parts
+    (c_x, r_x, n_x, s_x), (c_y, r_y, n_y, s_y) = (
+        (np.array(t["component"].to_pylist(), object), _registers(t["registers"]), np.asarray(t["n"]), np.asarray(t["shared"]))
+        for t in (x, y))
     for i in range(len(c_x)):
-        j = np.flatnonzero(c_y != c_x[i])
+        most = np.minimum(s_x[i], s_y)
+        j = np.flatnonzero((c_y != c_x[i]) & (most * (1 + threshold) >= threshold * (n_x[i] + n_y) - 1e-6))
         if len(j):
             rows = np.broadcast_to(r_x[i], (len(j), r_x.shape[1]))
             j = j[_could_pass(rows, r_y[j], np.full(len(j), n_x[i]), n_y[j], threshold)]
