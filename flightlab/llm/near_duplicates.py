@@ -85,9 +85,9 @@ def _grouped(docs: DataFrame, shingle: int, threshold: float, id: str, text: str
     nodes = sketches.where("n > 0").groupBy("node").agg(
         F.first(F.struct("key", "size", "n", "registers")).alias("x")).select("node", "x.*")
     width = BAND * 2
-    banded = nodes.select("node", F.explode(F.transform(
+    banded = nodes.select("node", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))).alias("band"))
+        lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))).alias("turn", "band"))
     banded = banded.join(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band")
     banded.write.parquet(f"{folder}/bands")
     banded = spark.read.schema(banded.schema).parquet(f"{folder}/bands")
@@ -109,15 +109,14 @@ def _grouped(docs: DataFrame, shingle: int, threshold: float, id: str, text: str
     labelled = banded.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.count("*").alias("rows")).where("low != high")
-    rest = labelled.join(mixed.select("band", "rows"), "band").select("band", "rows", "node", "component")
+    rest = labelled.join(mixed.select("band", "rows"), "band").select("turn", "band", "rows", "node", "component")
     rest.write.parquet(f"{folder}/rest")
     rest = spark.read.schema(rest.schema).parquet(f"{folder}/rest")
     lone = _lone_shingles(texts.join(rest.select("node").distinct(), "node", "left_semi"), shingle)
     able = (nodes.select("node", "n", "registers").join(lone, "node", "left")
             .withColumn("shared", F.col("n") - F.coalesce("lone", F.lit(0))).where(F.col("shared") >= F.col("n") * threshold - 1e-6))
-    rest = rest.join(able.drop("lone"), "node")
-    pairs = compare_tiles(rest, ["band"], "node", lambda x, y: _across(x, y, threshold), "a binary, b binary").distinct()
-    more = _confirmed(pairs, texts, shingle, threshold)
+    rest = rest.join(able.drop("lone").join(texts, "node"), "node")
+    more = compare_tiles(rest, ["band"], "node", lambda x, y: _across(x, y, shingle, threshold), "a binary, b binary")
     more.write.parquet(f"{folder}/links/1")
     reached = connected_components(spark.read.schema(links.schema).parquet(f"{folder}/links/0", f"{folder}/links/1"))
 
@@ -238,27 +237,41 @@ def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(keep, "a binary, b binary")
 
 
-def _across(x: pa.Table, y: pa.Table, threshold: float) -> pa.Table:
-    """Likely pairs between two tiles of one band whose nodes lie in different components."""
+def _across(x: pa.Table, y: pa.Table, shingle: int, threshold: float) -> pa.Table:
+    """Links between two tiles of one band whose nodes lie in different components.  A pair is looked at in
+    the first band that it shares only, and confirmed on the full sets before it leaves the task."""
     left, right = [], []
-    (c_x, r_x, n_x, s_x), (c_y, r_y, n_y, s_y) = (
-        (np.array(t["component"].to_pylist(), object), _registers(t["registers"]), np.asarray(t["n"]), np.asarray(t["shared"]))
-        for t in (x, y))
+    (c_x, r_x, n_x, s_x, sets_x), (c_y, r_y, n_y, s_y, sets_y) = (
+        (np.array(t["component"].to_pylist(), object), _registers(t["registers"]), np.asarray(t["n"]), np.asarray(t["shared"]),
+         shingle_sets([v.encode() for v in t["text"].to_pylist()], shingle)) for t in (x, y))
+    turn = x["turn"][0].as_py() if len(x) else 0
     for i in range(len(c_x)):
         most = np.minimum(s_x[i], s_y)
         j = np.flatnonzero((c_y != c_x[i]) & (most * (1 + threshold) >= threshold * (n_x[i] + n_y) - 1e-6))
+        j = j[(r_y[j] == r_x[i]).reshape(len(j), r_x.shape[1] // BAND, BAND).all(axis=2).argmax(axis=1) == turn]
         if len(j):
             rows = np.broadcast_to(r_x[i], (len(j), r_x.shape[1]))
             j = j[_could_pass(rows, r_y[j], np.full(len(j), n_x[i]), n_y[j], threshold)]
+        if len(j):
+            j = j[_reaches(_common(sets_x[i], [sets_y[k] for k in j]), n_x[i], n_y[j], threshold)]
             left += [i] * len(j)
             right += j.tolist()
     return pa.table({"a": x["node"].take(pa.array(left, pa.int64())), "b": y["node"].take(pa.array(right, pa.int64()))})
 
 
+def _common(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many members of a sorted set each of the other (not empty) sets has."""
+    members = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, members), len(one) - 1)] == members
+    return np.add.reduceat(found.astype(np.int64), np.cumsum([0, *map(len, others[:-1])]))
+
+
+def _reaches(common: np.ndarray, n_x: int, n_y: np.ndarray, threshold: float) -> np.ndarray:
+    return 10_000 * common >= round(threshold * 10_000) * (n_x + n_y - common)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
-    percent = round(threshold * 10_000)
-
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: tuple = (None, None)
         for part, ours in chunks(batches, "text_a"):
@@ -267,8 +280,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: floa
             for mine, b, text in zip(sets, part.column("b").to_pylist(), part.column("text_b")):
                 if known[0] != b:
                     known = b, shingle_sets([text.as_buffer().to_pybytes()], shingle)[0]
-                both = len(np.intersect1d(mine, known[1], assume_unique=True))
-                good.append(10_000 * both >= percent * (len(mine) + len(known[1]) - both))
+                good.append(bool(_reaches(_common(known[1], [mine]), len(mine), len(known[1]), threshold)[0]))
             yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
