@@ -100,18 +100,19 @@ def _aimed(queries: np.ndarray, longest: float) -> np.ndarray:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id: str = "vec_id", vector: str = "embedding",
-                       recall: float = 0.98, fit_rows: int = 20_000, calibration_queries: int = 200,
+                       recall: float = 0.95, fit_rows: int = 20_000, calibration_queries: int = 200,
                        leaf_rows: int = 400, branches: int = 8) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product found for each query.
 
     Returns ``query_id``, ``rank`` (from 1), the id and ``score`` (the product of the original vectors in
     double precision), nearest first and ties to the smaller id; all candidates if there are fewer.  A
-    query does not find rows of its own id.  Vectors that are null, empty, zero or hold null or
+    query does not find rows of its own id, and rows that share an id count once.  Vectors that are null, empty, zero or hold null or
     non-finite components take no part, nor do ids that are null; only vectors of the most common length
     are compared.
 
     ``fit_rows`` bounds the sample that shapes the tree (every row is filed and can be found), and
-    ``calibration_queries`` the queries compared with all rows to set how many leaves are visited.
+    ``calibration_queries`` the queries compared with all rows to set how many leaves are visited.  The sample
+    is searched first and gives each query a score to beat, so leaves return few rows that are dropped later.
     """
     spark, folder = vectors.sparkSession, new_work_dir(vectors.sparkSession, "neighbours")
     clean = lambda df: df.where(usable(vector) & F.col(id).isNotNull()).select(
@@ -127,10 +128,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
     base, asked = (x.where(F.size("vector") == common["length"]) for x in (base, asked))
 
     pick = lambda df, n, of, seed: df.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 30)) < int(min(1, 1.2 * n / of) * (1 << 30))).limit(n)
-    sample = matrix(pick(base, fit_rows, common["n"], 1).select("vector").toArrow()["vector"])
+    picked = pick(base, fit_rows, common["n"], 1).toArrow()
+    sample = matrix(picked["vector"])
     tree = Tree()
     tree.grow(_lifted(sample, longest), common["n"] / max(1, len(sample)), leaf_rows, branches, np.random.default_rng(1))
-    tree = spark.sparkContext.broadcast(tree)
+    tree, known = spark.sparkContext.broadcast(tree), spark.sparkContext.broadcast(picked)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
@@ -146,10 +148,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
             found = [tree.value.visit(q, most) for q in _aimed(matrix(x.column("vector")), longest)]
-            yield x.append_column("leaves", pa.array(found, pa.list_(pa.int32())))
+            yield (x.append_column("leaves", pa.array(found, pa.list_(pa.int32())))
+                   .append_column("floor", pa.array(_floors(pa.Table.from_batches([x]), known.value, k))))
 
-    visited = asked.mapInArrow(visits, f"id {dict(base.dtypes)['id']}, vector array<double>, leaves array<int>")
-    visited = visited.select("id", "vector", F.explode("leaves").alias("leaf"))
+    visited = asked.mapInArrow(visits, f"id {dict(base.dtypes)['id']}, vector array<double>, leaves array<int>, floor double")
+    visited = visited.select("id", "vector", "floor", F.explode("leaves").alias("leaf"))
     visited.write.parquet(f"{folder}/queries")
     visited = spark.read.schema(visited.schema).parquet(f"{folder}/queries")
 
@@ -159,14 +162,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
     def dealt(df: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         return (df.join(sizes, "leaf").withColumn(own, F.pmod(F.xxhash64("id", F.lit(3)), F.col(f"{own}_blocks")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-                .select("leaf", "row", "query", "id", "vector", F.lit(asks).alias("asks")))
+                .select("leaf", "row", "query", "id", "vector", F.lit(asks).alias("asks"),
+                        F.col("floor") if asks else F.lit(None).cast("double").alias("floor")))
 
     def search(table: pa.Table) -> pa.Table:
         asks = table["asks"]
-        return _best(table.filter(asks), table.filter(pa.compute.invert(asks)), k)
+        return _best(table.filter(asks), table.filter(pa.compute.invert(asks)), k).drop_columns("turn")
 
     found = (dealt(filed, "row", "query", False).unionByName(dealt(visited, "query", "row", True))
              .groupBy("leaf", "row", "query").applyInArrow(search, schema))
+
+    def search_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x in batches:
+            yield from _best(pa.Table.from_batches([x]), known.value, k).drop_columns("turn").combine_chunks().to_batches()
+
+    found = found.unionByName(asked.mapInArrow(search_sample, schema)).groupBy("query_id", "id").agg(F.max("score").alias("score"))
     return _ranked(found, k).select("query_id", "rank", F.col("id").alias(id), "score")
 
 
@@ -175,16 +185,29 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _floors(queries: pa.Table, sample: pa.Table, k: int) -> np.ndarray:
+    """A score that the k-th neighbour of each query reaches for certain, as k sample rows do."""
+    found = _best(queries, sample, k)
+    floors = np.full(len(queries), -np.inf)
+    scores, owner = np.asarray(found["score"]), np.asarray(found["turn"])
+    full = np.flatnonzero(np.bincount(owner, minlength=len(queries)) == k)
+    floors[full] = [scores[owner == i].min() for i in full]
+    return floors
+
+
 def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """The k best rows for each query; equal vectors get bit-equal scores, so that ties are seen."""
+    """The k best rows for each query, less those below its ``floor`` if it has one.  Equal vectors get
+    bit-equal scores, so that ties are seen.  ``turn`` numbers the queries."""
     picked, owner, scores = [], [], []
     if len(queries) and len(rows):
         q, x = matrix(queries["vector"]), matrix(rows["vector"])
         own, ids = np.asarray(queries["id"]), np.asarray(rows["id"])
+        floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(q), -np.inf)
         for at in range(0, len(q), 256):
             rough = q[at:at + 256] @ x.T
             rough[own[at:at + 256, None] == ids[None, :]] = -np.inf
             last = np.partition(rough, -k, axis=1)[:, -k] if k < len(x) else np.full(len(rough), -np.inf)
+            last = np.maximum(last, floors[at:at + 256])
             for i, row in enumerate(rough):
                 near = np.flatnonzero((row >= last[i] - 1e-9 * (1 + abs(last[i]) if np.isfinite(last[i]) else 1)) & (row > -np.inf))
                 exact = (x[near] * q[at + i]).sum(axis=1)
@@ -194,14 +217,14 @@ def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
                 owner.append(np.full(len(order), at + i))
     join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
     return pa.table({"query_id": queries["id"].take(pa.array(join(owner, np.int64))),
-                     "id": rows["id"].take(pa.array(join(picked, np.int64))), "score": pa.array(join(scores, np.float64))})
+                     "id": rows["id"].take(pa.array(join(picked, np.int64))), "score": pa.array(join(scores, np.float64)), "turn": pa.array(join(owner, np.int64))})
 
 
 def _leaves_needed(filed: DataFrame, tried: pa.Table, tree, longest: float, k: int, recall: float, schema: str) -> int:
     """How many leaves the tried queries must visit to find the wanted share of their true neighbours."""
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best(tried, pa.Table.from_batches([batch]), k).combine_chunks().to_batches()
+            yield from _best(tried, pa.Table.from_batches([batch]), k).drop_columns("turn").combine_chunks().to_batches()
 
     if not len(tried):
         return 1
