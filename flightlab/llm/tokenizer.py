@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,8 +18,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import sentencepiece_model_pb2
 
+from flightlab.llm.words import chunks
+
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]*")
 _CACHED_WORDS = 600_000
@@ -175,21 +179,22 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
     original bytes that each piece covers.
 
     A null text is empty and has no ids.  The pieces of a text follow each other; a mark that stands for no
-    original byte covers none.  Columns of these names are replaced.
+    original byte covers none.  Columns of these names are replaced.  Texts are encoded a megabyte at a time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in ("ids", "starts", "ends")]
 
-    @F.arrow_udf("struct<ids:array<int>,starts:array<int>,ends:array<int>>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded(shared.value)
-        found = [tokenizer.encode(x.as_py() or "") for x in texts]
-        offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]), pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found]).astype(np.int32)))
-                 for i in range(3)] if found else [pa.array([], pa.list_(pa.int32()))] * 3
-        return pa.StructArray.from_arrays(lists, names=["ids", "starts", "ends"])
-
-    return docs.select(*kept, encode(F.col(text)).alias("_found")).select(*kept, "_found.*")
+        for part, values in chunks(batches, text, 1 << 20):
+            found = [[x.astype(np.int32) for x in tokenizer.encode(value.decode())] for value in values]
+            offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found]))) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *lists], names=[*kept, "ids", "starts", "ends"])
+
+    source = docs.select(*dict.fromkeys([*kept, text]))
+    schema = StructType([docs.schema[c] for c in kept]).add("ids", "array<int>").add("starts", "array<int>").add("ends", "array<int>")
+    return source.mapInArrow(encode, schema)
 
 
 def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
