@@ -18,7 +18,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from flightlab.llm.words import chunks
@@ -193,8 +193,8 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *lists], names=[*kept, "ids", "starts", "ends"])
 
     source = docs.select(*dict.fromkeys([*kept, text]))
-    schema = StructType([docs.schema[c] for c in kept]).add("ids", "array<int>").add("starts", "array<int>").add("ends", "array<int>")
-    return source.mapInArrow(encode, schema)
+    numbers = [StructField(c, ArrayType(IntegerType())) for c in ("ids", "starts", "ends")]
+    return source.mapInArrow(encode, StructType([*(docs.schema[c] for c in kept), *numbers]))
 
 
 def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
