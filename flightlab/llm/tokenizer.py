@@ -25,7 +25,7 @@ from flightlab.llm.words import chunks
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]*")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
 _LONG_WORD = 200
 
 
@@ -101,9 +101,9 @@ class Tokenizer:
         if self.map is None and not self.squeeze:
             raw = np.frombuffer(data, np.uint8)
             sizes = np.where(raw == 32, len(self.space), 1)
-            source = np.concatenate((np.repeat(np.arange(len(raw)), sizes), [len(raw)]))
+            source = np.repeat(np.arange(len(raw) + 1, dtype=np.int32), np.append(sizes, 1))
             if self.prefix and data:
-                source = np.concatenate((np.zeros(len(self.space), np.int64), source))
+                source = np.concatenate((np.zeros(len(self.space), np.int32), source))
             out = data.replace(b" ", self.space)
             return ((self.space if self.prefix and data else b"") + out).decode(), source
         return self._normalise_by_rule(data)
@@ -159,7 +159,7 @@ class Tokenizer:
         ends = np.cumsum(lengths)
         return ids, source[ends - lengths], source[ends]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         return self.decoder.decode(ids)
 
 
@@ -204,6 +204,6 @@ def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", out: str = "deco
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         tokenizer = _loaded(shared.value)
-        return pa.array([tokenizer.decode(x.values.to_pylist()) if x.is_valid else "" for x in lists], pa.string())
+        return pa.array([tokenizer.decode(np.asarray(x.values)) if x.is_valid else "" for x in lists], pa.string())
 
     return rows.withColumn(out, decode(F.col(ids)))
