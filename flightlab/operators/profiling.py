@@ -191,27 +191,19 @@ def range_violations(df: DataFrame, bounds: dict[str, tuple[int, int]]) -> DataF
                         for i, c in enumerate(bounds)])
 
 
-def duplicate_rows(df: DataFrame, out: str = "copies", max_candidates: int = 100_000) -> DataFrame:
+def duplicate_rows(df: DataFrame, out: str = "copies") -> DataFrame:
     """Distinct rows that occur two or more times, with their number of copies.
 
     Null equals null, as in grouping.  Counting whole rows would shuffle
     every row at full width, so a 64-bit hash of each row is counted first
-    (8 bytes a row, combined on the map side): a row whose hash occurs once
-    cannot be repeated.  When at most ``max_candidates`` hashes repeat, they
-    are fetched (a checked, bounded size) and only rows carrying one of them
-    reach the exact grouping by all columns, through a broadcast semi-join.
-    Otherwise every row is grouped exactly.  Hash collisions only add
-    candidates, which the exact grouping sorts out, and one row repeated a
-    third of the table is still one partial count per task.
+    (combined on the map side): a row whose hash occurs once cannot be
+    repeated.  Only rows that carry a repeated hash reach the exact grouping
+    by all columns, which also sorts out hash collisions.  The repeated
+    hashes stay a distributed table, at any number of them.
     """
     row_hash = F.xxhash64(*df.columns)
-    repeated = (df.groupBy(row_hash.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") >= 2).select("_h").limit(max_candidates + 1).collect())
-    candidates = df
-    if len(repeated) <= max_candidates:
-        hashes = df.sparkSession.createDataFrame([(r[0],) for r in repeated], "_h long")
-        candidates = (df.withColumn("_h", row_hash).join(F.broadcast(hashes), "_h", "left_semi")
-                      .select(*df.columns))
+    repeated = df.groupBy(row_hash.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h")
+    candidates = df.withColumn("_h", row_hash).join(repeated, "_h", "left_semi").select(*df.columns)
     return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(out)).filter(F.col(out) >= 2)
 
 

@@ -146,7 +146,8 @@ def area_under_roc(scored: DataFrame, label: str, score: str) -> DataFrame:
     """Exact trapezoid area under the ROC curve (ties count one half); null if a class is absent."""
     cum = _cumulative(score_counts(scored, label, score))
     # Each score step adds neg * (positives strictly above) + neg * pos / 2.
-    step = F.col("neg") * (F.col("tp") - F.col("pos")) + F.col("neg") * F.col("pos") / 2.0
+    neg = F.col("neg").cast("double")
+    step = neg * (F.col("tp") - F.col("pos")) + neg * F.col("pos") / 2.0
     area = cum.agg(F.sum(step).alias("a"), F.first("P").alias("P"), F.first("N").alias("N"))
     return area.select(F.when((F.col("P") > 0) & (F.col("N") > 0),
                               F.col("a") / (F.col("P").cast("double") * F.col("N"))).alias("auc"))
@@ -162,6 +163,8 @@ def area_under_roc_binned(scored: DataFrame, label: str, score: str, bins: int =
     s = F.col(score).cast("double")
     found = scored.agg(F.percentile_approx(s, probs, 10 * bins).alias("c")).head()[0]
     edges = sorted(set(found or []))
+    if not edges:
+        return area_under_roc(scored, label, score)
     bucketizer = Bucketizer(splits=[float("-inf")] + edges + [float("inf")], inputCol="_s", outputCol="_bin",
                             handleInvalid="keep")
     binned = bucketizer.transform(scored.select(s.alias("_s"), F.col(label)))

@@ -12,6 +12,7 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flightlab.operators import cleaning
 from flightlab.operators import deliveries as ops
@@ -99,10 +100,11 @@ def append_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(out_dir).select(*FLIGHT_NAMES)
 
 
-def _ingested(spark: SparkSession, raw_dir: str) -> DataFrame | None:
-    """The raw table written so far, or None before its first commit."""
+def _ingested(spark: SparkSession, raw_dir: str, schema: StructType) -> DataFrame | None:
+    """The raw table written so far, or None before its first commit.  The schema is given, as partition
+    names such as ``08`` would be read back as numbers and a table may hold no file yet."""
     try:
-        return spark.read.parquet(raw_dir)
+        return spark.read.schema(schema).parquet(raw_dir)
     except AnalysisException:
         return None
 
@@ -114,14 +116,15 @@ def ingest_raw(spark: SparkSession, archives: DataFrame, raw_dir: str) -> DataFr
     archives without a partition are processed, so a run stopped at any
     point can simply be started again: no archive's rows are lost or doubled.
     """
-    done = _ingested(spark, raw_dir)
+    schema = ops.type_records(flight_records(archives), keep=["archive_name"]).schema
+    done = _ingested(spark, raw_dir, schema)
     todo = archives
     if done is not None:
         todo = archives.join(done.select("archive_name").distinct(), "archive_name", "left_anti")
     records = ops.type_records(flight_records(todo), keep=["archive_name"])
     (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("archive_name").parquet(raw_dir))
-    return spark.read.parquet(raw_dir)
+    return spark.read.schema(schema).parquet(raw_dir)
 
 
 def ingest_archives(spark: SparkSession, tables_dir: str, job_dir: str | None = None,

@@ -82,11 +82,18 @@ def publish_snapshots(result: DataFrame, out_dir: str, checkpoint_dir: str, once
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The most recently published complete result (one attempt of the highest batch id)."""
-    snapshots = spark.read.parquet(out_dir)
-    last = snapshots.groupBy("batch_id", "attempt").count().orderBy(F.desc("batch_id"), F.desc("attempt")).first()
-    return (snapshots.filter((F.col("batch_id") == last["batch_id"]) & (F.col("attempt") == last["attempt"]))
-            .drop("batch_id", "attempt"))
+    """The most recently published complete result: a finished attempt of the highest batch id that
+    has one.  Attempts without Spark's success marker were interrupted and do not count.  Only the chosen
+    folder is read; the search lists folder names."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("batch_id=")]
+    for batch in sorted(batches, key=lambda p: int(p.getName().split("=")[1]), reverse=True):
+        for attempt in sorted(s.getPath().toString() for s in fs.listStatus(batch)):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{attempt}/_SUCCESS")):
+                return spark.read.parquet(attempt)
+    raise FileNotFoundError(f"no finished snapshot in {out_dir}")
 
 
 def year_month_counts(stream: DataFrame) -> DataFrame:
