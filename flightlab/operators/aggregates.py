@@ -105,6 +105,24 @@ def taxi_out_by_origin(df: DataFrame) -> DataFrame:
     )
 
 
+def airport_congestion_by_hour(df: DataFrame) -> DataFrame:
+    """Scheduled departures and arrivals per airport and clock hour with mean taxi times; ``peak``
+    marks the hours with the airport's most movements.
+
+    Each flight gives a departure at its origin and an arrival at its destination, unless that code is
+    null, and both are counted in one aggregation.
+    """
+    movement = lambda code, time, out, taxi: F.struct(
+        F.col(code).alias("airport"), hour_of_hhmm(time).alias("hour"), F.lit(out).alias("out"), F.col(taxi).cast("double").alias("taxi"))
+    moves = df.select(F.inline(F.array(movement("Origin", "CRSDepTime", True, "TaxiOut"), movement("Dest", "CRSArrTime", False, "TaxiIn"))))
+    busiest = F.max(F.col("departures") + F.col("arrivals")).over(Window.partitionBy("airport"))
+    return moves.where("airport is not null").groupBy("airport", "hour").agg(
+        F.count_if("out").alias("departures"), F.count_if(~F.col("out")).alias("arrivals"),
+        F.avg(F.when(F.col("out"), F.col("taxi"))).alias("mean_taxi_out"),
+        F.avg(F.when(~F.col("out"), F.col("taxi"))).alias("mean_taxi_in"),
+    ).withColumn("peak", F.col("departures") + F.col("arrivals") == busiest)
+
+
 def top_by_count(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The k most frequent non-null values of ``key`` with their share of all rows.
 

@@ -68,6 +68,14 @@ FROM {_C} GROUP BY DayOfWeek"""
 TAXI_OUT_BY_ORIGIN_SQL = f"""
 SELECT Origin, count(*) AS flights, avg(TaxiOut::DOUBLE) AS mean_taxi_out, max(TaxiOut) AS max_taxi_out
 FROM {_C} GROUP BY Origin"""
+AIRPORT_CONGESTION_BY_HOUR_SQL = """
+WITH m AS (
+    SELECT Origin AS airport, CRSDepTime // 100 AS hour, 1 AS out, TaxiOut AS taxi FROM flights
+    UNION ALL SELECT Dest, CRSArrTime // 100, 0, TaxiIn FROM flights)
+SELECT airport, hour, count(*) FILTER (out = 1) AS departures, count(*) FILTER (out = 0) AS arrivals,
+       avg(taxi::DOUBLE) FILTER (out = 1) AS mean_taxi_out, avg(taxi::DOUBLE) FILTER (out = 0) AS mean_taxi_in,
+       count(*) = max(count(*)) OVER (PARTITION BY airport) AS peak
+FROM m WHERE airport IS NOT NULL GROUP BY airport, hour"""
 TOP_ORIGINS_SQL = f"""
 WITH c AS (SELECT Origin, count(*) AS flights FROM {_C} GROUP BY Origin),
 t AS (SELECT sum(flights) AS total FROM c)
@@ -167,6 +175,11 @@ def taxi_out_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.taxi_out_by_origin(cleaned(spark, tables_dir))
 
 
+def airport_congestion_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled movements and mean taxi times per airport and hour over the raw records."""
+    return agg.airport_congestion_by_hour(read_flights(spark, tables_dir))
+
+
 def top_origins(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k busiest origins with their share of all cleaned flights."""
     return agg.top_by_count(cleaned(spark, tables_dir), "Origin", k)

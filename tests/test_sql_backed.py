@@ -37,6 +37,7 @@ CASES = [
     (reports.valid_flights_per_year, reports.VALID_FLIGHTS_PER_YEAR_SQL),
     (reports.year_month_counts, reports.YEAR_MONTH_COUNTS_SQL),
     (reports.correlation_matrix, reports.CORRELATION_MATRIX_SQL),
+    (reports.airport_congestion_by_hour, reports.AIRPORT_CONGESTION_BY_HOUR_SQL),
     (reports.delay_rate_by_carrier, reports.DELAY_RATE_BY_CARRIER_SQL),
     (reports.delay_rate_by_origin, reports.DELAY_RATE_BY_ORIGIN_SQL),
     (reports.route_traffic, reports.ROUTE_TRAFFIC_SQL),
