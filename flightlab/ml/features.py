@@ -24,6 +24,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, Ve
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlab.operators.profiling import value_counts
 from flightlab.schema import CALENDAR, CODES, DURATION_NUMERIC, MEASURES
 
 ONEHOT_NUMERIC = MEASURES + CALENDAR
@@ -135,8 +136,7 @@ def category_dictionary(df: DataFrame, cols: list[str] | None = None) -> DataFra
     distinct values only.
     """
     cols = CODES if cols is None else cols
-    counts = (df.select(*[F.col(c).cast("string") for c in cols]).unpivot([], cols, "column", "value")
-              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
+    counts = value_counts(df, cols).withColumnRenamed("cnt", "count")
     seen = counts.filter(F.col("value").isNotNull())
     order = Window.partitionBy("column").orderBy(F.desc("count"), F.asc("value"))
     ranked = seen.withColumn("index", (F.row_number().over(order) - 1).cast("int"))

@@ -59,9 +59,13 @@ def histogram(df: DataFrame, cols: list[str], dtype: str = "double") -> DataFram
 
     One scan unpivots the columns (a pipelined Expand) and the count is
     combined on the map side, so the shuffle carries distinct values per
-    task, not rows.
+    task, not rows.  Each column also has a null value, of count 0 if it has
+    no nulls, so a column without rows still appears.
     """
-    return _long(df, cols, dtype).groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    every = F.explode(F.array(*[F.lit(c) for c in cols])).alias("column")
+    none = df.sparkSession.range(1).select(every, F.lit(None).cast(dtype).alias("value"), F.lit(0).alias("n"))
+    return (_long(df, cols, dtype).withColumn("n", F.lit(1)).unionByName(none)
+            .groupBy("column", "value").agg(F.sum("n").alias("cnt")))
 
 
 def exact_summary(df: DataFrame, cols: list[str], probs: dict[str, float] | None = None) -> DataFrame:

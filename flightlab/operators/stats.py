@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlations of ``cols`` as (col_a, col_b, corr) rows; null for a constant column.
+    """Pearson correlations of ``cols`` as (col_a, col_b, corr) rows; null for a constant column
+    and wherever there are fewer than two rows.
 
     MLlib accumulates the k x k Gram matrix with one tree aggregation over
     dense row vectors (BLAS per row, one matrix per task); only the k x k
@@ -24,11 +25,12 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     vectors = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="error").transform(
         df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
-    matrix = Correlation.corr(vectors, "_v", "pearson").head()[0].toArray()
+    enough = len(vectors.take(2)) == 2
+    matrix = Correlation.corr(vectors, "_v", "pearson").head()[0].toArray() if enough else None
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            v = float(matrix[i, j])
+            v = float(matrix[i, j]) if enough else float("nan")
             rows.append((a, b, None if v != v else max(-1.0, min(1.0, v))))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 

@@ -177,5 +177,7 @@ def select_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export cleaned flights as CSV, then read the folder back inferring the types."""
     out_dir = out_dir or new_work_dir(spark, "clean-csv")
-    write_csv(cleaned(spark, tables_dir), out_dir)
-    return read_csv(spark, out_dir)
+    rows = cleaned(spark, tables_dir)
+    write_csv(rows, out_dir)
+    # Without a row there is nothing to infer a type from.
+    return read_csv(spark, out_dir).select(*[F.col(f.name).cast(f.dataType) for f in rows.schema])

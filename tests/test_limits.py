@@ -10,12 +10,13 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from flightlab.ml.features import category_dictionary
 from flightlab.ml.models import cross_validate, fit_linear
 from flightlab.operators import stats
-from flightlab.operators.profiling import duplicate_rows
+from flightlab.operators.profiling import describe_categorical, describe_numeric, duplicate_rows
 from flightlab.plans.deliveries import ingest_raw
 from flightlab.schema import FLIGHT_NAMES
-from flightlab.sources.archives import _lines
+from flightlab.sources.archives import _lines, member_lines
 from flightlab.streaming.flights import latest_snapshot
 
 
@@ -85,3 +86,28 @@ def test_archives_with_number_names_all_arrive(spark, tmp_path):
 
 def test_a_last_carriage_return_without_line_feed_stays():
     assert [x for part in _lines(iter([b"a\r\nb", b"\r"])) for x in part] == ["a", "b\r"]
+
+
+def test_reports_keep_their_rows_without_input(spark):
+    none = spark.createDataFrame([], "x int, y double, s string, t string")
+    assert [(r["column"], r["count"], r["mean"], r["p50"]) for r in describe_numeric(none).collect()] == [
+        ("x", 0, None, None), ("y", 0, None, None)]
+    assert [tuple(r) for r in describe_categorical(none).collect()] == [("s", 0, 0, None, None), ("t", 0, 0, None, None)]
+    assert {tuple(r) for r in category_dictionary(none, ["s", "t"]).collect()} == {("s", None, 0, 0), ("t", None, 0, 0)}
+    one = spark.createDataFrame([(1, 2.0)], "x int, y double")
+    for few in (none, one):
+        assert [r["corr"] for r in stats.correlation_matrix(few, ["x", "y"]).collect()] == [None] * 4
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_damaged_members_are_named(spark, method):
+    """The archive is made up and damaged on purpose for the test."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", method) as z:
+        z.writestr("2001.csv", "".join(f"{i * i}\n" for i in range(500)))
+    content = packed.getvalue()
+    table = lambda data: spark.createDataFrame([("a.zip", bytearray(data))], "archive_name string, content binary")
+    assert member_lines(table(content)).count() == 500
+    damaged = content[:300] + bytes([content[300] ^ 1]) + content[301:]
+    with pytest.raises(Exception, match="damaged member 2001.csv in a.zip"):
+        member_lines(table(damaged)).collect()
