@@ -239,23 +239,36 @@ def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
 
 def _across(x: pa.Table, y: pa.Table, shingle: int, threshold: float) -> pa.Table:
     """Links between two tiles of one band whose nodes lie in different components.  A pair is looked at in
-    the first band that it shares only, and confirmed on the full sets before it leaves the task."""
-    left, right = [], []
-    (c_x, r_x, n_x, s_x, sets_x), (c_y, r_y, n_y, s_y, sets_y) = (
-        (np.array(t["component"].to_pylist(), object), _registers(t["registers"]), np.asarray(t["n"]), np.asarray(t["shared"]),
-         shingle_sets([v.encode() for v in t["text"].to_pylist()], shingle)) for t in (x, y))
+    the first band that it shares only, and confirmed on the full sets before it leaves the task.  Only texts
+    of pairs that their registers do not rule out are cut into shingles."""
+    (c_x, r_x, n_x, s_x), (c_y, r_y, n_y, s_y) = (
+        (np.array(t["component"].to_pylist(), object), _registers(t["registers"]), np.asarray(t["n"]), np.asarray(t["shared"]))
+        for t in (x, y))
     turn = x["turn"][0].as_py() if len(x) else 0
+    likely = []
     for i in range(len(c_x)):
         most = np.minimum(s_x[i], s_y)
         j = np.flatnonzero((c_y != c_x[i]) & (most * (1 + threshold) >= threshold * (n_x[i] + n_y) - 1e-6))
+        if x is y:
+            j = j[j > i]
         j = j[(r_y[j] == r_x[i]).reshape(len(j), r_x.shape[1] // BAND, BAND).all(axis=2).argmax(axis=1) == turn]
         if len(j):
             rows = np.broadcast_to(r_x[i], (len(j), r_x.shape[1]))
             j = j[_could_pass(rows, r_y[j], np.full(len(j), n_x[i]), n_y[j], threshold)]
         if len(j):
-            j = j[_reaches(_common(sets_x[i], [sets_y[k] for k in j]), n_x[i], n_y[j], threshold)]
-            left += [i] * len(j)
-            right += j.tolist()
+            likely.append((i, j))
+
+    def sets_of(tile: pa.Table, rows: list[int]) -> dict[int, np.ndarray]:
+        texts = tile["text"].take(pa.array(rows, pa.int64())).to_pylist()
+        return dict(zip(rows, shingle_sets([v.encode() for v in texts], shingle)))
+
+    sets_x = sets_of(x, [i for i, _ in likely])
+    sets_y = sets_of(y, sorted({k for _, j in likely for k in j.tolist()}))
+    left, right = [], []
+    for i, j in likely:
+        j = j[_reaches(_common(sets_x[i], [sets_y[k] for k in j.tolist()]), n_x[i], n_y[j], threshold)]
+        left += [i] * len(j)
+        right += j.tolist()
     return pa.table({"a": x["node"].take(pa.array(left, pa.int64())), "b": y["node"].take(pa.array(right, pa.int64()))})
 
 
