@@ -118,7 +118,8 @@ def _grouped(docs: DataFrame, shingle: int, threshold: float, id: str, text: str
     rest = rest.join(able.drop("lone").join(texts, "node"), "node")
     more = compare_tiles(rest, ["band"], "node", lambda x, y: _across(x, y, shingle, threshold), "a binary, b binary")
     more.write.parquet(f"{folder}/links/1")
-    reached = connected_components(spark.read.schema(links.schema).parquet(f"{folder}/links/0", f"{folder}/links/1"))
+    joined = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    reached = connected_components(joined.unionByName(spark.read.schema(links.schema).parquet(f"{folder}/links/1")))
 
     row = F.struct(F.col("id").isNull(), "id", "key", "size")
     groups = (sketches.where("n > 0").groupBy("node").agg(F.min(row).alias("least"))
