@@ -149,9 +149,9 @@ def category_dictionary(df: DataFrame, cols: list[str] | None = None) -> DataFra
 
 def feature_layout(df: DataFrame) -> DataFrame:
     """(feature_set, input, first_slot, width) of the duration and all-one-hot delay layouts."""
-    distinct = df.agg(*[F.count_distinct(c).alias(c) for c in CODES]).head()
-    ready = df.filter(F.least(*[F.col(c) for c in ONEHOT_NUMERIC]) >= 0)
-    largest = ready.agg(*[F.max(c).alias(c) for c in ONEHOT_NUMERIC]).head()
+    ready = F.least(*[F.col(c) for c in ONEHOT_NUMERIC]) >= 0
+    distinct = largest = df.agg(*[F.count_distinct(c).alias(c) for c in CODES],
+                                *[F.max(F.when(ready, F.col(c))).alias(c) for c in ONEHOT_NUMERIC]).head()
     rows = []
     for feature_set, widths in [
         ("duration", [(c, distinct[c] - 1) for c in CODES] + [(c, 1) for c in DURATION_NUMERIC]),

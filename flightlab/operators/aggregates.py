@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flightlab.functions.columns import any_positive, hour_of_hhmm, rate
 from flightlab.schema import CAUSES
+from flightlab.session import stored
 
 
 def _delayed(col: str = "Delayed"):
@@ -131,7 +132,7 @@ def top_by_count(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     the grand total is a scalar subquery over the same counts, so no join
     pairs rows with it.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("flights"))
+    counts = stored(df.groupBy(key).agg(F.count(F.lit(1)).alias("flights")), "counts")
     total = counts.agg(F.sum("flights")).scalar()
     order = [F.desc("flights"), F.asc(key)]
     top = counts.filter(F.col(key).isNotNull()).orderBy(*order).limit(k)

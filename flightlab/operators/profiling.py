@@ -8,8 +8,8 @@ Profiles are computed in as few passes as possible:
   (a distributed prefix sum over value ranges) for the exact quartiles, and
   two passes over the distinct values for mean and deviation.  Nothing
   sorts raw rows, and no column's values are gathered in one task.  The
-  sketch-based ``approx`` variant runs one single-column sketch aggregation
-  per column and needs no shuffle of values at all;
+  sketch-based ``approx`` variant is one wide aggregation of sketches and needs
+  no shuffle of values at all;
 * null counts and ranges are one wide aggregate, reshaped to one row per column;
 * text columns are counted per (column, value) the same way.
 """
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from flightlab.operators.cleaning import numeric_columns
 from flightlab.operators.stats import running_totals
+from flightlab.session import stored
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -43,17 +44,6 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
 
 
-def _per_column(df: DataFrame, cols: list[str], build) -> DataFrame:
-    """Union of one small aggregation per column.
-
-    Each branch reads a single column of the (columnar) source and
-    aggregates it with a one-column key, so branches run as independent,
-    parallel scan-and-aggregate stages and no row is replicated per column.
-    """
-    parts = [build(df.select(F.col(c).alias("value")), c).select(F.lit(c).alias("column"), "*") for c in cols]
-    return reduce(DataFrame.unionAll, parts)
-
-
 def histogram(df: DataFrame, cols: list[str], dtype: str = "double") -> DataFrame:
     """(column, value, cnt) for every distinct value of each column, null included.
 
@@ -80,7 +70,7 @@ def exact_summary(df: DataFrame, cols: list[str], probs: dict[str, float] | None
     """
     probs = QUARTILES if probs is None else probs
     present = F.col("value").isNotNull()
-    hist = histogram(df, cols).select(
+    hist = stored(histogram(df, cols), "histogram").select(
         "column", "value", "cnt",
         F.when(present, F.col("cnt")).otherwise(F.lit(0)).alias("c"),
         F.when(present, F.col("value") * F.col("cnt")).otherwise(F.lit(0.0)).alias("vc"))
@@ -110,13 +100,17 @@ def exact_summary(df: DataFrame, cols: list[str], probs: dict[str, float] | None
 def approx_summary(df: DataFrame, cols: list[str], probs: dict[str, float] | None = None,
                    accuracy: int = 10000) -> DataFrame:
     """count, mean, sample stddev, min, max exactly and quantiles from mergeable sketches
-    (rank error at most n / accuracy), in one pass over the unpivoted columns."""
+    (rank error at most n / accuracy), in one pass over the table."""
     probs = QUARTILES if probs is None else probs
-    v = F.col("value").cast("double")
-    per_col = _per_column(df, cols, lambda one, _: one.agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"), F.max(v).alias("max"),
-        F.percentile_approx(v, list(probs.values()), accuracy).alias("q")))
+
+    def summary(name: str) -> Column:
+        v = F.col(name).cast("double")
+        return F.struct(F.lit(name).alias("column"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+                        F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"), F.max(v).alias("max"),
+                        F.percentile_approx(v, list(probs.values()), accuracy).alias("q"))
+
+    wide = df.agg(*[summary(c).alias(f"s{i}") for i, c in enumerate(cols)])
+    per_col = _rows(wide, [F.col(f"s{i}") for i in range(len(cols))])
     return per_col.select("column", "count", "mean", "stddev", "min",
                           *[F.col("q")[i].alias(n) for i, n in enumerate(probs)], "max")
 

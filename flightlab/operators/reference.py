@@ -19,19 +19,15 @@ CODE_CHECKS = [("carrier", "UniqueCarrier", "carriers"), ("origin", "Origin", "a
 
 def code_reference_check(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
     """Codes used in flights that the reference lists lack, with their row counts."""
-    listed = {"carriers": carriers.select(F.col("code").alias("ref")),
-              "airports": airports.select(F.col("iata").alias("ref"))}
+    codes = {"carriers": carriers.select(F.col("code")), "airports": airports.select(F.col("iata").alias("code"))}
+    listed = reduce(DataFrame.unionAll, [codes[table].select(F.lit(kind).alias("kind"), "code") for kind, _, table in CODE_CHECKS])
     # One pass over flights: unpivot the three code roles, then count per (kind, code).
     roles = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(col).alias("code"))
                                 for kind, col, _ in CODE_CHECKS]))
     counts = (flights.select(roles.alias("r")).select("r.kind", "r.code")
               .filter(F.col("code").isNotNull())
               .groupBy("kind", "code").agg(F.count(F.lit(1)).alias("flights")))
-    parts = []
-    for kind, _, table in CODE_CHECKS:
-        seen = counts.filter(F.col("kind") == kind)
-        parts.append(seen.join(listed[table], seen["code"] == listed[table]["ref"], "left_anti"))
-    return reduce(DataFrame.unionAll, parts)
+    return counts.join(listed, ["kind", "code"], "left_anti")
 
 
 def carrier_summary_named(clean: DataFrame, carriers: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlab.session import stored
+
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlations of ``cols`` as (col_a, col_b, corr) rows; null for a constant column
@@ -132,11 +134,12 @@ def _cumulative(counts: DataFrame) -> DataFrame:
 def roc_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
     """(threshold, fpr, tpr) for every distinct score t (rows with score >= t are positive),
     plus the (0, 0) point at the largest score + 1."""
-    cum = _cumulative(score_counts(scored, label, score))
+    counts = stored(score_counts(scored, label, score), "score-counts")
+    cum = _cumulative(counts)
     points = cum.select(F.col("score").alias("threshold"),
                         F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
                         F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"))
-    top = cum.agg(F.max("score").alias("s"), F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    top = counts.agg(F.max("score").alias("s"), F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     origin = top.filter(F.col("s").isNotNull()).select(
         (F.col("s") + 1).alias("threshold"),
         F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"),
@@ -146,7 +149,7 @@ def roc_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
 
 def area_under_roc(scored: DataFrame, label: str, score: str) -> DataFrame:
     """Exact trapezoid area under the ROC curve (ties count one half); null if a class is absent."""
-    cum = _cumulative(score_counts(scored, label, score))
+    cum = _cumulative(stored(score_counts(scored, label, score), "score-counts"))
     # Each score step adds neg * (positives strictly above) + neg * pos / 2.
     neg = F.col("neg").cast("double")
     step = neg * (F.col("tp") - F.col("pos")) + neg * F.col("pos") / 2.0

@@ -17,12 +17,14 @@ from pyspark.sql.types import StructType
 from flightlab.operators import cleaning
 from flightlab.operators import deliveries as ops
 from flightlab.schema import FLIGHT_NAMES, cleaned_schema
-from flightlab.session import new_work_dir, small_result
+from flightlab.session import new_work_dir, small_result, stored
 from flightlab.sources import archives as zips
-from flightlab.sources.files import read_csv, write_csv
+from flightlab.sources.files import publish_csv, read_csv
 from flightlab.sources.tables import read_archives, read_flights
 
 STOP_NAME = "airport.csv"
+#: Where a record came from and its field counts, which the ingested table keeps for reports.
+PROVENANCE = ["archive_name", "member", "line_no", "fields", "expected"]
 
 
 def _chosen(archives: DataFrame) -> DataFrame:
@@ -65,9 +67,9 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resent_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Selected members whose uncompressed bytes repeat an earlier member's."""
+    """Selected members whose uncompressed bytes repeat an earlier member's; each is unpacked once."""
     archives = read_archives(spark, tables_dir)
-    return ops.resent(zips.member_digests(archives, stop_name=STOP_NAME))
+    return ops.resent(stored(zips.member_digests(archives, stop_name=STOP_NAME), "member-digests"))
 
 
 def _profile(records: DataFrame) -> DataFrame:
@@ -116,12 +118,12 @@ def ingest_raw(spark: SparkSession, archives: DataFrame, raw_dir: str) -> DataFr
     archives without a partition are processed, so a run stopped at any
     point can simply be started again: no archive's rows are lost or doubled.
     """
-    schema = ops.type_records(flight_records(archives), keep=["archive_name"]).schema
+    schema = ops.type_records(flight_records(archives), keep=PROVENANCE).schema
     done = _ingested(spark, raw_dir, schema)
     todo = archives
     if done is not None:
         todo = archives.join(done.select("archive_name").distinct(), "archive_name", "left_anti")
-    records = ops.type_records(flight_records(todo), keep=["archive_name"])
+    records = ops.type_records(flight_records(todo), keep=PROVENANCE)
     (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("archive_name").parquet(raw_dir))
     return spark.read.schema(schema).parquet(raw_dir)
@@ -134,20 +136,21 @@ def ingest_archives(spark: SparkSession, tables_dir: str, job_dir: str | None =
     ``job_dir`` holds the resumable raw table (one partition per archive)
     and, per run, a new ``reports-*`` folder with the malformed-line and
     header-drift reports; the cleaned rows go to ``csv_out`` as CSV with a
-    header, which must not exist yet.
+    header, which must not exist yet and appears once it is complete.  A job
+    stopped at any point can be started again with the same arguments;
+    archives already ingested are not parsed again.
     """
     job_dir = job_dir or new_work_dir(spark, "ingest")
     csv_out = csv_out or new_work_dir(spark, "ingest-cleaned")
     archives = read_archives(spark, tables_dir)
     raw = ingest_raw(spark, archives, f"{job_dir}/raw")
     report_dir = f"{job_dir}/reports-{uuid.uuid4().hex[:12]}"
-    ops.malformed_lines(flight_records(archives)).write.parquet(f"{report_dir}/malformed_lines")
+    ops.malformed_lines(raw).write.parquet(f"{report_dir}/malformed_lines")
     ops.header_drift(zips.member_headers(archives, stop_name=STOP_NAME)).write.parquet(f"{report_dir}/header_drift")
-    write_csv(cleaning.clean_flights(raw.select(*FLIGHT_NAMES)), csv_out)
+    publish_csv(cleaning.clean_flights(raw.select(*FLIGHT_NAMES)), csv_out)
     return read_csv(spark, csv_out, schema=cleaned_schema())
 
 
-
 def read_flight_csv_folder(spark: SparkSession, folder: str, stop_name: str | None = STOP_NAME) -> DataFrame:
     """Typed flight records of the yearly CSV files in a folder (files sorting before
     ``stop_name`` when it is present), aligned by header name, with their provenance."""

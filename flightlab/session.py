@@ -63,6 +63,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for results that a job reads more than once:
+    they are computed once, and a lost executor does not cost them."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_result(df: DataFrame) -> DataFrame:
     """Materialise a result of a few rows (metrics, profiles) as a local DataFrame, so that the
     inputs it was computed from can be released."""
