@@ -46,7 +46,7 @@ def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document without the lines that its source repeats on more than 30 % of its documents."""
+    """Each document without the lines that its source repeats on more than 2 % of its documents."""
     return drop_boilerplate(read_table(spark, tables_dir, "documents"), "source")
 
 

@@ -175,6 +175,14 @@ def test_boilerplate_goes_per_site(spark):
     assert got[20]["text"] == "menu\nonly" and got[21]["text"] is None and len(got) == len(rows)
 
 
+def test_boilerplate_on_one_page_in_ten_goes(spark):
+    copied = "a page\nwith many copies"
+    rows = [(i, f"line {i}\nsaid on {i // 3}" + "\nmenu" * (i % 10 == 0), None, "a") for i in range(200)] + [(900 + i, copied, None, "a") for i in range(30)]
+    got = {r["doc_id"]: r for r in drop_boilerplate(table(spark, rows), "source").collect()}
+    assert {i for i, r in got.items() if r["n_dropped"]} == set(range(0, 200, 10))
+    assert got[10]["text"] == "line 10\nsaid on 3" and got[11]["text"] == "line 11\nsaid on 3" and got[900]["text"] == copied
+
+
 def test_targets_stop_at_the_limit(spark):
     sources = spark.createDataFrame([("a", 10, 1), ("b", 100, 2), ("c", 1000, 3), ("d", 0, 1)], "source string, source_size long, weight int")
     got = {r["source"]: r["target"] for r in source_targets(sources).collect()}
