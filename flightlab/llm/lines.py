@@ -8,24 +8,23 @@ from pyspark.sql import functions as F
 from flightlab.session import new_work_dir
 
 
-def boilerplate_lines(pages: DataFrame, site: str, text: str = "text", ratio: float = 0.02, least: int = 5, least_pages: int = 10) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, site: str, text: str = "text", ratio: float = 0.02, least: int = 5) -> DataFrame:
     """Hashes of the lines that more than ``ratio`` of a site's pages contain, and at least ``least`` pages, as one
     array per site.
 
     A line counts once per page, without the white space around it; empty lines do not count.  Pages of the same
-    lines count as one, so that a page with many copies does not lose its text.  Sites of fewer than
-    ``least_pages`` pages have no boilerplate.  Lines are counted before they
+    lines count as one, so that a page with many copies does not lose its text.  Lines are counted before they
     move, so a line on every page of a large site is no hot key, and a site's array holds at most the mean number
     of lines of its pages divided by ``ratio``.
     """
     named = pages.select(_name(site).alias("_site"), F.array_distinct(_hashes(text)).alias("lines")).distinct()
-    totals = named.groupBy("_site").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    totals = named.groupBy("_site").agg(F.count("*").alias("pages"))
     counts = named.select("_site", F.explode("lines").alias("line")).groupBy("_site", "line").agg(F.count("*").alias("n"))
     common = counts.where(F.col("n") >= least).join(totals, "_site").where(F.col("n") > F.col("pages") * ratio)
     return common.groupBy("_site").agg(F.collect_list("line").alias("boilerplate"))
 
 
-def drop_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: float = 0.02, least: int = 5, least_pages: int = 10) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: float = 0.02, least: int = 5) -> DataFrame:
     """The pages, all of them, with ``text`` less the boilerplate lines of their site, and ``n_dropped``, the
     lines dropped.
 
@@ -36,7 +35,7 @@ def drop_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: flo
     is small.
     """
     spark, path = pages.sparkSession, new_work_dir(pages.sparkSession, "boilerplate")
-    found = boilerplate_lines(pages, site, text, ratio, least, least_pages)
+    found = boilerplate_lines(pages, site, text, ratio, least)
     found.write.parquet(path)
     found = spark.read.schema(found.schema).parquet(path)
     lines = F.arrays_zip(F.split(text, "\n").alias("line"), _hashes(text, keep_empty=True).alias("hash"))

@@ -183,6 +183,12 @@ def test_boilerplate_on_one_page_in_ten_goes(spark):
     assert got[10]["text"] == "line 10\nsaid on 3" and got[11]["text"] == "line 11\nsaid on 3" and got[900]["text"] == copied
 
 
+def test_boilerplate_of_small_sites_goes(spark):
+    rows = [(10 * n + i, f"menu\nline {i}", None, f"site {n}") for n in (4, 5, 9) for i in range(n)]
+    got = {r["doc_id"]: r["n_dropped"] for r in drop_boilerplate(table(spark, rows), "source").collect()}
+    assert got == {10 * n + i: int(n >= 5) for n in (4, 5, 9) for i in range(n)}
+
+
 def test_targets_stop_at_the_limit(spark):
     sources = spark.createDataFrame([("a", 10, 1), ("b", 100, 2), ("c", 1000, 3), ("d", 0, 1)], "source string, source_size long, weight int")
     got = {r["source"]: r["target"] for r in source_targets(sources).collect()}
