@@ -7,7 +7,6 @@ bytes parse as one: nested lengths that fill the run exactly, or a token header
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -24,7 +23,12 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{64,}|[0-9A-F]{64,})(?![0-9A-Za-z])")
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}")
+#: The first line of what may be a key: tagged sequences start with M in base64, and OpenSSH's layout with b.
+_KEY_LINE = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))[A-Za-z0-9+/]{39,}")
+_BASE64 = re.compile(r"[A-Za-z0-9+/]+")
+#: A line break, also one written with backslashes, and the indentation of the next line.
+_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
+_KEY_START = re.compile(rb"\x30(?:[\0-\x7F]|\x81.|\x82..|\x83.{3}|\x84.{4})\x02\x01[\0\1]|openssh-key", re.S)
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _OPENSSH = b"openssh-key-v1\0"
 
@@ -61,17 +65,50 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
     if "eyJ" in text:
         spans += [("token", *m.span()) for m in _TOKEN.finditer(text) if is_token(m[0])]
-    spans += [("key", *m.span()) for m in _BASE64.finditer(text) if is_key(_decoded(m[0]))]
+    spans += [("key", *span) for span in _encoded_keys(text)]
     spans += [("key", *m.span()) for m in _HEX_KEY.finditer(text) if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
     return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def _decoded(run: str) -> bytes:
-    run = re.sub(r"[\r\n=]", "", run)
-    try:
-        return base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-    except binascii.Error:
-        return b""
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of private keys in base64, on one line or several.  A key ends where its own length says, so text
+    that follows it is no part of it."""
+    last = 0
+    for first in _KEY_LINE.finditer(text):
+        start = first.start()
+        if start < last or not _KEY_START.match(base64.b64decode(text[start:start + 16])):
+            continue
+        lines, at = [], start
+        while line := _BASE64.match(text, at):
+            lines.append(line.span())
+            if not (gap := _BREAK.match(text, line.end())):
+                break
+            at = gap.end()
+        run = "".join(text[a:b] for a, b in lines)
+        data = base64.b64decode(run + "A" * (-len(run) % 4))[:len(run) * 3 // 4]
+        size = _key_size(data)
+        left = -(-size * 4 // 3)
+        if left > len(run) or not is_key(data[:size]):
+            continue
+        padding = -left % 4
+        for a, b in lines:
+            if left <= b - a:
+                last = a + left
+                break
+            left -= b - a
+        while padding and text[last:last + 1] == "=":
+            last, padding = last + 1, padding - 1
+        yield start, last
+
+
+def _key_size(data: bytes) -> int:
+    """The bytes that a key takes by its own lengths; all of them if an OpenSSH key is cut off."""
+    if data.startswith(_OPENSSH):
+        at = _counted_strings(data, len(_OPENSSH), 3)
+        keys = int.from_bytes(data[at:at + 4], "big") if at else 0
+        return _counted_strings(data, at + 4, keys + 1) or len(data) if at else len(data)
+    more = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + more + (int.from_bytes(data[2:2 + more], "big") if more else data[1])
 
 
 def is_token(run: str) -> bool:

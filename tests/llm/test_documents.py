@@ -234,6 +234,19 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert {r["doc_id"]: len(r["spans"]) for r in find_secrets(docs).collect()} == {1: 5, 2: 0, None: 0}
 
 
+@pytest.mark.parametrize("long_numbers", [1, 2])
+@pytest.mark.parametrize("gap", ["\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    "])
+def test_keys_on_several_lines(gap, long_numbers):
+    """The keys are made up for the test: with one long number they fill their last line without padding, with two
+    the last line is two letters and padding."""
+    body = b"\x02\x01\x00" + b"\x02\x01\x05" * 28 + b"\x02\x02\x05\x05" * long_numbers
+    key = base64.b64encode(b"\x30" + bytes([len(body)]) + body).decode()
+    written = gap.join(key[i:i + 64] for i in range(0, len(key), 64))
+    for after in ("-----END", "words follow"):
+        text = f"-----BEGIN-----{gap}{written}{gap}{after}"
+        assert [text[a:b] for kind, a, b in secret_spans(text) if kind == "key"] == [written]
+
+
 def test_empty_tables(spark, model):
     none = table(spark, [])
     for result in (remove_repeated_passages(none), near_duplicates(none), drop_near_duplicates(none), take_mix(none), drop_boilerplate(none, "source"),
