@@ -167,14 +167,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
 
     def search(table: pa.Table) -> pa.Table:
         asks = table["asks"]
-        return _best(table.filter(asks), table.filter(pa.compute.invert(asks)), k).drop_columns("turn")
+        return _best(table.filter(asks), table.filter(pa.compute.invert(asks)), k).drop_columns(["turn", "row"])
 
     found = (dealt(filed, "row", "query", False).unionByName(dealt(visited, "query", "row", True))
              .groupBy("leaf", "row", "query").applyInArrow(search, schema))
 
     def search_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
-            yield from _best(pa.Table.from_batches([x]), known.value, k).drop_columns("turn").combine_chunks().to_batches()
+            yield from _best(pa.Table.from_batches([x]), known.value, k).drop_columns(["turn", "row"]).combine_chunks().to_batches()
 
     found = found.unionByName(asked.mapInArrow(search_sample, schema)).groupBy("query_id", "id").agg(F.max("score").alias("score"))
     return _ranked(found, k).select("query_id", "rank", F.col("id").alias(id), "score")
@@ -186,7 +186,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 def _floors(queries: pa.Table, sample: pa.Table, k: int) -> np.ndarray:
-    """A score that the k-th neighbour of each query reaches for certain, as k sample rows do."""
+    """A score that the k-th neighbour of each query reaches for certain, as k ids of the sample do."""
     found = _best(queries, sample, k)
     floors = np.full(len(queries), -np.inf)
     scores, owner = np.asarray(found["score"]), np.asarray(found["turn"])
@@ -196,39 +196,51 @@ def _floors(queries: pa.Table, sample: pa.Table, k: int) -> np.ndarray:
 
 
 def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """The k best rows for each query, less those below its ``floor`` if it has one.  Equal vectors get
-    bit-equal scores, so that ties are seen.  ``turn`` numbers the queries."""
+    """The k best ids for each query, each with its best row, less those below its ``floor`` if it has one.  Equal
+    vectors get bit-equal scores, so that ties are seen.  ``turn`` numbers the queries and ``row`` the rows."""
     picked, owner, scores = [], [], []
     if len(queries) and len(rows):
         q, x = matrix(queries["vector"]), matrix(rows["vector"])
         own, ids = np.asarray(queries["id"]), np.asarray(rows["id"])
+        by_id = np.argsort(ids, kind="stable")
+        first = np.flatnonzero(np.r_[True, ids[by_id][1:] != ids[by_id][:-1]])
+        repeated = len(first) < len(ids)
         floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(q), -np.inf)
         for at in range(0, len(q), 256):
             rough = q[at:at + 256] @ x.T
             rough[own[at:at + 256, None] == ids[None, :]] = -np.inf
-            last = np.partition(rough, -k, axis=1)[:, -k] if k < len(x) else np.full(len(rough), -np.inf)
+            best = np.maximum.reduceat(rough[:, by_id], first, axis=1) if repeated else rough
+            last = np.partition(best, -k, axis=1)[:, -k] if k < len(first) else np.full(len(rough), -np.inf)
             last = np.maximum(last, floors[at:at + 256])
             for i, row in enumerate(rough):
                 near = np.flatnonzero((row >= last[i] - 1e-9 * (1 + abs(last[i]) if np.isfinite(last[i]) else 1)) & (row > -np.inf))
                 exact = (x[near] * q[at + i]).sum(axis=1)
-                order = np.lexsort((ids[near], -exact))[:k]
+                order = np.lexsort((ids[near], -exact))
+                if repeated:
+                    order = order[np.sort(np.unique(ids[near][order], return_index=True)[1])]
+                order = order[:k]
                 picked.append(near[order])
                 scores.append(exact[order])
                 owner.append(np.full(len(order), at + i))
     join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
-    return pa.table({"query_id": queries["id"].take(pa.array(join(owner, np.int64))),
-                     "id": rows["id"].take(pa.array(join(picked, np.int64))), "score": pa.array(join(scores, np.float64)), "turn": pa.array(join(owner, np.int64))})
+    row, turn = pa.array(join(picked, np.int64)), pa.array(join(owner, np.int64))
+    return pa.table({"query_id": queries["id"].take(turn), "id": rows["id"].take(row), "score": pa.array(join(scores, np.float64)),
+                     "turn": turn, "row": row})
 
 
 def _leaves_needed(filed: DataFrame, tried: pa.Table, tree, longest: float, k: int, recall: float, schema: str) -> int:
     """How many leaves the tried queries must visit to find the wanted share of their true neighbours."""
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best(tried, pa.Table.from_batches([batch]), k).drop_columns("turn").combine_chunks().to_batches()
+            found = _best(tried, pa.Table.from_batches([batch]), k)
+            found = found.append_column("leaf", pa.chunked_array([batch.column("leaf")]).take(found["row"]))
+            yield from found.drop_columns(["turn", "row"]).combine_chunks().to_batches()
 
     if not len(tried):
         return 1
-    true = _ranked(filed.mapInArrow(exact, schema), k).join(filed.select("id", "leaf"), "id").select("query_id", "leaf").collect()
+    found = filed.mapInArrow(exact, f"{schema}, leaf int").groupBy("query_id", "id").agg(
+        F.max("score").alias("score"), F.max_by("leaf", "score").alias("leaf"))
+    true = _ranked(found, k).select("query_id", "leaf").collect()
     turns = {}
     for query, vector in zip(tried["id"].to_pylist(), _aimed(matrix(tried["vector"]), longest)):
         turns[query] = {leaf: turn for turn, leaf in enumerate(tree.value.visit(vector, tree.value.leaves), 1)}

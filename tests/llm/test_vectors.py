@@ -71,6 +71,24 @@ def test_nearest_neighbours_find_most_true_ones(spark, rows):
     assert hits / total >= 0.9
 
 
+def test_repeated_rows_leave_neighbours_in_place(spark, rows):
+    """Every row three times, and one id with a vector near each query."""
+    once = [r for r in rows if good(r[1]) and len(r[1]) == 16]
+    many = once * 3 + [(9999, v, label, "x") for _, v, label, _ in once[:100]]
+    vectors = spark.createDataFrame(many, SCHEMA)
+    got = nearest_neighbours(vectors, vectors.where("vec_id < 40"), k=10, leaf_rows=40, recall=1.0).collect()
+    hits = 0
+    for query, vector, *_ in once[:40]:
+        scores = {}
+        for i, v, *_ in many:
+            if i != query:
+                scores[i] = max(scores.get(i, -np.inf), float(np.dot(np.array(v, float), np.array(vector, float))))
+        mine = [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == query]
+        assert len(mine) == len(set(mine)) == 10
+        hits += len(set(mine) & set(sorted(scores, key=lambda i: (-scores[i], i))[:10]))
+    assert hits >= 0.95 * 400
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(none).count() == 0 and nearest_neighbours(none, none).count() == 0
