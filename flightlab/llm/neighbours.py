@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -107,8 +108,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
     Returns ``query_id``, ``rank`` (from 1), the id and ``score`` (the product of the original vectors in
     double precision), nearest first and ties to the smaller id; all candidates if there are fewer.  A
     query does not find rows of its own id, and rows that share an id count once.  Vectors that are null, empty, zero or hold null or
-    non-finite components take no part, nor do ids that are null; only vectors of the most common length
-    are compared.
+    non-finite components take no part, nor do ids that are null.  Only vectors of the same length are
+    compared; each length has a tree of its own.
 
     ``fit_rows`` bounds the sample that shapes the tree (every row is filed and can be found), and
     ``calibration_queries`` the queries compared with all rows to set how many leaves are visited.  The sample
@@ -118,20 +119,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
     clean = lambda df: df.where(usable(vector) & F.col(id).isNotNull()).select(
         F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     base, asked = clean(vectors), clean(queries)
-    schema = f"query_id {dict(base.dtypes)['id']}, id {dict(base.dtypes)['id']}, score double"
     lengths = base.groupBy(F.size("vector").alias("length")).agg(
         F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("square"))
-    common = lengths.orderBy(F.desc("n"), "length").first()
-    if common is None:
+    found = [_neighbours_of_length(base.where(F.size("vector") == x["length"]), asked.where(F.size("vector") == x["length"]),
+                                   x["n"], float(np.sqrt(x["square"])), f"{folder}/{x['length']}", k, recall, fit_rows,
+                                   calibration_queries, leaf_rows, branches) for x in lengths.orderBy("length").collect()]
+    if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double").toDF("query_id", "rank", id, "score")
-    longest = float(np.sqrt(common["square"]))
-    base, asked = (x.where(F.size("vector") == common["length"]) for x in (base, asked))
+    found = reduce(DataFrame.unionByName, found).groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    return _ranked(found, k).select("query_id", "rank", F.col("id").alias(id), "score")
+
 
+def _neighbours_of_length(base: DataFrame, asked: DataFrame, count: int, longest: float, folder: str, k: int, recall: float,
+                          fit_rows: int, calibration_queries: int, leaf_rows: int, branches: int) -> DataFrame:
+    """The neighbours found among ``count`` vectors of one length: the k best for each query and more, some of them
+    repeated."""
+    spark = base.sparkSession
+    schema = f"query_id {dict(base.dtypes)['id']}, id {dict(base.dtypes)['id']}, score double"
     pick = lambda df, n, of, seed: df.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 30)) < int(min(1, 1.2 * n / of) * (1 << 30))).limit(n)
-    picked = pick(base, fit_rows, common["n"], 1).toArrow()
+    picked = pick(base, fit_rows, count, 1).toArrow()
     sample = matrix(picked["vector"])
     tree = Tree()
-    tree.grow(_lifted(sample, longest), common["n"] / max(1, len(sample)), leaf_rows, branches, np.random.default_rng(1))
+    tree.grow(_lifted(sample, longest), count / max(1, len(sample)), leaf_rows, branches, np.random.default_rng(1))
     tree, known = spark.sparkContext.broadcast(tree), spark.sparkContext.broadcast(picked)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,8 +185,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
         for x in batches:
             yield from _best(pa.Table.from_batches([x]), known.value, k).drop_columns(["turn", "row"]).combine_chunks().to_batches()
 
-    found = found.unionByName(asked.mapInArrow(search_sample, schema)).groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    return _ranked(found, k).select("query_id", "rank", F.col("id").alias(id), "score")
+    return found.unionByName(asked.mapInArrow(search_sample, schema))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

@@ -89,6 +89,15 @@ def test_repeated_rows_leave_neighbours_in_place(spark, rows):
     assert hits >= 0.95 * 400
 
 
+def test_every_vector_length_is_searched(spark, rows):
+    short = [(5000 + i, v[:4], 0, "x") for i, v, *_ in rows[:30]]
+    vectors = spark.createDataFrame(rows[:60] + short, SCHEMA)
+    got = nearest_neighbours(vectors, vectors.where("vec_id in (3, 5003)"), k=10, recall=1.0).collect()
+    for query, vector, *_ in (rows[3], short[3]):
+        true = sorted((-float(np.dot(v, vector)), i) for i, v, *_ in rows[:60] + short if i != query and len(v) == len(vector))
+        assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == query] == [i for _, i in true[:10]]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(none).count() == 0 and nearest_neighbours(none, none).count() == 0
