@@ -41,8 +41,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, most: float = 3.
     ``weights`` has one row per ``source`` with its ``weight``; without it the sources, by code point and null
     last, weigh 1, 2, 3 and so on again.  Sources without a weight are left out of the mix.  A document is taken
     as often as its source's rate (target over size) has whole units, and once more with the remaining
-    fraction as its probability, drawn from a hash of its id and the seed, so reruns agree.  Documents
-    without words are taken at the same rate.  A source of no words has the target 0 and no copies.
+    fraction as its probability, drawn from a hash of its id, its text and the seed, so reruns agree and
+    documents without an id are drawn one by one.  Documents without words are taken at the same rate.  A source of
+    no words has the target 0 and no copies.
 
     The per-source table is written to the shared folder: Spark then knows its size and broadcasts it only if
     it is small.
@@ -62,7 +63,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, most: float = 3.
     targets = spark.read.schema(targets.schema).parquet(path)
 
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(most))).otherwise(0.0)
-    drawn = F.shiftrightunsigned(F.xxhash64(F.col(id), F.lit(seed)), 11) / F.lit(float(1 << 53))
+    drawn = F.shiftrightunsigned(F.xxhash64(F.col(id), F.col(text), F.lit(seed)), 11) / F.lit(float(1 << 53))
     copies = F.floor("_rate") + (drawn < F.col("_rate") - F.floor("_rate")).cast("long")
     kept = [F.col(c) for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     return (sized.join(targets, "_source", "left" if weights is None else "inner").withColumn("_rate", rate)

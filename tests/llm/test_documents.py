@@ -204,6 +204,13 @@ def test_mix_takes_documents_at_their_rate(spark, odd_rows):
     assert take_mix(table(spark, rows)).count() == sum(r["copies"] for r in planned)
 
 
+def test_mix_draws_documents_without_an_id_one_by_one(spark):
+    rows = [(None, f"text {i}", None, "a") for i in range(1000)] + [(None, f"text {i}", None, "b") for i in range(1000)]
+    weights = spark.createDataFrame([("a", 1), ("b", 3)], "source string, weight int")
+    planned = plan_mix(table(spark, rows), weights).where("source = 'a'").collect()
+    assert sum(r["copies"] for r in planned) == pytest.approx(500, rel=0.15)
+
+
 def test_shards_match_the_mixture(spark, odd_rows, tmp_path):
     rows = odd_rows + [(1000 + i, "t", None, "ab"[i % 4 == 0]) for i in range(997)]
     narrow = table(spark, rows).select("doc_id", "source", "low")
