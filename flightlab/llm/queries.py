@@ -18,8 +18,10 @@ from flightlab.llm.mixing import plan_mix
 from flightlab.llm.near_duplicates import near_duplicates
 from flightlab.llm.neighbours import nearest_neighbours
 from flightlab.llm.passages import remove_repeated_passages, text_identity
+from flightlab.llm.resampling import rank_documents
 from flightlab.llm.secrets import find_secrets
 from flightlab.llm.sharding import assign_shards
+from flightlab.llm.suffixes import remove_earlier_passages
 from flightlab.llm.tokenizer import decode_ids, encode_texts, read_model
 from flightlab.sources.tables import read_table
 
@@ -100,3 +102,16 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarter of the documents that importance resampling draws towards the ``benchmark`` texts, by rank, and the
+    weight and score of every document."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_without_earlier_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document, those in 50-byte strings that an earlier document holds, and a digest of the rest."""
+    found = remove_earlier_passages(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
