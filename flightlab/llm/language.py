@@ -77,15 +77,18 @@ def fit_languages(rows: DataFrame, text: str = "text", language: str = "lang", s
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         waiting: dict[str, list[np.ndarray]] = {}
+        held: dict[str, int] = {}
 
         def settle(name: str) -> None:
             sums[name] = sums.get(name, 0) + np.bincount(np.concatenate(waiting.pop(name)), minlength=BUCKETS)
+            held[name] = 0
 
         for batch in batches:
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for grams in text_grams(value.as_py()):
                     waiting.setdefault(name, []).append(grams)
-                    if len(waiting[name]) >= 64:
+                    held[name] = held.get(name, 0) + len(grams)
+                    if held[name] >= BUCKETS * 4:
                         settle(name)
         for name in list(waiting):
             settle(name)

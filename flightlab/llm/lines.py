@@ -29,7 +29,7 @@ def drop_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: flo
     lines dropped.
 
     Lines that stay keep their order and white space.  A null text stays null, and a null site is a site of its
-    own.  Repeated rows all stay.
+    own.  Repeated rows all stay, and other columns too, but for one named ``n_dropped``.
 
     The boilerplate is written to the shared folder: Spark then knows its size, and broadcasts it only if it
     is small.
@@ -38,15 +38,15 @@ def drop_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: flo
     found = boilerplate_lines(pages, site, text, ratio, least)
     found.write.parquet(path)
     found = spark.read.schema(found.schema).parquet(path)
-    lines = F.arrays_zip(F.split(text, "\n").alias("line"), _hashes(text, keep_empty=True).alias("hash"))
+    lines = F.arrays_zip(F.split("text", "\n").alias("line"), _hashes("text", keep_empty=True).alias("hash"))
     kept = F.filter(lines, lambda x: ~F.array_contains("boilerplate", x["hash"]) | x["hash"].isNull())
-    has = F.col("boilerplate").isNotNull() & F.col(text).isNotNull()
-    others = [c for c in pages.columns if c != "n_dropped"]
-    cleaned = pages.withColumn("_site", _name(site)).join(found, "_site", "left").withColumn(
-        "_kept", F.when(has, F.transform(kept, lambda x: x["line"])))
-    dropped = F.when(has, F.size(F.split(text, "\n")) - F.size("_kept")).otherwise(0)
-    joined = F.when(has, F.array_join("_kept", "\n")).otherwise(F.col(text))
-    return cleaned.select(*(joined.alias(c) if c == text else F.col(c) for c in others), dropped.alias("n_dropped"))
+    has = F.col("boilerplate").isNotNull() & F.col("text").isNotNull()
+    cleaned = (pages.select(F.struct("*").alias("page"), _name(site).alias("_site"), F.col(text).alias("text")).join(found, "_site", "left")
+               .withColumn("kept", F.when(has, F.transform(kept, lambda x: x["line"]))))
+    dropped = F.when(has, F.size(F.split("text", "\n")) - F.size("kept")).otherwise(0)
+    joined = F.when(has, F.array_join("kept", "\n")).otherwise(F.col("text"))
+    return cleaned.select(*((joined if c == text else F.col("page")[c]).alias(c) for c in pages.columns if c != "n_dropped"),
+                          dropped.alias("n_dropped"))
 
 
 def _name(site: str) -> Column:
@@ -55,5 +55,6 @@ def _name(site: str) -> Column:
 
 def _hashes(text: str, keep_empty: bool = False) -> Column:
     """One hash per line of a text, null for an empty line or left out."""
-    hashes = F.transform(F.split(text, "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
+    bare = lambda x: F.trim(x, F.lit(" \t\x0b\f\r"))
+    hashes = F.transform(F.split(text, "\n"), lambda x: F.when(bare(x) != "", F.xxhash64(bare(x))))
     return hashes if keep_empty else F.filter(hashes, lambda h: h.isNotNull())

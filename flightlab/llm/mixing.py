@@ -34,6 +34,10 @@ def source_targets(sources: DataFrame, most: float = 3.0) -> DataFrame:
             .withColumn("target", F.least(limit, F.col("share") * F.col("weight"))).drop("share"))
 
 
+#: What ``plan_mix`` adds.
+PLANNED = ["size", "source_size", "target", "copies"]
+
+
 def plan_mix(docs: DataFrame, weights: DataFrame | None = None, most: float = 3.0, seed: int = 0, id: str = "doc_id",
              text: str = "text", source: str = "source") -> DataFrame:
     """Adds to each document ``size`` (words), ``source_size``, ``target`` (both of its source) and ``copies``.
@@ -46,12 +50,19 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, most: float = 3.
     no words has the target 0 and no copies.
 
     The per-source table is written to the shared folder: Spark then knows its size and broadcasts it only if
-    it is small.
+    it is small.  Columns of the names added are replaced.
     """
+    planned = _planned(docs, weights, most, seed, id, text, source)
+    return planned.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in PLANNED), *PLANNED)
+
+
+def _planned(docs: DataFrame, weights: DataFrame | None = None, most: float = 3.0, seed: int = 0, id: str = "doc_id",
+             text: str = "text", source: str = "source") -> DataFrame:
+    """Each document (``doc``) with what the mix plans for it."""
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "mix-sources")
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    sized = docs.withColumns({"_source": name, "size": word_count(text)})
-    sources = sized.groupBy("_source").agg(F.first(source).alias("source"), F.sum("size").alias("source_size"))
+    sized = docs.select(F.struct("*").alias("doc"), name.alias("_source"), word_count(text).alias("size"))
+    sources = sized.groupBy("_source").agg(F.first(F.col("doc")[source]).alias("source"), F.sum("size").alias("source_size"))
     if weights is None:
         turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
         sources = sources.withColumn("weight", (turn - 1) % 3 + 1)
@@ -63,14 +74,13 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, most: float = 3.
     targets = spark.read.schema(targets.schema).parquet(path)
 
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(most))).otherwise(0.0)
-    drawn = F.shiftrightunsigned(F.xxhash64(F.col(id), F.col(text), F.lit(seed)), 11) / F.lit(float(1 << 53))
+    drawn = F.shiftrightunsigned(F.xxhash64(F.col("doc")[id], F.col("doc")[text], F.lit(seed)), 11) / F.lit(float(1 << 53))
     copies = F.floor("_rate") + (drawn < F.col("_rate") - F.floor("_rate")).cast("long")
-    kept = [F.col(c) for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     return (sized.join(targets, "_source", "left" if weights is None else "inner").withColumn("_rate", rate)
-            .select(*kept, "size", "source_size", "target", copies.alias("copies")))
+            .select("doc", "size", "source_size", "target", copies.alias("copies")))
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``."""
-    planned = plan_mix(docs, **options)
-    return planned.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    taken = _planned(docs, **options).where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return taken.select("doc.*")

@@ -65,9 +65,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0
     extra = _grouped(docs, shingle, threshold, id, text).where("n > 0").groupBy(
         F.struct(F.col("id").isNull(), "id", "key", "size").alias("_row")).agg(
         F.count("*").alias("_copies"), F.first("keeper").alias("_keeper")).where("_copies > 1 or _keeper != _row")
-    marked = docs.withColumn("_row", mine).join(extra, "_row", "left")
+    marked = docs.select(F.struct("*").alias("_doc"), mine.alias("_row")).join(extra, "_row", "left")
     once = marked.where("_keeper = _row").dropDuplicates(["_row"])
-    return marked.where("_keeper is null").unionByName(once).select(*docs.columns)
+    return marked.where("_keeper is null").unionByName(once).select("_doc.*")
 
 
 def _grouped(docs: DataFrame, shingle: int, threshold: float, id: str, text: str) -> DataFrame:

@@ -63,13 +63,15 @@ class Tree:
                 todo += [(child, at[near == k]) for k, child in enumerate(self.children[node])]
         return out
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for a query, best bin first."""
-        found, open_nodes = [], [(0.0, 0)]
-        while open_nodes and len(found) < most:
+    def visit(self, query: np.ndarray, most: int, ids: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``most`` leaves for a query, best bin first, and further ones until they hold ``least`` ids
+        (``ids`` has those of each leaf)."""
+        found, open_nodes, seen = [], [(0.0, 0)], 0
+        while open_nodes and (len(found) < most or seen < least):
             _, node = heapq.heappop(open_nodes)
             if self.leaf[node] >= 0:
                 found.append(self.leaf[node])
+                seen += ids[self.leaf[node]] if ids is not None else 0
             else:
                 away = ((self.centres[node] - query) ** 2).sum(axis=1)
                 for distance, child in zip(away.tolist(), self.children[node]):
@@ -112,8 +114,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
     compared; each length has a tree of its own.
 
     ``fit_rows`` bounds the sample that shapes the tree (every row is filed and can be found), and
-    ``calibration_queries`` the queries compared with all rows to set how many leaves are visited.  The sample
-    is searched first and gives each query a score to beat, so leaves return few rows that are dropped later.
+    ``calibration_queries`` the queries compared with all rows to set how many leaves are visited.  Neighbours come from
+    the visited leaves alone; a query visits more of them as long as they hold fewer than ``k`` other ids.
     """
     spark, folder = vectors.sparkSession, new_work_dir(vectors.sparkSession, "neighbours")
     clean = lambda df: df.where(usable(vector) & F.col(id).isNotNull()).select(
@@ -141,7 +143,7 @@ def _neighbours_of_length(base: DataFrame, asked: DataFrame, count: int, longest
     sample = matrix(picked["vector"])
     tree = Tree()
     tree.grow(_lifted(sample, longest), count / max(1, len(sample)), leaf_rows, branches, np.random.default_rng(1))
-    tree, known = spark.sparkContext.broadcast(tree), spark.sparkContext.broadcast(picked)
+    tree = spark.sparkContext.broadcast(tree)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
@@ -154,14 +156,17 @@ def _neighbours_of_length(base: DataFrame, asked: DataFrame, count: int, longest
     tried = pick(asked, calibration_queries, max(1, asked.count()), 2).toArrow()
     most = _leaves_needed(filed, tried, tree, longest, k, recall, schema)
 
+    ids = np.zeros(tree.value.leaves, np.int64)
+    for row in filed.groupBy("leaf").agg(F.approx_count_distinct("id").alias("n")).collect():
+        ids[row["leaf"]] = row["n"]
+
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
-            found = [tree.value.visit(q, most) for q in _aimed(matrix(x.column("vector")), longest)]
-            yield (x.append_column("leaves", pa.array(found, pa.list_(pa.int32())))
-                   .append_column("floor", pa.array(_floors(pa.Table.from_batches([x]), known.value, k))))
+            found = [tree.value.visit(q, most, ids, 2 * k) for q in _aimed(matrix(x.column("vector")), longest)]
+            yield x.append_column("leaves", pa.array(found, pa.list_(pa.int32())))
 
-    visited = asked.mapInArrow(visits, f"id {dict(base.dtypes)['id']}, vector array<double>, leaves array<int>, floor double")
-    visited = visited.select("id", "vector", "floor", F.explode("leaves").alias("leaf"))
+    visited = asked.mapInArrow(visits, f"id {dict(base.dtypes)['id']}, vector array<double>, leaves array<int>")
+    visited = visited.select("id", "vector", F.explode("leaves").alias("leaf"))
     visited.write.parquet(f"{folder}/queries")
     visited = spark.read.schema(visited.schema).parquet(f"{folder}/queries")
 
@@ -171,21 +176,14 @@ def _neighbours_of_length(base: DataFrame, asked: DataFrame, count: int, longest
     def dealt(df: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         return (df.join(sizes, "leaf").withColumn(own, F.pmod(F.xxhash64("id", F.lit(3)), F.col(f"{own}_blocks")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-                .select("leaf", "row", "query", "id", "vector", F.lit(asks).alias("asks"),
-                        F.col("floor") if asks else F.lit(None).cast("double").alias("floor")))
+                .select("leaf", "row", "query", "id", "vector", F.lit(asks).alias("asks")))
 
     def search(table: pa.Table) -> pa.Table:
         asks = table["asks"]
         return _best(table.filter(asks), table.filter(pa.compute.invert(asks)), k).drop_columns(["turn", "row"])
 
-    found = (dealt(filed, "row", "query", False).unionByName(dealt(visited, "query", "row", True))
-             .groupBy("leaf", "row", "query").applyInArrow(search, schema))
-
-    def search_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for x in batches:
-            yield from _best(pa.Table.from_batches([x]), known.value, k).drop_columns(["turn", "row"]).combine_chunks().to_batches()
-
-    return found.unionByName(asked.mapInArrow(search_sample, schema))
+    return (dealt(filed, "row", "query", False).unionByName(dealt(visited, "query", "row", True))
+            .groupBy("leaf", "row", "query").applyInArrow(search, schema))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -193,18 +191,8 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _floors(queries: pa.Table, sample: pa.Table, k: int) -> np.ndarray:
-    """A score that the k-th neighbour of each query reaches for certain, as k ids of the sample do."""
-    found = _best(queries, sample, k)
-    floors = np.full(len(queries), -np.inf)
-    scores, owner = np.asarray(found["score"]), np.asarray(found["turn"])
-    full = np.flatnonzero(np.bincount(owner, minlength=len(queries)) == k)
-    floors[full] = [scores[owner == i].min() for i in full]
-    return floors
-
-
 def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """The k best ids for each query, each with its best row, less those below its ``floor`` if it has one.  Equal
+    """The k best ids for each query, each with its best row.  Equal
     vectors get bit-equal scores, so that ties are seen.  ``turn`` numbers the queries and ``row`` the rows."""
     picked, owner, scores = [], [], []
     if len(queries) and len(rows):
@@ -213,13 +201,11 @@ def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         by_id = np.argsort(ids, kind="stable")
         first = np.flatnonzero(np.r_[True, ids[by_id][1:] != ids[by_id][:-1]])
         repeated = len(first) < len(ids)
-        floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(q), -np.inf)
         for at in range(0, len(q), 256):
             rough = q[at:at + 256] @ x.T
             rough[own[at:at + 256, None] == ids[None, :]] = -np.inf
             best = np.maximum.reduceat(rough[:, by_id], first, axis=1) if repeated else rough
             last = np.partition(best, -k, axis=1)[:, -k] if k < len(first) else np.full(len(rough), -np.inf)
-            last = np.maximum(last, floors[at:at + 256])
             for i, row in enumerate(rough):
                 near = np.flatnonzero((row >= last[i] - 1e-9 * (1 + abs(last[i]) if np.isfinite(last[i]) else 1)) & (row > -np.inf))
                 exact = (x[near] * q[at + i]).sum(axis=1)

@@ -22,7 +22,7 @@ from flightlab.llm.resampling import rank_documents
 from flightlab.llm.secrets import find_secrets
 from flightlab.llm.sharding import assign_shards
 from flightlab.llm.suffixes import remove_earlier_passages
-from flightlab.llm.tokenizer import decode_ids, encode_texts, read_model
+from flightlab.llm.tokenizer import encode_texts, read_model
 from flightlab.sources.tables import read_table
 
 
@@ -39,12 +39,14 @@ def _held_out() -> Column:
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Token count of each document with digests of its ids and of the text decoded from them."""
+    """Token count of each document with digests of its ids and of the text decoded from them, and how many bytes of the
+    text the tokens cover."""
     model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
-    return decode_ids(encoded, model).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    covered = F.when(F.size("ids") > 0, F.element_at("ends", -1) - F.element_at("starts", 1)).otherwise(0)
+    return encode_texts(docs, model, decoded="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), covered.cast("long").alias("n_bytes_covered"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

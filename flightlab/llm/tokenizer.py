@@ -18,14 +18,15 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from flightlab.llm.words import chunks
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]*")
-_CACHED_WORDS = 1_000_000
+#: Bytes that a generation of cached words takes, about, and characters of a word too long to be kept.
+_CACHED_BYTES = 24 << 20
 _LONG_WORD = 200
 
 
@@ -42,7 +43,7 @@ class CharacterMap:
         """Length and replacement of the longest rule that matches at a byte."""
         found, node, units = None, 0, self.units
         node ^= _offset(units[0])
-        for length, byte in enumerate(data[at:at + 64], 1):
+        for length, byte in enumerate(memoryview(data)[at:], 1):
             node ^= byte
             if node >= len(units) or units[node] & 0x800000FF != byte:
                 break
@@ -59,18 +60,23 @@ def _offset(unit: int) -> int:
 
 
 class _Words(dict):
-    """Ids of words as bytes, encoded when first asked for; a full cache starts anew."""
+    """Ids of words as bytes, encoded when first asked for.  Once full, the words become the older generation, of which
+    those that are asked for again are kept."""
 
     def __init__(self, splitter: sentencepiece.SentencePieceProcessor) -> None:
         super().__init__()
-        self.splitter = splitter
+        self.splitter, self.older, self.size = splitter, {}, 0
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", self.splitter.encode(word)).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array("i", self.splitter.encode(word)).tobytes()
         if len(word) <= _LONG_WORD:
-            if len(self) >= _CACHED_WORDS:
+            if self.size >= _CACHED_BYTES:
+                self.older, self.size = dict(self), 0
                 self.clear()
             self[word] = ids
+            self.size += 130 + 2 * len(word) + len(ids)
         return ids
 
 
@@ -174,27 +180,32 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """Adds ``ids``, ``starts`` and ``ends``: the ids of the whole text without begin and end ids, and the
-    original bytes that each piece covers.
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", places: bool = True, decoded: str | None = None) -> DataFrame:
+    """Adds ``ids``, the ids of the whole text without begin and end ids.  With ``places`` it adds ``starts`` and
+    ``ends``, the original bytes that each piece covers, and with ``decoded`` a column of that name with the text that
+    the ids stand for.
 
     A null text is empty and has no ids.  The pieces of a text follow each other; a mark that stands for no
     original byte covers none.  Columns of these names are replaced.  Texts are encoded a megabyte at a time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c not in ("ids", "starts", "ends")]
+    lists = ["ids", "starts", "ends"] if places else ["ids"]
+    added = [*lists, *([decoded] if decoded else [])]
+    kept = [c for c in docs.columns if c not in added]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded(shared.value)
         for part, values in chunks(batches, text, 1 << 20):
-            found = [[x.astype(np.int32) for x in tokenizer.encode(value.decode())] for value in values]
-            offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found]))) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *lists], names=[*kept, "ids", "starts", "ends"])
+            found = [[x.astype(np.int32) for x in tokenizer.encode(value.decode())[:len(lists)]] for value in values]
+            offsets = pa.array(np.cumsum([0, *(len(x[0]) for x in found)]), pa.int32())
+            columns = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found]))) for i in range(len(lists))]
+            if decoded:
+                columns.append(pa.array([tokenizer.decode(x[0]) for x in found], pa.string()))
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *columns], names=[*kept, *added])
 
     source = docs.select(*dict.fromkeys([*kept, text]))
-    numbers = [StructField(c, ArrayType(IntegerType())) for c in ("ids", "starts", "ends")]
-    return source.mapInArrow(encode, StructType([*(docs.schema[c] for c in kept), *numbers]))
+    fields = [*(StructField(c, ArrayType(IntegerType())) for c in lists), *([StructField(decoded, StringType())] if decoded else [])]
+    return source.mapInArrow(encode, StructType([*(docs.schema[c] for c in kept), *fields]))
 
 
 def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:

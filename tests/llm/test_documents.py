@@ -260,3 +260,36 @@ def test_empty_tables(spark, model):
                    assign_shards(none.select("doc_id", "source"), 3), find_secrets(none), encode_texts(none, model),
                    predict_languages(none, fit_languages(none))):
         assert result.count() == 0
+
+
+def test_lines_of_carriage_return_texts(spark):
+    """Made-up pages with line ends of both kinds: blank lines stay, and a menu counts whatever ends its line."""
+    pages = [(i, f"menu{end}\n{end}\nstory {i}{end}\nend {i}", "a") for i in range(12) for end in ["\r" if i % 2 else ""]]
+    got = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string"), "source", ratio=0.6).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t.split("\n", 1)[1] for i, t, _ in pages}
+    assert {r.n_dropped for r in got} == {1}
+
+
+def test_columns_named_like_helpers_stay(spark):
+    """Extra columns with names that the operators use themselves; texts are made up."""
+    names = ["boilerplate", "page", "kept", "_site", "target", "size", "source_size", "copies", "_source", "_rate", "doc", "_row",
+             "_keeper", "_copies", "_doc"]
+    rows = [(i, " ".join(words(i // 2, 40)), "s", *range(len(names))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    extra = lambda df: {tuple(r[n] for n in names) for r in df.collect()}
+    assert extra(drop_boilerplate(docs, "source")) == extra(take_mix(docs)) == extra(drop_near_duplicates(docs)) == {tuple(range(len(names)))}
+    assert drop_near_duplicates(docs).count() == 10 and plan_mix(docs).select("size").distinct().first()[0] == 40
+
+
+def test_one_pass_encodes_and_decodes(spark, model):
+    """Ids and decoded texts of one pass are those of the library, whatever the size of the word cache."""
+    texts = ["", None, "Hello  world", " lead", "a\u00a0b \U0001f600 ?", " ".join(words(5, 4000))]
+    plain = sentencepiece.SentencePieceProcessor(model_proto=model)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in encode_texts(docs, model, places=False, decoded="again").collect():
+        ids = plain.encode(texts[row.doc_id] or "")
+        assert row.ids == ids and row.again == plain.decode(ids) and len(row) == 4
+    small = Tokenizer(model)
+    small.words.size = 10**9
+    for text in filter(None, texts):
+        assert small.encode(text)[0].tolist() == plain.encode(text)

@@ -71,6 +71,21 @@ def test_nearest_neighbours_find_most_true_ones(spark, rows):
     assert hits / total >= 0.9
 
 
+def test_neighbours_outside_the_fitted_sample_are_found(spark):
+    """A table ten times as large as the sample that shapes the tree; fewer visits to leaves find fewer."""
+    draw = np.random.default_rng(9)
+    centres = draw.normal(size=(40, 12))
+    vectors = centres[np.arange(4000) % 40] + draw.normal(size=(4000, 12)) * 0.3
+    table = spark.createDataFrame([(i, v.tolist(), 0, "x") for i, v in enumerate(vectors.astype(np.float32))], SCHEMA)
+    got = nearest_neighbours(table, table.where("vec_id % 40 = 0"), k=10, fit_rows=400, leaf_rows=60).collect()
+    scores = vectors.astype(np.float32).astype(float)[::40] @ vectors.astype(np.float32).astype(float).T
+    scores[np.arange(100), np.arange(0, 4000, 40)] = -np.inf
+    true = {(40 * i, int(j)) for i, row in enumerate(scores) for j in np.argsort(-row)[:10]}
+    assert len(got) == 1000 and len(true & {(r["query_id"], r["vec_id"]) for r in got}) >= 900
+    few = nearest_neighbours(table, table.where("vec_id % 40 = 0"), k=10, recall=0.01, fit_rows=400, leaf_rows=60).collect()
+    assert len(true & {(r["query_id"], r["vec_id"]) for r in few}) < 800
+
+
 def test_repeated_rows_leave_neighbours_in_place(spark, rows):
     """Every row three times, and one id with a vector near each query."""
     once = [r for r in rows if good(r[1]) and len(r[1]) == 16]
