@@ -16,13 +16,14 @@ from flightlab.llm.language import UNDETERMINED, fit_languages, predict_language
 from flightlab.llm.lines import drop_boilerplate
 from flightlab.llm.mixing import take_mix
 from flightlab.llm.near_duplicates import drop_near_duplicates
-from flightlab.llm.tokenizer import decode_ids, encode_texts, read_model
-from flightlab.session import new_work_dir
+from flightlab.llm.tokenizer import encode_texts, read_model
+from flightlab.session import new_work_dir, share_package
 from flightlab.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told, and label the others with the predicted one."""
+    share_package(spark)
     found = predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
@@ -36,6 +37,7 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
+    share_package(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,8 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of each text and whether they decode to it."""
+    share_package(spark)
     model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = decode_ids(encode_texts(docs, model).drop("starts", "ends"), model)
+    encoded = encode_texts(docs, model, places=False, decoded="decoded")
     same = F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))
     return encoded.withColumn("decodes_to_text", same).drop("decoded")
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,22 @@ def build_session(master: str = "local[*]", app_name: str = "flightlab", shuffle
     return builder.getOrCreate()
 
 
+_shared: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, as rows pass through its Python functions there."""
+    context = spark.sparkContext
+    if context.applicationId not in _shared:
+        package = Path(__file__).parent
+        archive = Path(tempfile.mkdtemp(prefix="flightlab-code-")) / f"{package.name}.zip"
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as packed:
+            for file in sorted(package.rglob("*.py")):
+                packed.write(file, file.relative_to(package.parent))
+        context.addPyFile(str(archive))
+        _shared.add(context.applicationId)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.schema import FLIGHT_NAMES
+from flightlab.session import share_package
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -13,7 +14,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a folder of tables by its name."""
+    """Read one Parquet table of a folder of tables by its name.  The executors get this package too, as jobs pass the
+    rows through its Python functions."""
+    share_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
