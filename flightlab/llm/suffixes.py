@@ -26,9 +26,13 @@ FEW = 1024
 #: Segments whose suffixes are sorted at a time, about.
 SORTED = 16_384
 
-#: A piece: its gram, all of it, the document, where it starts, its length and where its gram lies in it.
-PIECE_TYPE = np.dtype([("gram", "u8"), ("whole", "u8"), ("id", "i8"), ("tag", "i4"), ("start", "i4"), ("length", "u1"),
-                       ("at", "u1"), ("state", "u1")])
+#: Fewest buckets of records.
+BUCKETS = 64
+
+#: A piece: hashes of its gram, of all of it and of what stands left and right of the gram, the number of its document,
+#: where it starts, its length and where its gram lies in it.
+PIECE_TYPE = np.dtype([("gram", "u8"), ("whole", "u8"), ("left", "u1"), ("right", "u1"), ("doc", "i4"), ("start", "i4"),
+                       ("length", "u1"), ("at", "u1"), ("state", "u1")])
 OPEN, COVERED, FREQUENT, MIXED = range(4)
 
 _random = np.random.default_rng(20250301)
@@ -123,8 +127,8 @@ def remove_earlier_passages(docs: DataFrame, window: int = 50, id: str = "doc_id
     rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(2**63 - 1)).alias("id"), F.hash(value).alias("tag"),
                        value.alias("text"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
-    pieces = rows.mapInArrow(lambda batches: _cut(batches, window, buckets), "bucket int, pieces binary")
+    buckets = max(BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    pieces = rows.mapInArrow(lambda batches: _cut(batches, window, buckets), "bucket int, pieces binary, ids binary, tags binary")
     marks = (pieces.groupBy("bucket").applyInArrow(_settle, "id long, tag int, marks binary")
              .groupBy("id", "tag").agg(F.collect_list("marks").alias("marks")))
     marked = rows.join(marks, ["id", "tag"], "left")
@@ -141,21 +145,22 @@ def remove_earlier_passages(docs: DataFrame, window: int = 50, id: str = "doc_id
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The pieces of all texts, packed by bucket.  Bytes of equal rank lie together, as they compress well."""
-    waiting, count = [], 0
+    """The pieces of all texts, packed by bucket."""
+    waiting, ids, tags, count = [], [], [], 0
     for part, texts in chunks(batches, "text", PIECE):
-        ids, tags = (np.asarray(part.column(c)) for c in ("id", "tag"))
         for at in range(0, max(map(len, texts), default=0) or 1, PIECE - 256) if len(texts) == 1 else [0]:
             found, owner = pieces_of([t[at:at + PIECE - 256 + window - 1] for t in texts] if len(texts) == 1 else texts, window)
-            found["id"], found["tag"] = ids[owner], tags[owner]
+            found["doc"] = owner + sum(map(len, ids))
             found["start"] += at
             waiting.append(found)
             count += len(found)
+        ids.append(np.asarray(part.column("id")))
+        tags.append(np.asarray(part.column("tag")))
         if count >= COMBINED:
-            yield _packed(np.concatenate(waiting), buckets)
-            waiting, count = [], 0
+            yield _packed(np.concatenate(waiting), np.concatenate(ids), np.concatenate(tags), buckets)
+            waiting, ids, tags, count = [], [], [], 0
     if count:
-        yield _packed(np.concatenate(waiting), buckets)
+        yield _packed(np.concatenate(waiting), np.concatenate(ids), np.concatenate(tags), buckets)
 
 
 def pieces_of(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,54 +191,82 @@ def pieces_of(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     owner = np.searchsorted(ends, start, side="right")
     out = np.zeros(len(start), PIECE_TYPE)
     out["gram"], out["start"], out["length"], out["at"] = grams[gram], start - np.r_[0, ends][owner], length, gram - start
+    side = (window - GRAM) // 2
+    before, after = np.minimum(gram - start, side), np.minimum(start + length - gram - GRAM, side)
+    out["left"], out["right"] = (_mixed(x) & np.uint64(255) for x in (hashes.of(gram - before, before), hashes.of(gram + GRAM, after)))
     out["whole"] = _mixed(hashes.of(start, length) + (length * 256 + gram - start).astype(np.uint64) * np.uint64(_BASE))
     return out, owner
 
 
-def _ordered(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces by gram, content and document, and which of them start a new gram and a new content."""
-    pieces = pieces[np.lexsort((pieces["id"], pieces["whole"], pieces["gram"]))]
+def _ordered(pieces: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces by gram, content and document, the id of each, and which of them start a new gram and a new content."""
+    own = ids[pieces["doc"]]
+    order = np.lexsort((own, pieces["whole"], pieces["gram"]))
+    pieces = pieces[order]
     gram = np.r_[True, pieces["gram"][1:] != pieces["gram"][:-1]]
-    return pieces, gram, gram | np.r_[True, pieces["whole"][1:] != pieces["whole"][:-1]]
+    return pieces, own[order], gram, gram | np.r_[True, pieces["whole"][1:] != pieces["whole"][:-1]]
 
 
-def _packed(pieces: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _packed(pieces: np.ndarray, ids: np.ndarray, tags: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Pieces by bucket of their gram.  Those whose state is known already go to any bucket: pieces that a smaller
-    document of the same task holds too, and all but one of those with a frequent gram."""
-    pieces, gram, whole = _ordered(pieces)
-    covered = pieces["id"] > pieces["id"][whole][np.cumsum(whole) - 1]
+    document of the same task holds too, and all but one of those with a frequent gram.  Bytes of equal rank lie
+    together, and a bucket names each document once, as that compresses well."""
+    pieces, own, gram, whole = _ordered(pieces, ids)
+    covered = own > own[whole][np.cumsum(whole) - 1]
     turn = np.cumsum(gram) - 1
     frequent = (np.bincount(turn, weights=~covered) > FEW)[turn]
     pieces["state"] = np.where(covered, COVERED, np.where(frequent, FREQUENT, OPEN))
     away = covered | frequent & ~gram
-    scatter = _mixed(pieces["id"].view(np.uint64) * np.uint64(_BASE) + pieces["start"].astype(np.uint64))
+    scatter = _mixed(own.view(np.uint64) * np.uint64(_BASE) + pieces["start"].astype(np.uint64))
     bucket = (np.where(away, scatter, pieces["gram"]) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     used, first = np.unique(bucket[order], return_index=True)
-    packed = [np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes() for x in np.split(pieces[order], first[1:])]
-    return pa.RecordBatch.from_arrays([pa.array(used), pa.array(packed, pa.binary())], names=["bucket", "pieces"])
-
-
-def _unpacked(values: list[bytes]) -> np.ndarray:
-    width = PIECE_TYPE.itemsize
-    return np.concatenate([np.frombuffer(v, np.uint8).reshape(width, -1).T.copy().view(PIECE_TYPE)[:, 0] for v in values])
+    rows = []
+    for x in np.split(pieces[order], first[1:]):
+        docs, x["doc"] = np.unique(x["doc"], return_inverse=True)
+        rows.append([pa.compress(np.ascontiguousarray(v.view(np.uint8).reshape(len(v), -1).T), "zstd", asbytes=True)
+                     for v in (x, ids[docs], tags[docs])])
+    return pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c, pa.binary()) for c in zip(*rows))],
+                                      names=["bucket", "pieces", "ids", "tags"])
 
 
 def _settle(table: pa.Table) -> pa.Table:
     """What is known of each piece of a bucket once all pieces with its gram are there; pieces that no other document
-    can share leave."""
-    pieces, gram, whole = _ordered(_unpacked(table["pieces"].to_pylist()))
-    turn, first = np.cumsum(gram) - 1, np.flatnonzero(gram)
-    ids, state = pieces["id"], pieces["state"]
-    covered = (state == COVERED) | (ids > ids[whole][np.cumsum(whole) - 1])
-    several = (np.add.reduceat(whole.astype(np.int64), first) > 1) & (np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first))
-    frequent = np.add.reduceat((state == FREQUENT).astype(np.int64), first) > 0
-    pieces["state"] = np.where(covered, COVERED, np.where(frequent[turn], FREQUENT, np.where(several[turn], MIXED, OPEN)))
-    pieces = pieces[pieces["state"] != OPEN]
-    pieces = pieces[np.lexsort((pieces["tag"], pieces["id"]))]
-    new = np.flatnonzero(np.r_[True, (pieces["id"][1:] != pieces["id"][:-1]) | (pieces["tag"][1:] != pieces["tag"][:-1])]) if len(pieces) else np.empty(0, np.int64)
-    marks = [x.tobytes() for x in np.split(pieces[["gram", "start", "length", "at", "state"]].astype(MARK_TYPE), new[1:])] if len(new) else []
-    return pa.table({"id": pa.array(pieces["id"][new]), "tag": pa.array(pieces["tag"][new]), "marks": pa.array(marks, pa.binary())})
+    can share leave.
+
+    Two pieces share a window only if they agree in half of what a window holds besides the gram, to its left or to its
+    right.
+    """
+    def unpacked(column: str, kind: np.dtype) -> list[np.ndarray]:
+        plain = (_decompressed(v) for v in table[column].to_pylist())
+        return [x.reshape(kind.itemsize, -1).T.copy().view(kind)[:, 0] for x in plain]
+
+    pieces, ids, tags = unpacked("pieces", PIECE_TYPE), unpacked("ids", np.dtype("i8")), unpacked("tags", np.dtype("i4"))
+    for x, before in zip(pieces, np.cumsum([0, *map(len, ids)])):
+        x["doc"] += before
+    pieces, own, gram, whole = _ordered(np.concatenate(pieces), np.concatenate(ids))
+    covered = (pieces["state"] == COVERED) | (own > own[whole][np.cumsum(whole) - 1])
+    turn = np.cumsum(gram) - 1
+    frequent = np.maximum.reduceat(pieces["state"] == FREQUENT, np.flatnonzero(gram))[turn]
+    shared = np.zeros(len(pieces), bool)
+    for side in ("left", "right"):
+        by = np.argsort(turn * 256 + pieces[side], kind="stable")
+        key = (turn * 256 + pieces[side])[by]
+        new = np.r_[True, key[1:] != key[:-1]]
+        differ = [np.minimum.reduceat(x[by], np.flatnonzero(new)) < np.maximum.reduceat(x[by], np.flatnonzero(new)) for x in (own, pieces["whole"])]
+        shared[by] |= (differ[0] & differ[1])[np.cumsum(new) - 1]
+    pieces["state"] = np.where(covered, COVERED, np.where(frequent, FREQUENT, np.where(shared, MIXED, OPEN)))
+    some = pieces["state"] != OPEN
+    pieces, own, tag = pieces[some], own[some], np.concatenate(tags)[pieces["doc"][some]]
+    order = np.lexsort((tag, own))
+    pieces, own, tag = pieces[order], own[order], tag[order]
+    new = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (tag[1:] != tag[:-1])][:len(own)])
+    marks = [x.tobytes() for x in np.split(pieces[list(MARK_TYPE.names)].astype(MARK_TYPE), new[1:])] if len(new) else []
+    return pa.table({"id": pa.array(own[new]), "tag": pa.array(tag[new]), "marks": pa.array(marks, pa.binary())})
+
+
+def _decompressed(value: bytes) -> np.ndarray:
+    return np.frombuffer(pa.CompressedInputStream(pa.BufferReader(value), "zstd").read(), np.uint8)
 
 
 MARK_TYPE = np.dtype([(name, PIECE_TYPE[name]) for name in ("gram", "start", "length", "at", "state")])
