@@ -148,16 +148,21 @@ def category_dictionary(df: DataFrame, cols: list[str] | None = None) -> DataFra
 
 
 def feature_layout(df: DataFrame) -> DataFrame:
-    """(feature_set, input, first_slot, width) of the duration and all-one-hot delay layouts."""
-    ready = F.least(*[F.col(c) for c in ONEHOT_NUMERIC]) >= 0
-    distinct = largest = df.agg(*[F.count_distinct(c).alias(c) for c in CODES],
-                                *[F.max(F.when(ready, F.col(c))).alias(c) for c in ONEHOT_NUMERIC]).head()
+    """(feature_set, input, first_slot, width) of the duration and all-one-hot delay layouts.
+
+    Each layout learns its widths from the rows it can use (``codes_present``, ``onehot_ready``), and has none without any.
+    """
+    coded = F.col(CODES[0]).isNotNull() & F.col(CODES[1]).isNotNull() & F.col(CODES[2]).isNotNull()
+    ready = coded & (F.least(*[F.col(c) for c in ONEHOT_NUMERIC]) >= 0)
+    x = df.agg(*[F.count_distinct(F.when(test, F.col(c))).alias(f"{name}_{c}") for name, test in (("coded", coded), ("ready", ready)) for c in CODES],
+               *[F.max(F.when(ready, F.col(c))).alias(c) for c in ONEHOT_NUMERIC]).head()
+    layouts = {}
+    if x[f"coded_{CODES[0]}"]:
+        layouts["duration"] = [(c, x[f"coded_{c}"] - 1) for c in CODES] + [(c, 1) for c in DURATION_NUMERIC]
+    if x[f"ready_{CODES[0]}"]:
+        layouts["delay_onehot"] = [(c, x[f"ready_{c}"]) for c in CODES] + [(c, int(x[c]) + 1) for c in ONEHOT_NUMERIC]
     rows = []
-    for feature_set, widths in [
-        ("duration", [(c, distinct[c] - 1) for c in CODES] + [(c, 1) for c in DURATION_NUMERIC]),
-        ("delay_onehot", [(c, distinct[c]) for c in CODES]
-         + [(c, int(largest[c]) + 1 if largest[c] is not None else 0) for c in ONEHOT_NUMERIC]),
-    ]:
+    for feature_set, widths in layouts.items():
         first = 0
         for name, width in widths:
             rows.append((feature_set, name, first, width))

@@ -177,7 +177,10 @@ def select_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export cleaned flights as CSV, then read the folder back inferring the types."""
     out_dir = out_dir or new_work_dir(spark, "clean-csv")
-    rows = cleaned(spark, tables_dir)
-    write_csv(rows, out_dir)
+    write_csv(cleaned(spark, tables_dir), out_dir)
+    back = read_csv(spark, out_dir)
+    if back.take(1):
+        return back
     # Without a row there is nothing to infer a type from.
-    return read_csv(spark, out_dir).select(*[F.col(f.name).cast(f.dataType) for f in rows.schema])
+    kinds = ((f.name, f.dataType.simpleString().replace("float", "double")) for f in cleaned_schema())
+    return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in kinds))

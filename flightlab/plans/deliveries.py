@@ -10,21 +10,23 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flightlab.operators import cleaning
 from flightlab.operators import deliveries as ops
-from flightlab.schema import FLIGHT_NAMES, cleaned_schema
+from flightlab.schema import FLIGHT_NAMES, FLIGHT_SCHEMA, cleaned_schema
 from flightlab.session import new_work_dir, small_result, stored
 from flightlab.sources import archives as zips
 from flightlab.sources.files import publish_csv, read_csv
 from flightlab.sources.tables import read_archives, read_flights
+from flightlab.sources.versions import commit_part, parts_of, publish, read_parts
 
 STOP_NAME = "airport.csv"
-#: Where a record came from and its field counts, which the ingested table keeps for reports.
+#: Where a record came from and its field counts, for reports.
 PROVENANCE = ["archive_name", "member", "line_no", "fields", "expected"]
+#: What names an archive; names alone may repeat.
+ARCHIVES = StructType([StructField("archive_id", LongType()), StructField("archive_name", StringType())])
 
 
 def _chosen(archives: DataFrame) -> DataFrame:
@@ -90,64 +92,53 @@ def profile_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flights table followed by every delivered record, aligned by column name.
 
-    The combined table is written to ``out_dir``: the existing flights first,
-    then the delivered records as an appended commit.  Each write lands
-    through Spark's commit protocol, so nothing already written is replaced.
+    The combined table takes the name ``out_dir`` once it is complete.
     """
     out_dir = out_dir or new_work_dir(spark, "combined-flights")
-    flights = read_flights(spark, tables_dir)
-    delivered = read_flight_files(spark, tables_dir).select(*FLIGHT_NAMES)
-    flights.write.mode("errorifexists").parquet(out_dir)
-    ops.append_by_name(delivered).write.mode("append").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*FLIGHT_NAMES)
-
-
-def _ingested(spark: SparkSession, raw_dir: str, schema: StructType) -> DataFrame | None:
-    """The raw table written so far, or None before its first commit.  The schema is given, as partition
-    names such as ``08`` would be read back as numbers and a table may hold no file yet."""
-    try:
-        return spark.read.schema(schema).parquet(raw_dir)
-    except AnalysisException:
-        return None
+    combined = ops.append_by_name(read_flights(spark, tables_dir), read_flight_files(spark, tables_dir).select(*FLIGHT_NAMES))
+    publish(spark, out_dir, combined.write.parquet)
+    return spark.read.schema(FLIGHT_SCHEMA).parquet(out_dir)
 
 
 def ingest_raw(spark: SparkSession, archives: DataFrame, raw_dir: str) -> DataFrame:
-    """Parse every archive not yet in ``raw_dir`` and add it as its own partition.
+    """Parse every archive not yet in ``raw_dir`` and add its records, in the flights layout.
 
-    Partitions are replaced whole (dynamic partition overwrite) and only
-    archives without a partition are processed, so a run stopped at any
-    point can simply be started again: no archive's rows are lost or doubled.
+    Each run adds one part: the records, the malformed lines and the archives they came from.  It belongs to the table
+    once it is complete, so a stopped run can simply be started again: no archive's rows are lost or doubled.
     """
-    schema = ops.type_records(flight_records(archives), keep=PROVENANCE).schema
-    done = _ingested(spark, raw_dir, schema)
-    todo = archives
-    if done is not None:
-        todo = archives.join(done.select("archive_name").distinct(), "archive_name", "left_anti")
-    records = ops.type_records(flight_records(todo), keep=PROVENANCE)
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archive_name").parquet(raw_dir))
-    return spark.read.schema(schema).parquet(raw_dir)
+    done = read_parts(spark, raw_dir, ARCHIVES, "archives")
+    todo = archives.join(done, ["archive_id", "archive_name"], "left_anti")
+    if not parts_of(spark, raw_dir) or todo.select("archive_id").take(1):
+        records = ops.type_records(flight_records(todo), keep=PROVENANCE).persist(StorageLevel.DISK_ONLY)
+
+        def write(part: str) -> None:
+            records.select(*FLIGHT_NAMES).write.parquet(f"{part}/records")
+            ops.malformed_lines(records).write.parquet(f"{part}/malformed_lines")
+            todo.select(*ARCHIVES.names).write.parquet(f"{part}/archives")
+
+        try:
+            commit_part(spark, raw_dir, write)
+        finally:
+            records.unpersist()
+    return read_parts(spark, raw_dir, FLIGHT_SCHEMA, "records")
 
 
 def ingest_archives(spark: SparkSession, tables_dir: str, job_dir: str | None = None,
                     csv_out: str | None = None) -> DataFrame:
     """The whole delivery job: archives → combined raw records → cleaned CSV, plus reports.
 
-    ``job_dir`` holds the resumable raw table (one partition per archive)
-    and, per run, a new ``reports-*`` folder with the malformed-line and
-    header-drift reports; the cleaned rows go to ``csv_out`` as CSV with a
-    header, which must not exist yet and appears once it is complete.  A job
-    stopped at any point can be started again with the same arguments;
-    archives already ingested are not parsed again.
+    ``job_dir`` holds the resumable raw table with the malformed lines and, per run, a new ``reports-*`` folder with the
+    header-drift report; the cleaned rows go to ``csv_out`` as CSV with a header, which must not exist yet and appears
+    once it is complete.  A job stopped at any point can be started again with the same arguments; archives already
+    ingested are not parsed again.
     """
     job_dir = job_dir or new_work_dir(spark, "ingest")
     csv_out = csv_out or new_work_dir(spark, "ingest-cleaned")
     archives = read_archives(spark, tables_dir)
     raw = ingest_raw(spark, archives, f"{job_dir}/raw")
     report_dir = f"{job_dir}/reports-{uuid.uuid4().hex[:12]}"
-    ops.malformed_lines(raw).write.parquet(f"{report_dir}/malformed_lines")
     ops.header_drift(zips.member_headers(archives, stop_name=STOP_NAME)).write.parquet(f"{report_dir}/header_drift")
-    publish_csv(cleaning.clean_flights(raw.select(*FLIGHT_NAMES)), csv_out)
+    publish_csv(cleaning.clean_flights(raw), csv_out)
     return read_csv(spark, csv_out, schema=cleaned_schema())
 
 

@@ -48,15 +48,15 @@ _WIDTHS = " UNION ALL ".join(
     + [f"SELECT 'duration', {i + 3}, '{c}', 1 FROM k" for i, c in enumerate(
         ["AirTime", "ArrDelay", "TaxiIn", "TaxiOut", "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay",
          "LateAircraftDelay"])]
-    + [f"SELECT 'delay_onehot', {i}, '{c}', k_{c} FROM k" for i, c in enumerate(["UniqueCarrier", "Origin", "Dest"])]
-    + [f"SELECT 'delay_onehot', {i + 3}, '{c}', coalesce(m_{c} + 1, 0) FROM m" for i, c in enumerate(_ONEHOT)]
+    + [f"SELECT 'delay_onehot', {i}, '{c}', k_{c} FROM m" for i, c in enumerate(["UniqueCarrier", "Origin", "Dest"])]
+    + [f"SELECT 'delay_onehot', {i + 3}, '{c}', m_{c} + 1 FROM m" for i, c in enumerate(_ONEHOT)]
 )
+_DISTINCT = ", ".join(f"count(DISTINCT {c}) AS k_{c}" for c in ("UniqueCarrier", "Origin", "Dest"))
 FEATURE_LAYOUT_SQL = f"""
-WITH c AS {_C},
-k AS (SELECT count(DISTINCT UniqueCarrier) AS k_UniqueCarrier, count(DISTINCT Origin) AS k_Origin,
-             count(DISTINCT Dest) AS k_Dest FROM c),
-m AS (SELECT {", ".join(f"CAST(max({c}) AS BIGINT) AS m_{c}" for c in _ONEHOT)} FROM c
-      WHERE least({", ".join(_ONEHOT)}) >= 0),
+WITH c AS (SELECT * FROM {_C} WHERE UniqueCarrier IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL),
+k AS (SELECT {_DISTINCT} FROM c HAVING count(*) > 0),
+m AS (SELECT {_DISTINCT}, {", ".join(f"CAST(max({c}) AS BIGINT) AS m_{c}" for c in _ONEHOT)} FROM c
+      WHERE least({", ".join(_ONEHOT)}) >= 0 HAVING count(*) > 0),
 w AS ({_WIDTHS})
 SELECT feature_set, input,
        CAST(coalesce(sum(width) OVER (PARTITION BY feature_set ORDER BY pos

@@ -14,9 +14,7 @@ from flightlab.functions.columns import hour_of_hhmm
 from flightlab.operators import aggregates as agg
 from flightlab.operators import profiling as prof
 from flightlab.operators import reference as ref
-from flightlab.operators import sampling
-from flightlab.operators import sequences
-from flightlab.operators import stats
+from flightlab.operators import connections, network, sampling, sequences, stats
 from flightlab.operators.cleaning import select_columns, usable
 from flightlab.plans.cleaning import CLEAN_FLIGHTS_SQL, USABLE_FLIGHT_PREDICATE_SQL, cleaned
 from flightlab.schema import CORRELATION_COLUMNS
@@ -383,3 +381,31 @@ def delay_recovery_by_distance(spark: SparkSession, tables_dir: str, band_miles:
     arrival delay, minutes made up in the air, and late departures that arrived on time."""
     band = (F.floor(F.col("Distance").cast("double") / band_miles) * band_miles).cast("int").alias("distance_band")
     return agg.delay_recovery_by(cleaned(spark, tables_dir), [band])
+
+
+MISSED_CONNECTIONS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM flights WHERE Origin IS NOT NULL AND Dest IS NOT NULL AND CRSElapsedTime IS NOT NULL),
+d AS (SELECT *, row_number() OVER () AS id, date_diff('day', DATE '1970-01-01', try_cast(format('{:04d}-{:02d}-{:02d}', Year, Month, DayofMonth) AS DATE)) * 1440 AS midnight
+      FROM f),
+l AS (SELECT *, midnight + CRSDepTime // 100 * 60 + CRSDepTime % 100 AS leaves, midnight + CRSArrTime // 100 * 60 + CRSArrTime % 100 AS early
+      FROM d WHERE midnight IS NOT NULL),
+s AS (SELECT *, early + 1440 * CAST(ceil((leaves + CRSElapsedTime - early - 720) / 1440.0) AS BIGINT) AS lands FROM l),
+p AS (SELECT a.Dest AS airport, a.UniqueCarrier, a.Cancelled = 1 OR a.Diverted = 1 OR b.Cancelled = 1 AS off,
+             b.leaves - a.lands - coalesce(a.ArrDelay, 0) + coalesce(b.DepDelay, 0) < 30 AS late
+      FROM s a JOIN s b ON a.Dest = b.Origin AND a.UniqueCarrier = b.UniqueCarrier AND a.id <> b.id
+                       AND b.leaves BETWEEN a.lands + 30 AND a.lands + 180)
+SELECT airport, UniqueCarrier, count(*) AS connections, count(*) FILTER (WHERE off) AS cancelled,
+       count(*) FILTER (WHERE NOT off AND late) AS missed
+FROM p GROUP BY airport, UniqueCarrier"""
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Possible connections per airport and carrier, and those broken by cancellations or missed through delays."""
+    return connections.missed_connections(read_flights(spark, tables_dir))
+
+
+def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports by their weight in the network of cleaned flights: where a disruption would reach furthest."""
+    flights = cleaned(spark, tables_dir).where("Origin is not null and Dest is not null")
+    routes = flights.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("flights"))
+    return network.pagerank(routes, "Origin", "Dest", "flights").withColumnRenamed("node", "airport")

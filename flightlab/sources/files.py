@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from flightlab.sources.versions import publish
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a folder of comma-separated part files with a header line.
@@ -21,22 +21,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def publish_csv(df: DataFrame, path: str) -> str:
-    """Write CSV as ``write_csv`` does, but let ``path`` appear only once the folder is complete.
-
-    The rows go to a hidden folder beside ``path``, which is then renamed.  After a stop, the same call
-    can therefore be made again; what the stopped run left stays in its hidden folder.
-    """
-    context = df.sparkSession.sparkContext
-    new_path = context._jvm.org.apache.hadoop.fs.Path
-    target = new_path(path)
-    files = target.getFileSystem(context._jsc.hadoopConfiguration())
-    if files.exists(target):
-        raise FileExistsError(path)
-    attempt = new_path(target.getParent(), f"_{target.getName()}-{uuid.uuid4().hex[:12]}")
-    write_csv(df, attempt.toString())
-    if files.exists(target) or not files.rename(attempt, target):
-        raise FileExistsError(f"{path} could not be published; its rows are in {attempt.toString()}")
-    return path
+    """Write CSV as ``write_csv`` does, but let ``path`` appear only once the folder is complete."""
+    return publish(df.sparkSession, path, lambda attempt: write_csv(df, attempt))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:

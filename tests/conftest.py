@@ -90,10 +90,16 @@ def rows_of_sql(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rows
 
 
+#: Spark's names of the types that SQL results have.
+KINDS = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "FLOAT": "float", "VARCHAR": "string", "BOOLEAN": "boolean"}
+
+
 def assert_matches_sql(df, tables_dir: str, sql: str, rel_tol: float = 1e-6) -> None:
-    """The DataFrame holds the same columns and the same multiset of rows as the SQL."""
+    """The DataFrame holds the same columns, types and multiset of rows as the SQL."""
     cols, expected = rows_of_sql(tables_dir, sql)
     assert df.columns == cols, (df.columns, cols)
+    kinds = [KINDS.get(str(kind)) for kind in duck(tables_dir).sql(sql).types]
+    assert [(c, kind) for (c, _), kind in zip(df.dtypes, kinds) if kind] == [x for x, kind in zip(df.dtypes, kinds) if kind]
     got = rows_of_spark(df)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from flightlab.plans import deliveries
-from flightlab.schema import FLIGHT_COLUMNS, FLIGHT_NAMES
+from flightlab.schema import FLIGHT_COLUMNS, FLIGHT_NAMES, FLIGHT_SCHEMA
+from flightlab.sources.versions import read_parts
 
 
 def _archives(tables_dir):
@@ -172,9 +173,9 @@ def test_ingest_archives_cleans_records_and_resumes(spark, sf001, tmp_path):
     expected = clean_flights(deliveries.read_flight_files(spark, sf001).select(*FLIGHT_NAMES))
     assert out.count() == expected.count()
     assert out.exceptAll(expected).count() == 0
-    raw_rows = spark.read.parquet(f"{job}/raw").count()
+    raw_rows = read_parts(spark, f"{job}/raw", FLIGHT_SCHEMA, "records").count()
     again = deliveries.ingest_archives(spark, sf001, job_dir=job, csv_out=str(tmp_path / "csv2"))
-    assert spark.read.parquet(f"{job}/raw").count() == raw_rows
+    assert read_parts(spark, f"{job}/raw", FLIGHT_SCHEMA, "records").count() == raw_rows
     assert again.count() == out.count()
     with pytest.raises(Exception):
         deliveries.ingest_archives(spark, sf001, job_dir=job, csv_out=str(tmp_path / "csv2"))
@@ -221,10 +222,10 @@ def test_ingest_resumes_after_a_partial_run(spark, sf001, tmp_path):
     job = str(tmp_path / "job")
     archives = spark.read.parquet(f"{sf001}/archives.parquet")
     first = archives.select("archive_name").orderBy("archive_name").first()[0]
-    # A run stopped after its first archive's partition was committed.
+    # A run that knew the first archive only.
     deliveries.ingest_raw(spark, archives.filter(F.col("archive_name") == first), f"{job}/raw")
     deliveries.ingest_archives(spark, sf001, job_dir=job, csv_out=str(tmp_path / "csv"))
-    raw = spark.read.parquet(f"{job}/raw").select(*FLIGHT_NAMES)
+    raw = read_parts(spark, f"{job}/raw", FLIGHT_SCHEMA, "records")
     expected = deliveries.read_flight_files(spark, sf001).select(*FLIGHT_NAMES)
     assert raw.count() == expected.count()
     assert raw.exceptAll(expected).count() == 0 and expected.exceptAll(raw).count() == 0

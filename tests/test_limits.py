@@ -81,7 +81,10 @@ def test_archives_with_number_names_all_arrive(spark, tmp_path):
     assert empty.count() == 0 and "Year" in empty.columns
     ingest_raw(spark, table([(1, "08", archive(2001))]), f"{tmp_path}/raw")
     both = ingest_raw(spark, table([(1, "08", archive(2001)), (2, "8", archive(2002))]), f"{tmp_path}/raw")
-    assert {(r["archive_name"], r["Year"]) for r in both.collect()} == {("08", 2001), ("8", 2002)}
+    assert sorted(r["Year"] for r in both.collect()) == [2001, 2002]
+    # Another archive of a known name is another archive.
+    more = ingest_raw(spark, table([(2, "8", archive(2002)), (3, "8", archive(2003))]), f"{tmp_path}/raw")
+    assert sorted(r["Year"] for r in more.collect()) == [2001, 2002, 2003]
 
 
 def test_a_last_carriage_return_without_line_feed_stays():

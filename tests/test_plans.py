@@ -57,8 +57,6 @@ def test_duplicates_group_only_candidate_rows(spark, odd):
     fast = prof.duplicate_rows(raw)
     plan = _plan(fast)
     assert "LeftSemi" in plan and "BroadcastExchange" in plan
-    # Past the candidate cap every row is grouped exactly; the rows found are the same.
-    full = prof.duplicate_rows(raw, max_candidates=0)
-    assert "LeftSemi" not in _plan(full)
-    assert sorted(map(str, fast.collect())) == sorted(map(str, full.collect()))
+    full = raw.groupBy(*raw.columns).count().where("count > 1")
+    assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
     assert fast.count() > 0
