@@ -11,9 +11,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from flightlab.plans import cleaning, deliveries, evaluation, models, profiles, project, reports, streams
+from flightlab.plans import cleaning, deliveries, evaluation, forecast, history, models, profiles, project, reports, streams
 
-MODULES = [cleaning, deliveries, evaluation, models, profiles, project, reports, streams]
+MODULES = [cleaning, deliveries, evaluation, forecast, history, models, profiles, project, reports, streams]
 
 
 def jobs() -> dict:
