@@ -134,7 +134,7 @@ def _lone_shingles(texts: DataFrame, shingle: int) -> DataFrame:
     """Per node the number of its shingles that no other node has (``lone``), where there are any.  A shingle
     that occurs once names its only owner, so one grouping finds them all."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, values in chunks(batches, "text"):
+        for part, values in chunks(batches, "text", 1 << 20):
             sets = shingle_sets(values, shingle)
             owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
             yield pa.RecordBatch.from_arrays(
@@ -215,7 +215,7 @@ def _registers(column: pa.Array) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], shingle: int, count: int) -> Iterator[pa.RecordBatch]:
-    for part, texts in chunks(batches, "text"):
+    for part, texts in chunks(batches, "text", 1 << 20):
         sets = shingle_sets(texts, shingle)
         yield pa.RecordBatch.from_arrays(
             [*(part.column(c) for c in ("id", "key", "size")), pa.array([len(s) for s in sets], pa.int64()),
@@ -288,7 +288,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: floa
     """The pairs (a, b) whose full shingle sets reach the threshold."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: tuple = (None, None)
-        for part, ours in chunks(batches, "text_a"):
+        for part, ours in chunks(batches, "text_a", 1 << 20):
             sets = shingle_sets(ours, shingle)
             good = []
             for mine, b, text in zip(sets, part.column("b").to_pylist(), part.column("text_b")):

@@ -26,7 +26,7 @@ from flightlab.llm.words import chunks
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]*")
 #: Bytes that a generation of cached words takes, about, and characters of a word too long to be kept.
-_CACHED_BYTES = 24 << 20
+_CACHED_BYTES = 12 << 20
 _LONG_WORD = 200
 
 

@@ -136,6 +136,8 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str,
             part = batch.slice(at, end - at)
             yield part, [x or b"" for x in _binary(column.slice(at, end - at))]
             at = end
+    # Workers stay for later tasks, so what this one needed goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def _binary(column: pa.Array) -> list[bytes | None]:
