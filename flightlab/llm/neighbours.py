@@ -115,7 +115,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
 
     ``fit_rows`` bounds the sample that shapes the tree (every row is filed and can be found), and
     ``calibration_queries`` the queries compared with all rows to set how many leaves are visited.  Neighbours come from
-    the visited leaves alone; a query visits more of them as long as they hold fewer than ``k`` other ids.
+    the visited leaves alone; a query visits more of them as long as they hold fewer than ``k`` other ids.  The sample only
+    tells each query a score to reach: ``k`` of its rows in the visited leaves do, so worse ones need not be returned.
     """
     spark, folder = vectors.sparkSession, new_work_dir(vectors.sparkSession, "neighbours")
     clean = lambda df: df.where(usable(vector) & F.col(id).isNotNull()).select(
@@ -143,7 +144,8 @@ def _neighbours_of_length(base: DataFrame, asked: DataFrame, count: int, longest
     sample = matrix(picked["vector"])
     tree = Tree()
     tree.grow(_lifted(sample, longest), count / max(1, len(sample)), leaf_rows, branches, np.random.default_rng(1))
-    tree = spark.sparkContext.broadcast(tree)
+    tree, known = spark.sparkContext.broadcast(tree), _known(picked, sample, tree.file(_lifted(sample, longest)))
+    shared = spark.sparkContext.broadcast(known)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
@@ -154,7 +156,7 @@ def _neighbours_of_length(base: DataFrame, asked: DataFrame, count: int, longest
     filed = spark.read.schema(filed.schema).parquet(f"{folder}/rows")
 
     tried = pick(asked, calibration_queries, max(1, asked.count()), 2).toArrow()
-    most = _leaves_needed(filed, tried, tree, longest, k, recall, schema)
+    most = _leaves_needed(filed, tried, _floors(matrix(tried["vector"]), np.asarray(tried["id"]), known, k), tree, longest, k, recall, schema)
 
     ids = np.zeros(tree.value.leaves, np.int64)
     for row in filed.groupBy("leaf").agg(F.approx_count_distinct("id").alias("n")).collect():
@@ -162,11 +164,13 @@ def _neighbours_of_length(base: DataFrame, asked: DataFrame, count: int, longest
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
-            found = [tree.value.visit(q, most, ids, 2 * k) for q in _aimed(matrix(x.column("vector")), longest)]
-            yield x.append_column("leaves", pa.array(found, pa.list_(pa.int32())))
+            rows = matrix(x.column("vector"))
+            found = [tree.value.visit(q, most, ids, 2 * k) for q in _aimed(rows, longest)]
+            yield (x.append_column("floor", pa.array(_floors(rows, np.asarray(x.column("id")), shared.value, k, found)))
+                   .append_column("leaves", pa.array(found, pa.list_(pa.int32()))))
 
-    visited = asked.mapInArrow(visits, f"id {dict(base.dtypes)['id']}, vector array<double>, leaves array<int>")
-    visited = visited.select("id", "vector", F.explode("leaves").alias("leaf"))
+    visited = asked.mapInArrow(visits, f"id {dict(base.dtypes)['id']}, vector array<double>, floor double, leaves array<int>")
+    visited = visited.select("id", "vector", "floor", F.explode("leaves").alias("leaf"))
     visited.write.parquet(f"{folder}/queries")
     visited = spark.read.schema(visited.schema).parquet(f"{folder}/queries")
 
@@ -176,11 +180,13 @@ def _neighbours_of_length(base: DataFrame, asked: DataFrame, count: int, longest
     def dealt(df: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         return (df.join(sizes, "leaf").withColumn(own, F.pmod(F.xxhash64("id", F.lit(3)), F.col(f"{own}_blocks")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-                .select("leaf", "row", "query", "id", "vector", F.lit(asks).alias("asks")))
+                .select("leaf", "row", "query", "id", "vector", (F.col("floor") if asks else F.lit(None).cast("double")).alias("floor"),
+                        F.lit(asks).alias("asks")))
 
     def search(table: pa.Table) -> pa.Table:
         asks = table["asks"]
-        return _best(table.filter(asks), table.filter(pa.compute.invert(asks)), k).drop_columns(["turn", "row"])
+        queries = table.filter(asks)
+        return _best(queries, table.filter(pa.compute.invert(asks)), k, np.asarray(queries["floor"])).drop_columns(["turn", "row"])
 
     return (dealt(filed, "row", "query", False).unionByName(dealt(visited, "query", "row", True))
             .groupBy("leaf", "row", "query").applyInArrow(search, schema))
@@ -191,8 +197,37 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """The k best ids for each query, each with its best row.  Equal
+def _known(picked: pa.Table, sample: np.ndarray, leaves: np.ndarray) -> dict[str, np.ndarray]:
+    """The sample with its leaves, one row for each id."""
+    ids, first = np.unique(np.asarray(picked["id"]), return_index=True)
+    return {"id": ids, "rows": sample[first], "leaf": leaves[first]}
+
+
+def _floors(queries: np.ndarray, own: np.ndarray, known: dict[str, np.ndarray], k: int, leaves: list[list[int]] | None = None) -> np.ndarray:
+    """A score that k other ids reach for each query, by the known rows in the leaves it visits (in all, if not given).
+    Minus infinity if those hold fewer than k ids."""
+    ids, rows, filed = known["id"], known["rows"], known["leaf"]
+    floors = np.full(len(queries), -np.inf)
+    if len(ids) < k:
+        return floors
+    longest = np.sqrt((rows * rows).sum(axis=1).max())
+    step = max(1, (1 << 20) // len(ids))
+    for at in range(0, len(queries), step):
+        some = queries[at:at + step]
+        scores = some @ rows.T
+        scores[own[at:at + step, None] == ids[None, :]] = -np.inf
+        if leaves is not None:
+            visited = np.zeros((len(some), filed.max() + 1), bool)
+            for i, found in enumerate(leaves[at:at + step]):
+                visited[i, [leaf for leaf in found if leaf <= filed.max()]] = True
+            scores[~visited[:, filed]] = -np.inf
+        # Products of matrices round otherwise than the scores returned.
+        floors[at:at + step] = np.partition(scores, -k, axis=1)[:, -k] - 1e-12 * longest * np.sqrt((some * some).sum(axis=1))
+    return floors
+
+
+def _best(queries: pa.Table, rows: pa.Table, k: int, floors: np.ndarray | None = None) -> pa.Table:
+    """The k best ids for each query, each with its best row, without scores below the query's floor.  Equal
     vectors get bit-equal scores, so that ties are seen.  ``turn`` numbers the queries and ``row`` the rows."""
     picked, owner, scores = [], [], []
     if len(queries) and len(rows):
@@ -201,14 +236,18 @@ def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         by_id = np.argsort(ids, kind="stable")
         first = np.flatnonzero(np.r_[True, ids[by_id][1:] != ids[by_id][:-1]])
         repeated = len(first) < len(ids)
-        for at in range(0, len(q), 256):
-            rough = q[at:at + 256] @ x.T
-            rough[own[at:at + 256, None] == ids[None, :]] = -np.inf
+        floors = np.full(len(q), -np.inf) if floors is None else floors
+        step = max(1, min(256, (1 << 20) // len(x)))
+        for at in range(0, len(q), step):
+            rough = q[at:at + step] @ x.T
+            rough[own[at:at + step, None] == ids[None, :]] = -np.inf
             best = np.maximum.reduceat(rough[:, by_id], first, axis=1) if repeated else rough
             last = np.partition(best, -k, axis=1)[:, -k] if k < len(first) else np.full(len(rough), -np.inf)
+            last = np.maximum(last, floors[at:at + step])
             for i, row in enumerate(rough):
                 near = np.flatnonzero((row >= last[i] - 1e-9 * (1 + abs(last[i]) if np.isfinite(last[i]) else 1)) & (row > -np.inf))
                 exact = (x[near] * q[at + i]).sum(axis=1)
+                near, exact = near[exact >= floors[at + i]], exact[exact >= floors[at + i]]
                 order = np.lexsort((ids[near], -exact))
                 if repeated:
                     order = order[np.sort(np.unique(ids[near][order], return_index=True)[1])]
@@ -222,11 +261,11 @@ def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
                      "turn": turn, "row": row})
 
 
-def _leaves_needed(filed: DataFrame, tried: pa.Table, tree, longest: float, k: int, recall: float, schema: str) -> int:
+def _leaves_needed(filed: DataFrame, tried: pa.Table, floors: np.ndarray, tree, longest: float, k: int, recall: float, schema: str) -> int:
     """How many leaves the tried queries must visit to find the wanted share of their true neighbours."""
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _best(tried, pa.Table.from_batches([batch]), k)
+            found = _best(tried, pa.Table.from_batches([batch]), k, floors)
             found = found.append_column("leaf", pa.chunked_array([batch.column("leaf")]).take(found["row"]))
             yield from found.drop_columns(["turn", "row"]).combine_chunks().to_batches()
 

@@ -18,4 +18,4 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A list column whose lists all have one length, as a matrix of doubles."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
+    return np.asarray(column.flatten(), np.float64).reshape(len(column), -1 if len(column) else 0)

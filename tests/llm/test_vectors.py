@@ -116,3 +116,8 @@ def test_every_vector_length_is_searched(spark, rows):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(none).count() == 0 and nearest_neighbours(none, none).count() == 0
+
+
+def test_vectors_without_queries(spark, rows):
+    vectors = spark.createDataFrame(rows[:30], SCHEMA)
+    assert nearest_neighbours(vectors, vectors.where("vec_id < 0")).count() == 0
