@@ -289,3 +289,20 @@ def delay_recovery_by(df: DataFrame, keys: list) -> DataFrame:
         F.count_if(late_out).alias("late_departures"),
         F.count_if(late_out & (F.col("ArrDelay") <= 0)).alias("recovered_departures"),
     )
+
+
+def rates_against_peers(df: DataFrame, unit: str, same: list[str]) -> DataFrame:
+    """Per ``unit``: its rows, those with peers, their delay rate and the mean delay rate of the peers.
+
+    A row's peers are the rows of other units with equal ``same`` columns.  Rows are counted before they are compared,
+    so the windows hold one row per unit.
+    """
+    counts = df.groupBy(*same, unit).agg(F.count(F.lit(1)).alias("n"), F.count_if(_delayed()).alias("late"))
+    place = Window.partitionBy(*same)
+    others = counts.withColumns({"peers": F.sum("n").over(place) - F.col("n"), "late_peers": F.sum("late").over(place) - F.col("late")})
+    n = F.when(F.col("peers") > 0, F.col("n"))
+    compared = F.coalesce(F.sum(n), F.lit(0))
+    return others.groupBy(unit).agg(
+        F.sum("n").alias("flights"), compared.alias("compared"),
+        F.try_divide(F.sum(F.when(n.isNotNull(), F.col("late"))).cast("double"), compared).alias("delay_rate"),
+        F.try_divide(F.sum(n * F.try_divide(F.col("late_peers").cast("double"), F.col("peers"))), compared).alias("expected_rate"))

@@ -44,7 +44,9 @@ def assign_split(df: DataFrame, weights: dict[str, float], seed: int, out: str =
     the key columns and does not depend on the layout.
     """
     total = float(sum(weights.values()))
-    u = keyed_uniform(seed, key) if key else F.rand(seed)
+    # A column of its own: in a chain of conditions, each one would draw anew.
+    df = df.withColumn("_draw", keyed_uniform(seed, key) if key else F.rand(seed))
+    u = F.col("_draw")
     expr = None
     upper = 0.0
     names = list(weights)
@@ -53,7 +55,7 @@ def assign_split(df: DataFrame, weights: dict[str, float], seed: int, out: str =
         expr = F.when(u < upper, name) if expr is None else expr.when(u < upper, name)
     last = F.lit(names[-1])
     expr = last if expr is None else expr.otherwise(last)
-    return df.withColumn(out, expr)
+    return df.withColumn(out, expr).drop("_draw")
 
 
 def train_test_split(df: DataFrame, train: float, seed: int,

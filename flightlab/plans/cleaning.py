@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlab.operators import cleaning as ops
+from flightlab.operators import repair
 from flightlab.schema import FLIGHT_NAMES, cleaned_schema
 from flightlab.session import new_work_dir
 from flightlab.sources.files import read_csv, write_csv, write_table
@@ -184,3 +185,8 @@ def clean_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | Non
     # Without a row there is nothing to infer a type from.
     kinds = ((f.name, f.dataType.simpleString().replace("float", "double")) for f in cleaned_schema())
     return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in kinds))
+
+
+def repair_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All flights with their missing measures filled where other values or the route give them, so that cleaning drops fewer."""
+    return repair.repair_flights(read_flights(spark, tables_dir))

@@ -33,14 +33,15 @@ def known_before_departure(clean: DataFrame) -> DataFrame:
                        *(F.col(c).cast("double").alias(c) for c in NUMBERS))
 
 
-def fit_forecast(rows: DataFrame, iterations: int = 100) -> PipelineModel:
+def fit_forecast(rows: DataFrame, iterations: int = 100, without: str | None = None) -> PipelineModel:
     """An unpenalised logistic regression for ``Delayed`` with its code dictionaries, all learned from ``rows``.  Null
-    and unseen categories count for nothing."""
-    indexed, encoded = [f"{c}_index" for c in CATEGORIES], [f"{c}_slots" for c in CATEGORIES]
+    and unseen categories count for nothing.  ``without`` names a fact to leave out."""
+    categories, numbers = [c for c in CATEGORIES if c != without], [c for c in NUMBERS if c != without]
+    indexed, encoded = [f"{c}_index" for c in categories], [f"{c}_slots" for c in categories]
     encoder = Pipeline(stages=[
-        StringIndexer(inputCols=CATEGORIES, outputCols=indexed, handleInvalid="keep"),
+        StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
-        VectorAssembler(inputCols=[*encoded, *NUMBERS], outputCol="features")]).fit(rows)
+        VectorAssembler(inputCols=[*encoded, *numbers], outputCol="features")]).fit(rows)
     data = persisted(encoder.transform(rows).select("features", "Delayed"))
     try:
         model = LogisticRegression(labelCol="Delayed", maxIter=iterations).fit(data)

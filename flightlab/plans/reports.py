@@ -409,3 +409,20 @@ def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     flights = cleaned(spark, tables_dir).where("Origin is not null and Dest is not null")
     routes = flights.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("flights"))
     return network.pagerank(routes, "Origin", "Dest", "flights").withColumnRenamed("node", "airport")
+
+
+CARRIER_DELAY_VS_PEERS_SQL = f"""
+WITH c AS (SELECT UniqueCarrier, Origin, Year, Month, count(*) AS n, sum(Delayed) AS late FROM {_C} WHERE Origin IS NOT NULL GROUP BY ALL),
+p AS (SELECT a.UniqueCarrier, a.n, a.late, sum(b.late) / sum(b.n) AS expected
+      FROM c a LEFT JOIN c b ON a.Origin = b.Origin AND a.Year = b.Year AND a.Month = b.Month AND a.UniqueCarrier <> b.UniqueCarrier
+      GROUP BY a.UniqueCarrier, a.Origin, a.Year, a.Month, a.n, a.late)
+SELECT UniqueCarrier, CAST(sum(n) AS BIGINT) AS flights, CAST(coalesce(sum(n) FILTER (WHERE expected IS NOT NULL), 0) AS BIGINT) AS compared,
+       CAST(sum(late) FILTER (WHERE expected IS NOT NULL) / sum(n) FILTER (WHERE expected IS NOT NULL) AS DOUBLE) AS delay_rate,
+       CAST(sum(n * expected) / sum(n) FILTER (WHERE expected IS NOT NULL) AS DOUBLE) AS expected_rate
+FROM p GROUP BY UniqueCarrier"""
+
+
+def carrier_delay_vs_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's delay rate beside that of the other carriers at the same airports in the same months."""
+    flights = cleaned(spark, tables_dir).where("Origin is not null")
+    return agg.rates_against_peers(flights, "UniqueCarrier", ["Origin", "Year", "Month"])

@@ -38,6 +38,7 @@ CASES = [
     (reports.year_month_counts, reports.YEAR_MONTH_COUNTS_SQL),
     (reports.correlation_matrix, reports.CORRELATION_MATRIX_SQL),
     (reports.airport_congestion_by_hour, reports.AIRPORT_CONGESTION_BY_HOUR_SQL),
+    (reports.carrier_delay_vs_peers, reports.CARRIER_DELAY_VS_PEERS_SQL),
     (reports.delay_rate_by_carrier, reports.DELAY_RATE_BY_CARRIER_SQL),
     (reports.delay_rate_by_origin, reports.DELAY_RATE_BY_ORIGIN_SQL),
     (reports.route_traffic, reports.ROUTE_TRAFFIC_SQL),
