@@ -18,6 +18,7 @@ from flightlab.operators import deliveries as ops
 from flightlab.schema import FLIGHT_NAMES, FLIGHT_SCHEMA, cleaned_schema
 from flightlab.session import new_work_dir, small_result, stored
 from flightlab.sources import archives as zips
+from flightlab.sources.extraction import extract_contents
 from flightlab.sources.files import publish_csv, read_csv
 from flightlab.sources.tables import read_archives, read_flights
 from flightlab.sources.versions import commit_part, parts_of, publish, read_parts
@@ -43,6 +44,11 @@ def select_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _chosen(read_archives(spark, tables_dir))
 
 
+def extract_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every file member of every archive as a file under ``out_dir``, with its length and digest."""
+    return extract_contents(read_archives(spark, tables_dir), out_dir or new_work_dir(spark, "extracted"))
+
+
 def flight_records(archives: DataFrame) -> DataFrame:
     """Raw text records of the selected members, aligned to the standard columns by header name.
 
