@@ -29,8 +29,8 @@ SORTED = 16_384
 #: Fewest buckets of records.
 BUCKETS = 64
 
-#: A piece: hashes of its gram, of all of it and of what stands left and right of the gram, the number of its document,
-#: where it starts, its length and where its gram lies in it.
+#: A piece: hashes of its gram, of all of it and of what stands left and right of the gram (0 if that is less than half of
+#: what a window holds besides the gram), the number of its document, where it starts, its length and where its gram lies in it.
 PIECE_TYPE = np.dtype([("gram", "u8"), ("whole", "u8"), ("left", "u1"), ("right", "u1"), ("doc", "i4"), ("start", "i4"),
                        ("length", "u1"), ("at", "u1"), ("state", "u1")])
 OPEN, COVERED, FREQUENT, MIXED = range(4)
@@ -58,22 +58,6 @@ class Hashes:
     def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         return (self.prefix[start + length] - self.prefix[start]) * self._powers[1][start]
 
-    def common(self, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-        """How many bytes, up to ``most``, the suffixes from a and b have in common, by binary search."""
-        found = np.zeros(len(a), np.int64)
-        step = 1 << most.bit_length() - 1
-        while step:
-            longer = np.minimum(found + step, most)
-            found = np.where(self.of(a, longer) == self.of(b, longer), longer, found)
-            step >>= 1
-        return found
-
-    def compare(self, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-        """Below, at or above 0 as the ``most`` bytes from a come before, equal or follow those from b."""
-        same = self.common(a, b, most)
-        last = np.minimum(same, most - 1)
-        return np.where(same == most, 0, self.data[a + last].astype(np.int16) - self.data[b + last])
-
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -81,32 +65,30 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def sort_suffixes(hashes: Hashes, starts: np.ndarray, group: np.ndarray, width: int) -> np.ndarray:
-    """The order of ``starts`` by the ``width`` bytes from each, within each group (groups lie together).
+    """The order of ``starts`` by the ``width`` bytes from each, within each group (groups lie together)."""
+    return _sorted_suffixes(hashes.data, starts, group, width)[0]
+
+
+def _sorted_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``starts`` by the ``width`` bytes from each, within each group (groups lie together), and which
+    of them in that order agree with the one before in all these bytes.
 
-    A merge sort of all groups at once: every start finds its place in the run beside its own by binary search,
-    and two suffixes are compared by the length of their common extension.
+    The bytes are compared eight at a time, as numbers.  Each pass goes on with those suffixes only that still agree
+    with another one of their group, so most leave after the first.
     """
-    order = np.arange(len(starts))
-    new = np.r_[True, group[1:] != group[:-1]] if len(group) else np.empty(0, bool)
-    first = np.flatnonzero(new)
-    sizes = np.diff(np.r_[first, len(group)])
-    first, size = np.repeat(first, sizes), np.repeat(sizes, sizes)
-    run = 1
-    while run < sizes.max(initial=0):
-        live = np.flatnonzero(size > run)
-        x, begin, end = order[live], first[live], first[live] + size[live]
-        block = (live - begin) // run
-        low = np.minimum(begin + (block ^ 1) * run, end)
-        high, origin, left = np.minimum(low + run, end), low.copy(), block % 2 == 0
-        while len(open_ := np.flatnonzero(low < high)):
-            middle = (low[open_] + high[open_]) // 2
-            sign = hashes.compare(starts[order[middle]], starts[x[open_]], width)
-            before = (sign < 0) | (sign == 0) & ~left[open_]
-            low[open_[before]] = middle[before] + 1
-            high[open_[~before]] = middle[~before]
-        order[begin + block // 2 * 2 * run + (live - begin) % run + low - origin] = x
-        run *= 2
-    return order
+    words = np.ndarray(max(0, len(data) - 7), ">u8", np.ascontiguousarray(data), strides=(1,))
+    order, same = np.arange(len(starts)), np.zeros(len(starts), bool)
+    live, tied = order.copy(), group
+    for at in [*range(0, width - 8, 8), width - 8]:
+        x = order[live]
+        word = words[starts[x] + at].astype(np.uint64)
+        by = np.lexsort((word, tied))
+        order[live], word = x[by], word[by]
+        new = np.r_[True, (tied[1:] != tied[:-1]) | (word[1:] != word[:-1])][:len(live)]
+        more = ~(new & np.r_[new[1:], True][:len(live)])
+        live, tied, new = live[more], np.cumsum(new)[more], new[more]
+    same[live] = ~new
+    return order, same
 
 
 def remove_earlier_passages(docs: DataFrame, window: int = 50, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,7 +175,8 @@ def pieces_of(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     out["gram"], out["start"], out["length"], out["at"] = grams[gram], start - np.r_[0, ends][owner], length, gram - start
     side = (window - GRAM) // 2
     before, after = np.minimum(gram - start, side), np.minimum(start + length - gram - GRAM, side)
-    out["left"], out["right"] = (_mixed(x) & np.uint64(255) for x in (hashes.of(gram - before, before), hashes.of(gram + GRAM, after)))
+    for name, at, held in (("left", gram - before, before), ("right", gram + GRAM, after)):
+        out[name] = np.where(held == side, _mixed(hashes.of(at, held)) % np.uint64(255) + np.uint64(1), 0)
     out["whole"] = _mixed(hashes.of(start, length) + (length * 256 + gram - start).astype(np.uint64) * np.uint64(_BASE))
     return out, owner
 
@@ -250,8 +233,12 @@ def _settle(table: pa.Table) -> pa.Table:
     frequent = np.maximum.reduceat(pieces["state"] == FREQUENT, np.flatnonzero(gram))[turn]
     shared = np.zeros(len(pieces), bool)
     for side in ("left", "right"):
-        by = np.argsort(turn * 256 + pieces[side], kind="stable")
-        key = (turn * 256 + pieces[side])[by]
+        held = np.flatnonzero(pieces[side])
+        if not len(held):
+            continue
+        key = turn[held] * 256 + pieces[side][held]
+        order = np.argsort(key, kind="stable")
+        by, key = held[order], key[order]
         new = np.r_[True, key[1:] != key[:-1]]
         differ = [np.minimum.reduceat(x[by], np.flatnonzero(new)) < np.maximum.reduceat(x[by], np.flatnonzero(new)) for x in (own, pieces["whole"])]
         shared[by] |= (differ[0] & differ[1])[np.cumsum(new) - 1]
@@ -344,8 +331,7 @@ def _sorted_windows(table: pa.Table, window: int) -> tuple[np.ndarray, np.ndarra
     """All windows of segments that are sorted by gram: the segment and the place of each, whether a smaller document
     has an equal one here, and its hash.
 
-    Equal windows have the same gram in the same place, so only suffixes that agree in both are sorted.  Neighbours
-    whose hashes agree are compared byte by byte; should one pair differ, the bytes themselves are sorted.
+    Equal windows have the same gram in the same place, so only suffixes that agree in both are sorted.
     """
     grams, ids, at = (np.asarray(table[c]) for c in ("gram", "id", "at"))
     segments = table["segment"].to_pylist()
@@ -358,16 +344,9 @@ def _sorted_windows(table: pa.Table, window: int) -> tuple[np.ndarray, np.ndarra
     owner, place = owner[by], place[by]
     starts, away, grams = (np.cumsum(lengths) - lengths)[owner] + place, at[owner] - place, grams[owner]
     group = np.cumsum(np.r_[True, (grams[1:] != grams[:-1]) | (away[1:] != away[:-1])])
-    order = sort_suffixes(hashes, starts, group, window)
-    near = group[1:] == group[:-1]
-    same = near & (hashes.common(starts[order][1:], starts[order][:-1], window) == window)
-    view = np.lib.stride_tricks.sliding_window_view(hashes.data, window)
-    pairs = np.flatnonzero(same)
-    if not (view[starts[order[pairs + 1]]] == view[starts[order[pairs]]]).all():
-        order = np.lexsort((*view[starts].T[::-1], group))
-        same = near & (view[starts[order[1:]]] == view[starts[order[:-1]]]).all(axis=1)
+    order, same = _sorted_suffixes(hashes.data, starts, group, window)
     owner, place, starts = owner[order], place[order], starts[order]
-    new = np.r_[True, ~same]
+    new = ~same
     least = np.minimum.reduceat(ids[owner], np.flatnonzero(new))[np.cumsum(new) - 1]
     return owner, place, ids[owner] > least, hashes.of(starts, window)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightlab.llm import suffixes
@@ -81,3 +82,13 @@ def test_suffixes_sort_like_their_bytes():
     order = sort_suffixes(Hashes(data), starts, group, 50)
     plain = sorted(range(3900), key=lambda i: (group[i], data[starts[i]:starts[i] + 50].tobytes(), i))
     assert order.tolist() == plain
+
+
+def test_texts_that_share_less_than_a_window_are_not_sorted():
+    draw = random.Random(4)
+    texts = ["the same signal again" + "".join(draw.choices("abcdefghijklmnop", k=40)) for _ in range(12)]
+    rows = pa.RecordBatch.from_pydict({"id": list(range(12)), "tag": pa.array([0] * 12, pa.int32()), "text": texts})
+    packed = pa.Table.from_batches(suffixes._cut(iter([rows]), 50, 1))
+    grams = suffixes.pieces_of([t.encode() for t in texts], 50)[0]["gram"]
+    assert len(set(grams.tolist())) < len(grams)
+    assert suffixes._settle(packed).num_rows == 0
