@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by inner product through a hierarchical k-means tree.
 
 The tree is fitted on a bounded sample; every row is then filed under a leaf.  A query visits leaves
-best bin first: a priority queue holds the open branches by their distance.  How many leaves a query
+best bin first: of the open branches, the one with the nearest centre comes next.  How many leaves a query
 visits is calibrated: it grows until sample queries find the wanted share of their true neighbours.
+
+Leaves that lie together in the tree form sections.  A query travels once to each section in which it visits a leaf,
+with a list of these leaves, so what is moved does not grow with the number of leaves visited.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from flightlab.llm.vectors import matrix, usable
 from flightlab.session import new_work_dir
 
-#: Rows of a leaf and queries of a leaf that one task compares at most, about.
-BLOCK = 4096
+#: Rows and queries of a section that one task compares at most, about, and the fewest rows worth a section.
+BLOCK, FEWEST = 65_536, 4096
 
 
 @dataclass
@@ -63,20 +65,31 @@ class Tree:
                 todo += [(child, at[near == k]) for k, child in enumerate(self.children[node])]
         return out
 
-    def visit(self, query: np.ndarray, most: int, ids: np.ndarray | None = None, least: int = 0) -> list[int]:
-        """The first ``most`` leaves for a query, best bin first, and further ones until they hold ``least`` ids
-        (``ids`` has those of each leaf)."""
-        found, open_nodes, seen = [], [(0.0, 0)], 0
-        while open_nodes and (len(found) < most or seen < least):
-            _, node = heapq.heappop(open_nodes)
+    def away(self, queries: np.ndarray) -> np.ndarray:
+        """A number for each query and leaf that grows in the order of visits: the largest distance to a centre on the
+        way to the leaf, as that branch opens last, and among equals the distance to the leaf itself."""
+        out = np.zeros((len(queries), self.leaves))
+        todo = [(0, np.zeros(len(queries)), np.zeros(len(queries)))]
+        while todo:
+            node, reached, last = todo.pop()
             if self.leaf[node] >= 0:
-                found.append(self.leaf[node])
-                seen += ids[self.leaf[node]] if ids is not None else 0
+                out[:, self.leaf[node]] = reached + 1e-9 * last
             else:
-                away = ((self.centres[node] - query) ** 2).sum(axis=1)
-                for distance, child in zip(away.tolist(), self.children[node]):
-                    heapq.heappush(open_nodes, (distance, child))
-        return found
+                centres = self.centres[node]
+                away = (queries * queries).sum(axis=1)[:, None] - 2 * queries @ centres.T + (centres * centres).sum(axis=1)
+                todo += [(child, np.maximum(reached, away[:, k]), away[:, k]) for k, child in enumerate(self.children[node])]
+        return out
+
+    def visits(self, queries: np.ndarray, most: int, ids: np.ndarray, least: int) -> np.ndarray:
+        """Which leaves each query visits: the first ``most``, and further ones until they hold ``least`` ids (``ids``
+        has those of each leaf)."""
+        away, out = self.away(queries), np.zeros((len(queries), self.leaves), bool)
+        most = min(most, self.leaves)
+        np.put_along_axis(out, np.argpartition(away, most - 1, axis=1)[:, :most], True, axis=1)
+        for i in np.flatnonzero(out @ ids < least):
+            order = np.argsort(away[i], kind="stable")
+            out[i, order[:np.searchsorted(np.cumsum(ids[order]), least) + 1]] = True
+        return out
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -119,11 +132,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
     tells each query a score to reach: ``k`` of its rows in the visited leaves do, so worse ones need not be returned.
     """
     spark, folder = vectors.sparkSession, new_work_dir(vectors.sparkSession, "neighbours")
+    # Single precision travels as it is; all products are taken in double precision.
+    kind = "array<float>" if {dict(df.dtypes)[vector] for df in (vectors, queries)} == {"array<float>"} else "array<double>"
     clean = lambda df: df.where(usable(vector) & F.col(id).isNotNull()).select(
-        F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+        F.col(id).alias("id"), F.col(vector).cast(kind).alias("vector"))
     base, asked = clean(vectors), clean(queries)
     lengths = base.groupBy(F.size("vector").alias("length")).agg(
-        F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("square"))
+        F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))).alias("square"))
     found = [_neighbours_of_length(base.where(F.size("vector") == x["length"]), asked.where(F.size("vector") == x["length"]),
                                    x["n"], float(np.sqrt(x["square"])), f"{folder}/{x['length']}", k, recall, fit_rows,
                                    calibration_queries, leaf_rows, branches) for x in lengths.orderBy("length").collect()]
@@ -138,7 +153,8 @@ def _neighbours_of_length(base: DataFrame, asked: DataFrame, count: int, longest
     """The neighbours found among ``count`` vectors of one length: the k best for each query and more, some of them
     repeated."""
     spark = base.sparkSession
-    schema = f"query_id {dict(base.dtypes)['id']}, id {dict(base.dtypes)['id']}, score double"
+    kinds = dict(base.dtypes)
+    schema = f"query_id {kinds['id']}, id {kinds['id']}, score double"
     pick = lambda df, n, of, seed: df.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 30)) < int(min(1, 1.2 * n / of) * (1 << 30))).limit(n)
     picked = pick(base, fit_rows, count, 1).toArrow()
     sample = matrix(picked["vector"])
@@ -151,45 +167,108 @@ def _neighbours_of_length(base: DataFrame, asked: DataFrame, count: int, longest
         for x in batches:
             yield x.append_column("leaf", pa.array(tree.value.file(_lifted(matrix(x.column("vector")), longest))))
 
-    filed = base.mapInArrow(file, f"id {dict(base.dtypes)['id']}, vector array<double>, leaf int")
+    filed = base.mapInArrow(file, f"id {kinds['id']}, vector {kinds['vector']}, leaf int")
     filed.write.parquet(f"{folder}/rows")
     filed = spark.read.schema(filed.schema).parquet(f"{folder}/rows")
 
     tried = pick(asked, calibration_queries, max(1, asked.count()), 2).toArrow()
     most = _leaves_needed(filed, tried, _floors(matrix(tried["vector"]), np.asarray(tried["id"]), known, k), tree, longest, k, recall, schema)
 
-    ids = np.zeros(tree.value.leaves, np.int64)
-    for row in filed.groupBy("leaf").agg(F.approx_count_distinct("id").alias("n")).collect():
-        ids[row["leaf"]] = row["n"]
+    ids, rows = np.zeros(tree.value.leaves, np.int64), np.zeros(tree.value.leaves, np.int64)
+    for leaf, n, distinct in filed.groupBy("leaf").agg(F.count("*"), F.approx_count_distinct("id")).collect():
+        rows[leaf], ids[leaf] = n, distinct
+    section_rows = min(BLOCK, max(FEWEST, count // (4 * spark.sparkContext.defaultParallelism)))
+    section = np.unique((np.cumsum(rows) - rows) // section_rows, return_inverse=True)[1]
+    first = np.flatnonzero(np.r_[True, section[1:] != section[:-1]])
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for x in batches:
-            rows = matrix(x.column("vector"))
-            found = [tree.value.visit(q, most, ids, 2 * k) for q in _aimed(rows, longest)]
-            yield (x.append_column("floor", pa.array(_floors(rows, np.asarray(x.column("id")), shared.value, k, found)))
-                   .append_column("leaves", pa.array(found, pa.list_(pa.int32()))))
-
-    visited = asked.mapInArrow(visits, f"id {dict(base.dtypes)['id']}, vector array<double>, floor double, leaves array<int>")
-    visited = visited.select("id", "vector", "floor", F.explode("leaves").alias("leaf"))
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                x = batch.slice(at, 1024)
+                asking = matrix(x.column("vector"))
+                found = tree.value.visits(_aimed(asking, longest), most, ids, 2 * k)
+                x = x.append_column("floor", pa.array(_floors(asking, np.asarray(x.column("id")), shared.value, k, found)))
+                for number, leaves in enumerate(np.split(found, first[1:], axis=1)):
+                    some = np.flatnonzero(leaves.any(axis=1))
+                    packed = pa.array([row.tobytes() for row in np.packbits(leaves[some], axis=1)], pa.binary())
+                    yield (x.take(pa.array(some)).append_column("section", pa.array(np.full(len(some), number, np.int32)))
+                           .append_column("leaves", packed))
+
+    visited = asked.mapInArrow(visits, f"id {kinds['id']}, vector {kinds['vector']}, floor double, section int, leaves binary")
     visited.write.parquet(f"{folder}/queries")
     visited = spark.read.schema(visited.schema).parquet(f"{folder}/queries")
 
-    blocks = lambda df, name: df.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    sizes = blocks(filed, "row_blocks").join(blocks(visited, "query_blocks"), "leaf")
+    asking = dict(visited.groupBy("section").count().collect())
+    held = np.bincount(section, weights=rows)
+    # A section exceeds its size by a leaf at most; only one with a very large leaf is cut.
+    sizes = spark.createDataFrame([(i, int(np.ceil(held[i] / (2 * BLOCK))), int(np.ceil(n / BLOCK))) for i, n in asking.items() if held[i]],
+                                  "section int, row_blocks int, query_blocks int")
+    sections = spark.createDataFrame(list(enumerate(section.tolist())), "leaf int, section int")
 
     def dealt(df: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
-        return (df.join(sizes, "leaf").withColumn(own, F.pmod(F.xxhash64("id", F.lit(3)), F.col(f"{own}_blocks")).cast("int"))
+        return (df.join(F.broadcast(sizes), "section").withColumn(own, F.pmod(F.xxhash64("id", F.lit(3)), F.col(f"{own}_blocks")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-                .select("leaf", "row", "query", "id", "vector", (F.col("floor") if asks else F.lit(None).cast("double")).alias("floor"),
+                .select("section", "row", "query", "id", "vector", *(F.col(c) if c in df.columns else F.lit(None).cast(kind).alias(c)
+                                                                     for c, kind in (("leaf", "int"), ("floor", "double"), ("leaves", "binary"))),
                         F.lit(asks).alias("asks")))
 
     def search(table: pa.Table) -> pa.Table:
         asks = table["asks"]
-        queries = table.filter(asks)
-        return _best(queries, table.filter(pa.compute.invert(asks)), k, np.asarray(queries["floor"])).drop_columns(["turn", "row"])
+        return _best_visited(table.filter(asks), table.filter(pa.compute.invert(asks)), k, int(first[table["section"][0].as_py()]))
+
+    return (dealt(filed.join(F.broadcast(sections), "leaf"), "row", "query", False).unionByName(dealt(visited, "query", "row", True))
+            .groupBy("section", "row", "query").applyInArrow(search, schema))
 
-    return (dealt(filed, "row", "query", False).unionByName(dealt(visited, "query", "row", True))
-            .groupBy("leaf", "row", "query").applyInArrow(search, schema))
+
+def _best_visited(queries: pa.Table, rows: pa.Table, k: int, first: int) -> pa.Table:
+    """The k best ids for each query among the rows in the leaves it visits, each with its best row, without scores below
+    the query's floor.  Bit i of a query's ``leaves`` stands for leaf ``first`` + i."""
+    turns, found, scores = [], [], []
+    if len(queries) and len(rows):
+        rows = rows.sort_by("leaf")
+        x, ids, leaf = matrix(rows["vector"]), np.asarray(rows["id"]), np.asarray(rows["leaf"])
+        starts = np.flatnonzero(np.r_[True, leaf[1:] != leaf[:-1]])
+        for at in range(0, len(queries), FEWEST):
+            some = queries.slice(at, FEWEST)
+            q, own, floors = matrix(some["vector"]), np.asarray(some["id"]), np.asarray(some["floor"])
+            visited = np.unpackbits(np.frombuffer(b"".join(some["leaves"].to_pylist()), np.uint8).reshape(len(q), -1), axis=1).astype(bool)
+            # Products of matrices round otherwise than the scores returned.
+            rough_floors = floors - 1e-9 * (1 + np.where(np.isfinite(floors), np.abs(floors), 0))
+            best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+            waiting, count = [best], 0
+            for start, end in zip(starts, np.r_[starts[1:], len(x)]):
+                asks = np.flatnonzero(visited[:, leaf[start] - first])
+                step = max(1, (1 << 20) // max(1, len(asks)))
+                for low in range(start, end, step):
+                    i, j = np.nonzero(q[asks] @ x[low:min(end, low + step)].T >= rough_floors[asks, None])
+                    i, j = asks[i], j + low
+                    exact = np.concatenate([(x[j[s:s + BLOCK]] * q[i[s:s + BLOCK]]).sum(axis=1) for s in range(0, len(i), BLOCK)] or [np.empty(0)])
+                    keep = (exact >= floors[i]) & (ids[j] != own[i])
+                    waiting.append([i[keep], j[keep], exact[keep]])
+                    count += len(waiting[-1][0])
+                    if count > 1 << 20:
+                        waiting, count = [_first(waiting, ids, k)], 0
+            i, j, exact = _first(waiting, ids, k)
+            turns.append(i + at)
+            found.append(j)
+            scores.append(exact)
+    join = lambda parts, kind: pa.array(np.concatenate(parts) if parts else np.empty(0, kind))
+    return pa.table({"query_id": queries["id"].take(join(turns, np.int64)), "id": rows["id"].take(join(found, np.int64)),
+                     "score": join(scores, np.float64)})
+
+
+def _first(parts: list[list[np.ndarray]], ids: np.ndarray, k: int) -> list[np.ndarray]:
+    """Of all (query, row, score), the k best ids of each query, ties to the smaller id, each with its best row."""
+    i, j, score = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((-score, ids[j], i))
+    i, j, score = i[order], j[order], score[order]
+    new = np.r_[True, (i[1:] != i[:-1]) | (ids[j[1:]] != ids[j[:-1]])][:len(i)]
+    i, j, score = i[new], j[new], score[new]
+    order = np.lexsort((-score, i))
+    i, j, score = i[order], j[order], score[order]
+    start = np.flatnonzero(np.r_[True, i[1:] != i[:-1]][:len(i)])
+    near = np.arange(len(i)) - np.repeat(start, np.diff(np.r_[start, len(i)])) < k
+    return [i[near], j[near], score[near]]
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -203,7 +282,7 @@ def _known(picked: pa.Table, sample: np.ndarray, leaves: np.ndarray) -> dict[str
     return {"id": ids, "rows": sample[first], "leaf": leaves[first]}
 
 
-def _floors(queries: np.ndarray, own: np.ndarray, known: dict[str, np.ndarray], k: int, leaves: list[list[int]] | None = None) -> np.ndarray:
+def _floors(queries: np.ndarray, own: np.ndarray, known: dict[str, np.ndarray], k: int, visited: np.ndarray | None = None) -> np.ndarray:
     """A score that k other ids reach for each query, by the known rows in the leaves it visits (in all, if not given).
     Minus infinity if those hold fewer than k ids."""
     ids, rows, filed = known["id"], known["rows"], known["leaf"]
@@ -216,11 +295,8 @@ def _floors(queries: np.ndarray, own: np.ndarray, known: dict[str, np.ndarray],
         some = queries[at:at + step]
         scores = some @ rows.T
         scores[own[at:at + step, None] == ids[None, :]] = -np.inf
-        if leaves is not None:
-            visited = np.zeros((len(some), filed.max() + 1), bool)
-            for i, found in enumerate(leaves[at:at + step]):
-                visited[i, [leaf for leaf in found if leaf <= filed.max()]] = True
-            scores[~visited[:, filed]] = -np.inf
+        if visited is not None:
+            scores[~visited[at:at + step][:, filed]] = -np.inf
         # Products of matrices round otherwise than the scores returned.
         floors[at:at + step] = np.partition(scores, -k, axis=1)[:, -k] - 1e-12 * longest * np.sqrt((some * some).sum(axis=1))
     return floors
@@ -275,7 +351,7 @@ def _leaves_needed(filed: DataFrame, tried: pa.Table, floors: np.ndarray, tree,
         F.max("score").alias("score"), F.max_by("leaf", "score").alias("leaf"))
     true = _ranked(found, k).select("query_id", "leaf").collect()
     turns = {}
-    for query, vector in zip(tried["id"].to_pylist(), _aimed(matrix(tried["vector"]), longest)):
-        turns[query] = {leaf: turn for turn, leaf in enumerate(tree.value.visit(vector, tree.value.leaves), 1)}
-    needed = sorted(turns[row["query_id"]][row["leaf"]] for row in true)
+    for query, away in zip(tried["id"].to_pylist(), tree.value.away(_aimed(matrix(tried["vector"]), longest))):
+        turns[query] = np.argsort(np.argsort(away, kind="stable")) + 1
+    needed = sorted(int(turns[row["query_id"]][row["leaf"]]) for row in true)
     return needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))] if needed else 1
