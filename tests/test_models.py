@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from flightlab.ml import models as fitting
 from flightlab.plans import models
 from flightlab.plans.cleaning import cleaned
 from flightlab.schema import CODES, DURATION_NUMERIC
@@ -160,3 +161,11 @@ def test_saved_models_score_unseen_and_out_of_range_values(spark, sf0001, tmp_pa
                               [100.0, 5.0, -1.0, 15.0, 0.0, 0.0, 0.0, 0.0, 0.0])), rel=1e-9)
     scored = models.score_delays_on(rows, delay_dir).first()
     assert 0.0 <= scored["probability"] <= 1.0 and scored["prediction"] in (0.0, 1.0)
+
+
+def test_training_tables_are_spread_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "PART_ROWS", 500)
+    data = fitting.persisted(spark.range(0, 20_000, 1, 2))
+    sizes = data.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    data.unpersist()
+    assert len(sizes) >= 40 and sum(sizes) == 20_000 and max(sizes) < 1000
