@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightlab.llm.components import connected_components
 from flightlab.llm.embeddings import near_duplicate_vectors, similar
-from flightlab.llm.neighbours import nearest_neighbours
+from flightlab.llm.neighbours import _best_visited, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int, links string"
 
@@ -121,3 +122,16 @@ def test_empty_tables(spark):
 def test_vectors_without_queries(spark, rows):
     vectors = spark.createDataFrame(rows[:30], SCHEMA)
     assert nearest_neighbours(vectors, vectors.where("vec_id < 0")).count() == 0
+
+
+def test_one_copy_of_a_query_searches_all_its_leaves_in_a_section():
+    draw = np.random.default_rng(6)
+    x, leaf = draw.normal(size=(90, 4)), np.repeat([5, 6, 7], 30)
+    rows = pa.table({"id": np.arange(90), "vector": x.tolist(), "leaf": leaf})
+    visited = np.array([[1, 0, 1], [0, 1, 0]], bool)
+    queries = pa.table({"id": [3, 500], "vector": x[[3, 40]].tolist(), "floor": [-np.inf, -np.inf],
+                        "leaves": pa.array([v.tobytes() for v in np.packbits(visited, axis=1)], pa.binary())})
+    found = _best_visited(queries, rows, 8, 5).to_pydict()
+    for own, vector, leaves in ((3, x[3], (5, 7)), (500, x[40], (6,))):
+        near = sorted((i for i in range(90) if leaf[i] in leaves and i != own), key=lambda i: -(x[i] @ vector))[:8]
+        assert [i for q, i in zip(found["query_id"], found["id"]) if q == own] == near
