@@ -197,12 +197,15 @@ def duplicate_rows(df: DataFrame, out: str = "copies") -> DataFrame:
     (combined on the map side): a row whose hash occurs once cannot be
     repeated.  Only rows that carry a repeated hash reach the exact grouping
     by all columns, which also sorts out hash collisions.  The repeated
-    hashes stay a distributed table, at any number of them.
+    hashes are written to the shared folder first, so the join knows how many
+    they are: few go to every task and no other row moves; many are met by one
+    shuffle of the rows, and the grouping, which starts with the hash, needs
+    no further one.
     """
     row_hash = F.xxhash64(*df.columns)
     repeated = df.groupBy(row_hash.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h")
-    candidates = df.withColumn("_h", row_hash).join(repeated, "_h", "left_semi").select(*df.columns)
-    return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(out)).filter(F.col(out) >= 2)
+    candidates = df.withColumn("_h", row_hash).join(stored(repeated, "repeated-hashes"), "_h", "left_semi")
+    return candidates.groupBy("_h", *df.columns).agg(F.count(F.lit(1)).alias(out)).filter(F.col(out) >= 2).drop("_h")
 
 
 def registration_problems(tail: Column, max_length: int = 10) -> dict[str, Column]:

@@ -26,6 +26,18 @@ def test_duplicate_rows_of_nulls_and_copies(spark):
     assert {tuple(r) for r in got} == {(1, "a", 2), (None, None, 3)}
 
 
+def test_few_repeated_rows_move_no_other_row(spark):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        found = duplicate_rows(spark.range(50_000).select(F.greatest("id", F.lit(3)).alias("x"), F.lit("a").alias("y")))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [tuple(r) for r in found.collect()] == [(3, "a", 4)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_folds_do_not_depend_on_partitions(spark):
     rows = spark.range(300).select(
         array_to_vector(F.array((F.col("id") % 17).cast("double"), (F.col("id") % 5).cast("double"))).alias("features"),
