@@ -126,6 +126,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
         return pa.StructArray.from_arrays([pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
                                           names=["lang_pred", "score"])
 
+    # Otherwise a filter on the prediction would predict once more, in a second Python worker of each task.
+    predict = predict.asNondeterministic()
     return docs.select(*kept, predict(F.col(text)).alias("_found")).select(*kept, "_found.*")
 
 

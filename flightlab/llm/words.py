@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
 _PIECE = 1 << 20
@@ -129,7 +130,8 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str,
     their texts as bytes; a null text is empty."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
-        sizes = np.cumsum([0, *(len(x) if x is not None else 0 for x in _binary(column))])
+        # Only the texts of one slice at a time become Python objects.
+        sizes = np.cumsum([0, *pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)])
         at = 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(sizes, sizes[at] + limit, side="right")) - 1)

@@ -136,6 +136,12 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert np.mean([r["lang"] == r["lang_pred"] for r in found]) > 0.98
 
 
+def test_a_filter_on_the_language_predicts_no_text_twice(spark, odd_rows):
+    docs = table(spark, odd_rows)
+    known = predict_languages(docs, fit_languages(docs)).where("lang_pred != 'und'").select("doc_id", "lang_pred")
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_languages_of_odd_rows(spark, odd_rows):
     docs = table(spark, odd_rows)
     found = predict_languages(docs, fit_languages(docs)).collect()
