@@ -46,6 +46,22 @@ def test_folds_do_not_depend_on_partitions(spark):
     assert np.array(first) == pytest.approx(np.array(second), rel=1e-9)
 
 
+def test_a_grid_search_reads_its_rows_a_few_times_only(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(2000, numPartitions=4).selectExpr("double(id % 17) a", "double(id % 5) b", "double(id % 17 * 2 + hash(id) % 3) label")
+    seen = rows.mapInArrow(count, rows.schema).select(array_to_vector(F.array("a", "b")).alias("features"), "label")
+    points, best, model = cross_validate(seen, "label")
+    assert read.value < 10 * 2000
+    direct = fit_linear(rows.select(array_to_vector(F.array("a", "b")).alias("features"), "label"), "label", *points[best][:2])
+    assert [model.intercept, *model.coefficients] == pytest.approx([direct.intercept, *direct.coefficients], rel=1e-6, abs=1e-6)
+
+
 def test_wide_regressions_reach_least_squares(spark):
     width = 4200
     rows = spark.range(3 * width).select(
