@@ -11,10 +11,10 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.ml.models import persisted, save_model
+from flightlab.ml.models import save_model
 from flightlab.operators.sampling import assign_split
 from flightlab.plans.cleaning import cleaned
-from flightlab.plans.forecast import CATEGORIES, NUMBERS, area_by_group, fit_forecast, known_before_departure
+from flightlab.plans.forecast import CATEGORIES, NUMBERS, area_by_group, fit_forecast, forecast_rows, known_before_departure
 from flightlab.session import new_work_dir, stored
 
 SPLIT = {"train": 0.7, "calibrate": 0.15, "test": 0.15}
@@ -73,25 +73,22 @@ def drivers(clean: DataFrame, threads: int = 4) -> DataFrame:
     All fits see earlier years only.  Both areas are null if either side has one label only; with a single year there are
     no rows.
     """
-    spark, rows = clean.sparkSession, persisted(known_before_departure(clean))
+    spark, known = clean.sparkSession, known_before_departure(clean)
     facts = {("CRSDepHour" if c == "Hour" else c): c for c in [*CATEGORIES, *NUMBERS]}
-    try:
-        years = rows.where("Year is not null").groupBy("Year").agg(F.count(F.lit(1)).alias("n"), F.sum("Delayed").alias("late")).orderBy("Year").collect()
-        report = lambda areas: spark.createDataFrame([(f, areas.get(""), areas.get(f)) for f in facts if len(years) > 1],
-                                                     "feature string, auc double, auc_without double")
-        if not 0 < sum(y["late"] for y in years[:-1]) < sum(y["n"] for y in years[:-1]):
-            return report({})
-        latest = years[-1]["Year"]
-
+    years = known.where("Year is not null").groupBy("Year").agg(F.count(F.lit(1)).alias("n"), F.sum("Delayed").alias("late")).orderBy("Year").collect()
+    report = lambda areas: spark.createDataFrame([(f, areas.get(""), areas.get(f)) for f in facts if len(years) > 1],
+                                                 "feature string, auc double, auc_without double")
+    if not 0 < sum(y["late"] for y in years[:-1]) < sum(y["n"] for y in years[:-1]):
+        return report({})
+    latest = years[-1]["Year"]
+    with forecast_rows(known) as table:
         def scores(left_out: str) -> DataFrame:
-            model = fit_forecast(rows.where(F.col("Year") < latest), without=facts.get(left_out))
-            scored = model.transform(rows.where(F.col("Year") == latest))
+            model = table.fit(F.col("group") < latest, without=facts.get(left_out))
+            scored = model.transform(table.rows.where(F.col("group") == latest))
             return stored(scored.select(F.lit(left_out).alias("feature"), "Delayed", vector_to_array("probability")[1].alias("score")), "scores")
 
         with ThreadPool(threads) as pool:
             found = pool.map(scores, ["", *facts])
-    finally:
-        rows.unpersist()
     return report(dict(area_by_group(reduce(DataFrame.unionAll, found), "feature", "Delayed", "score").collect()))
 
 

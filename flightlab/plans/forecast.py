@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlab.functions.columns import hour_of_hhmm
-from flightlab.ml.models import persisted, save_model
+from flightlab.ml.logistic import LogisticRows
+from flightlab.ml.models import save_model
 from flightlab.operators.cleaning import clean_flights
 from flightlab.operators.drift import input_drift
 from flightlab.operators.stats import running_totals
@@ -33,21 +32,16 @@ def known_before_departure(clean: DataFrame) -> DataFrame:
                        *(F.col(c).cast("double").alias(c) for c in NUMBERS))
 
 
-def fit_forecast(rows: DataFrame, iterations: int = 100, without: str | None = None) -> PipelineModel:
+def forecast_rows(rows: DataFrame) -> LogisticRows:
+    """Rows of ``known_before_departure`` ready for delay forecasts, each of all years or of some; ``group`` is the year."""
+    return LogisticRows(rows, CATEGORIES, NUMBERS, "Delayed", F.col("Year"))
+
+
+def fit_forecast(rows: DataFrame) -> PipelineModel:
     """An unpenalised logistic regression for ``Delayed`` with its code dictionaries, all learned from ``rows``.  Null
-    and unseen categories count for nothing.  ``without`` names a fact to leave out."""
-    categories, numbers = [c for c in CATEGORIES if c != without], [c for c in NUMBERS if c != without]
-    indexed, encoded = [f"{c}_index" for c in categories], [f"{c}_slots" for c in categories]
-    encoder = Pipeline(stages=[
-        StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
-        VectorAssembler(inputCols=[*encoded, *numbers], outputCol="features")]).fit(rows)
-    data = persisted(encoder.transform(rows).select("features", "Delayed"))
-    try:
-        model = LogisticRegression(labelCol="Delayed", maxIter=iterations).fit(data)
-    finally:
-        data.unpersist()
-    return PipelineModel(stages=[*encoder.stages, model])
+    and unseen categories count for nothing."""
+    with LogisticRows(rows, CATEGORIES, NUMBERS, "Delayed", F.lit(0)) as table:
+        return table.fit()
 
 
 def area_by_group(scored: DataFrame, group: str, label: str, score: str) -> DataFrame:
@@ -64,31 +58,27 @@ def backtest(clean: DataFrame, threads: int = 4) -> DataFrame:
     """Per Year but the first: rows trained on and tested, the delay rate, and the ``auc`` of scores by a model that has
     seen earlier years only.
 
-    The dictionaries are learned from earlier years too.  The area is null if training or test rows hold one label only.
+    A code that earlier years lack counts for nothing.  The area is null if training or test rows hold one label only.
     Fits of several years run side by side, so that the cluster is not idle between the passes of one.
     """
-    rows = persisted(known_before_departure(clean))
-    spark = clean.sparkSession
-    try:
-        years = rows.groupBy("Year").agg(F.count(F.lit(1)).alias("n"), F.sum("Delayed").alias("late")).orderBy("Year").collect()
-        report, able = [], []
-        before = late = 0
-        for year, n, delayed in years:
-            if before:
-                report.append((year, before, n, delayed / n))
-                if 0 < late < before:
-                    able.append(year)
-            before, late = before + n, late + delayed
-
-        def scores(year: int) -> DataFrame:
-            model = fit_forecast(rows.where(F.col("Year") < year))
-            scored = model.transform(rows.where(F.col("Year") == year))
-            return stored(scored.select("Year", "Delayed", vector_to_array("probability")[1].alias("score")), "scores")
-
-        with ThreadPool(threads) as pool:
-            found = pool.map(scores, able)
-    finally:
-        rows.unpersist()
+    spark, known = clean.sparkSession, known_before_departure(clean)
+    years = known.groupBy("Year").agg(F.count(F.lit(1)).alias("n"), F.sum("Delayed").alias("late")).orderBy("Year").collect()
+    report, able, found = [], [], []
+    before = late = 0
+    for year, n, delayed in years:
+        if before:
+            report.append((year, before, n, delayed / n))
+            if 0 < late < before:
+                able.append(year)
+        before, late = before + n, late + delayed
+    if able:
+        with forecast_rows(known) as table:
+            def scores(year: int) -> DataFrame:
+                scored = table.fit(F.col("group") < year).transform(table.rows.where(F.col("group") == year))
+                return stored(scored.select("Year", "Delayed", vector_to_array("probability")[1].alias("score")), "scores")
+
+            with ThreadPool(threads) as pool:
+                found = pool.map(scores, able)
     report = spark.createDataFrame(report, "Year int, train_rows long, test_rows long, delay_rate double")
     if not found:
         return report.withColumn("auc", F.lit(None).cast("double"))
