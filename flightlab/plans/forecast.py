@@ -54,12 +54,13 @@ def area_by_group(scored: DataFrame, group: str, label: str, score: str) -> Data
     return area.select(group, F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("area") / (F.col("p") * F.col("n"))).alias("auc"))
 
 
-def backtest(clean: DataFrame, threads: int = 4) -> DataFrame:
+def backtest(clean: DataFrame, threads: int = 4, model_dir: str | None = None) -> DataFrame:
     """Per Year but the first: rows trained on and tested, the delay rate, and the ``auc`` of scores by a model that has
     seen earlier years only.
 
     A code that earlier years lack counts for nothing.  The area is null if training or test rows hold one label only.
-    Fits of several years run side by side, so that the cluster is not idle between the passes of one.
+    Fits of several years run side by side, so that the cluster is not idle between the passes of one.  With ``model_dir``
+    a model of all years is saved there, unless they hold one label only.
     """
     spark, known = clean.sparkSession, known_before_departure(clean)
     years = known.groupBy("Year").agg(F.count(F.lit(1)).alias("n"), F.sum("Delayed").alias("late")).orderBy("Year").collect()
@@ -71,8 +72,12 @@ def backtest(clean: DataFrame, threads: int = 4) -> DataFrame:
             if 0 < late < before:
                 able.append(year)
         before, late = before + n, late + delayed
-    if able:
+    whole = model_dir and 0 < late < before
+    if able or whole:
         with forecast_rows(known) as table:
+            if whole:
+                save_model(table.fit(), model_dir)
+
             def scores(year: int) -> DataFrame:
                 scored = table.fit(F.col("group") < year).transform(table.rows.where(F.col("group") == year))
                 return stored(scored.select("Year", "Delayed", vector_to_array("probability")[1].alias("score")), "scores")
@@ -90,11 +95,7 @@ def backtest(clean: DataFrame, threads: int = 4) -> DataFrame:
 
 def delay_forecast_backtest(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Test the delay forecast on each year with a model of earlier years, and save a model of all years to ``model_dir``."""
-    clean = cleaned(spark, tables_dir)
-    rows = known_before_departure(clean)
-    if rows.select("Delayed").distinct().count() == 2:
-        save_model(fit_forecast(rows), model_dir or new_work_dir(spark, "delay-forecast"))
-    return backtest(clean)
+    return backtest(cleaned(spark, tables_dir), model_dir=model_dir or new_work_dir(spark, "delay-forecast"))
 
 
 def model_input_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

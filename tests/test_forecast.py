@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flightlab.operators.drift import input_drift
+from flightlab.ml import logistic
 from flightlab.plans.forecast import backtest
 
 CLEAN = ("Year int, UniqueCarrier string, Origin string, Dest string, Month int, DayOfWeek int, CRSDepTime int, Distance float, "
@@ -48,3 +50,11 @@ def test_later_years_change_no_earlier_score(spark):
     changed = spark.createDataFrame(rows, CLEAN).withColumn("Delayed", F.when(F.col("Year") == 2003, 0).otherwise(F.col("Delayed")).cast("float"))
     again = {r.Year: r for r in backtest(changed).collect()}
     assert again[2002] == found[2002] and again[2003].auc is None
+
+
+def test_rows_are_packed_once_for_all_years(spark, tmp_path, monkeypatch):
+    draw, packed, encoder = random.Random(8), [], logistic.fit_encoder
+    monkeypatch.setattr(logistic, "fit_encoder", lambda *args: packed.append(1) or encoder(*args))
+    rows = [(year, draw.choice("XY"), "A", "C", draw.randint(1, 12), 1, 900, 300.0, 60.0, float(draw.random() < 0.5)) for year in (2001, 2002, 2003) for _ in range(60)]
+    assert backtest(spark.createDataFrame(rows, CLEAN), model_dir=str(tmp_path / "model")).count() == 2
+    assert len(packed) == 1 and len(PipelineModel.load(str(tmp_path / "model")).stages) == 4
