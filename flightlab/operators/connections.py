Read the flights once less in missed_connections

Symptom: missed_connections read the prepared flights three times and shuffled every arrival twice, first to count equal ones and then to join them.
Evidence: over 4 million flights the query read 24.0 million rows and shuffled 520 MB; counting equal arrivals turned 3,999,190 rows into 3,999,161, and the third read only looked for flights that would connect to themselves.
Fix: Single arrivals now meet the counted departures, and a flight that returns to its airport before it left brings its own departure along, so that it is left out of the count where the two meet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 977 -> 879 s, shuffle 5.56 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.51 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6489 -> 5121 s, shuffle 31.53 -> 24.69 GB, spill 5.28 -> 2.57 GB, read 23.21 -> 20.99 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1004 -> 910 s, shuffle 5.56 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.49 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -38,8 +38,8 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     minutes later.  It is cancelled if either flight was cancelled or the first diverted, and missed if the delays left
     less than 30 minutes.  Equal records count once; those without airports or scheduled duration are left out.
 
-    Flights with the same times are counted before they meet.  They meet by airport, carrier and a stretch of time as
-    long as a connection can take, so a hub is spread over many tasks, and pairs are summed where they arise.
+    Departures with the same times are counted before arrivals meet them.  They meet by airport, carrier and a stretch of
+    time as long as a connection can take, so a hub is spread over many tasks, and pairs are summed where they arise.
     """
     width = LONGEST - SHORTEST + 1
     usable = flights.where("Origin is not null and Dest is not null and CRSElapsedTime is not null")
@@ -48,19 +48,18 @@ def missed_connections(flights: DataFrame) -> DataFrame:
         (F.col("leaves") + F.coalesce("DepDelay", F.lit(0))).alias("left"), (F.col("Cancelled") == 1).alias("dropped"),
         ((F.col("Cancelled") == 1) | (F.col("Diverted") == 1)).alias("lost")), "scheduled")
     first, last = (F.floor((F.col("lands") + n) / width) for n in (SHORTEST, LONGEST))
-    arriving = (rows.groupBy(F.col("Dest").alias("airport"), "UniqueCarrier", "lands", "landed", "lost").agg(F.count(F.lit(1)).alias("n"))
-                .withColumn("stretch", F.explode(F.sequence(first, last))))
+    gap = F.col("leaves") - F.col("lands")
+    # A flight that returns to its airport "before" it left is no connection to itself, so it brings its own departure along.
+    own = F.when((F.col("Origin") == F.col("Dest")) & gap.between(SHORTEST, LONGEST), F.struct("leaves", "left", "dropped")).alias("own")
+    arriving = rows.select(F.col("Dest").alias("airport"), "UniqueCarrier", "lands", "landed", "lost", own,
+                           F.explode(F.sequence(first, last)).alias("stretch"))
     leaving = rows.groupBy(F.col("Origin").alias("airport"), "UniqueCarrier", "leaves", "left", "dropped").agg(
         F.count(F.lit(1)).alias("m")).withColumn("stretch", F.floor(F.col("leaves") / width))
-    gap = F.col("leaves") - F.col("lands")
+    itself = (F.col("own.leaves") == F.col("leaves")) & (F.col("own.left") == F.col("left")) & F.col("own.dropped").eqNullSafe(F.col("dropped"))
     pairs = arriving.join(leaving, ["airport", "UniqueCarrier", "stretch"]).where(gap.between(SHORTEST, LONGEST)).select(
-        "airport", "UniqueCarrier", (F.col("n") * F.col("m")).alias("n"), (F.col("lost") | F.col("dropped")).alias("off"),
-        (F.col("left") - F.col("landed") < SHORTEST).alias("late"))
-    # A flight that returns to its airport "before" it left is no connection to itself.
-    itself = rows.where((F.col("Origin") == F.col("Dest")) & gap.between(SHORTEST, LONGEST)).select(
-        F.col("Dest").alias("airport"), "UniqueCarrier", F.lit(-1).cast("long").alias("n"), F.col("lost").alias("off"),
-        (F.col("left") - F.col("landed") < SHORTEST).alias("late"))
+        "airport", "UniqueCarrier", (F.col("m") - F.when(itself, 1).otherwise(0)).alias("n"),
+        (F.col("lost") | F.col("dropped")).alias("off"), (F.col("left") - F.col("landed") < SHORTEST).alias("late"))
     count = lambda test: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0))
-    return pairs.unionByName(itself).groupBy("airport", "UniqueCarrier").agg(
+    return pairs.groupBy("airport", "UniqueCarrier").agg(
         F.sum("n").alias("connections"), count(F.col("off")).alias("cancelled"),
         count(~F.col("off") & F.col("late")).alias("missed")).where("connections > 0")

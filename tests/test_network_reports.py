@@ -57,6 +57,17 @@ def test_connections_equal_a_search_over_all_pairs(spark):
     assert expected["M", "Z"] == (2, 0, 0)
 
 
+def test_flights_back_before_they_left(spark):
+    """Five equal trips around one airport connect to each other, not to themselves; flights without a carrier never do."""
+    trip = lambda i, left_late=None, cancelled=0, carrier="X": (2005, 1, 1, 1200, 1100, -60, carrier, "HUB", "HUB", None, left_late, cancelled, 0, i)
+    rows = [trip(1), trip(2), trip(2), trip(3), trip(4, left_late=-40), trip(5, cancelled=None), trip(6, carrier=None), trip(7, carrier=None),
+            trip(8, carrier="ALONE")]
+    got = missed_connections(spark.createDataFrame(rows, SCHEMA))
+    assert [tuple(r) for r in got.collect()] == [("HUB", "X", 20, 0, 3)]
+    # The flights are read once as arrivals and once as departures.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count(" parquet") == 2
+
+
 def test_connections_match_sql(spark, sf001, odd):
     for tables in (sf001, odd):
         assert_matches_sql(reports.missed_connections(spark, tables), tables, reports.MISSED_CONNECTIONS_SQL)
