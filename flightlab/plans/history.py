@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.operators.sets import distinct_rows, rows_missing_from
+from flightlab.operators.sets import distinct_rows, row_hashes, rows_missing_from
 from flightlab.plans.deliveries import read_flight_files
 from flightlab.schema import FLIGHT_NAMES, FLIGHT_SCHEMA
 from flightlab.session import new_work_dir, small_result, stored
@@ -31,15 +31,16 @@ def merge_records(spark: SparkSession, records: DataFrame, history_dir: str) ->
     Returns ``held`` (records the history had), ``delivered`` (records received, repeats included), ``added`` and
     ``total`` per Year and Month.  Two records are the same when all columns are equal, null equal to null.  Readers see
     the old history until the merge is complete; a stopped merge can be repeated, and a repeated one adds nothing.  Only
-    added records are written, and only years that were delivered are compared.
+    added records are written, and only months that were delivered are compared.
     """
     history, delivered = read_history(spark, history_dir), stored(records.select(*FLIGHT_NAMES), "delivered")
-    by_year = delivered.select("Year").distinct().collect()
-    years = [r[0] for r in by_year if r[0] is not None]
-    some = F.col("Year").isin(years) | (F.col("Year").isNull() & F.lit(len(years) < len(by_year)))
-    added = stored(rows_missing_from(distinct_rows(delivered), history.where(some)), "added")
-    counts = [df.groupBy(*MONTH).agg(F.count(F.lit(1)).alias(name))
-              for df, name in ((history, "held"), (delivered, "delivered"), (added, "added"))]
+    rows = lambda name: F.count(F.lit(1)).alias(name)
+    received = small_result(delivered.groupBy(*MONTH).agg(rows("delivered")))
+    # As a struct, a month equals another whose year or number is null as well.
+    again = F.struct(*MONTH).isin([F.struct(*(F.lit(r[c]).cast("int").alias(c) for c in MONTH)) for r in received.collect()])
+    hashes = stored(row_hashes(delivered), "hashes")
+    added = stored(rows_missing_from(distinct_rows(delivered, hashes), history.where(again), hashes), "added")
+    counts = [history.groupBy(*MONTH).agg(rows("held")), received, added.groupBy(*MONTH).agg(rows("added"))]
     every = counts[0].unionByName(counts[1], True).unionByName(counts[2], True)
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
     report = small_result(every.groupBy(*MONTH).agg(total("held"), total("delivered"), total("added")).withColumn(

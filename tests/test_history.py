@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from flightlab.operators.sets import distinct_rows, rows_missing_from
+from flightlab.operators.sets import distinct_rows, row_hashes, rows_missing_from
 from flightlab.plans import history
 from flightlab.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from flightlab.sources import versions
@@ -44,6 +44,22 @@ def test_merge_accounts_for_every_month_and_repeats_without_effect(spark, folder
     assert history.read_history(spark, folder).count() == merged.count() == 7
 
 
+def test_only_delivered_months_are_compared(spark, folder, monkeypatch):
+    """Months without a year or number count as well."""
+    compared = set()
+
+    def watched(new, held, *more):
+        compared.update((r.Year, r.Month) for r in held.collect())
+        return rows_missing_from(new, held, *more)
+
+    monkeypatch.setattr(history, "rows_missing_from", watched)
+    new = flights(spark, [(2001, 2, 8, None), (2001, 2, 5, "N5"), (None, 2, 9, "N2"), (2001, None, 1, "N1"), (2001, None, 1, "N1")])
+    assert counts(history.merge_records(spark, new, folder)) == {
+        (2001, 1): (2, 0, 0, 2), (2001, 2): (1, 2, 1, 2), (None, 2): (1, 1, 0, 1), (2001, None): (0, 2, 1, 1)}
+    assert compared == {(2001, 2), (None, 2)}
+    assert counts(history.merge_records(spark, new, folder))[2001, None] == (1, 2, 0, 1)
+
+
 def test_stopped_merge_leaves_the_old_history_whole(spark, folder, monkeypatch):
     before = sorted(map(str, history.read_history(spark, folder).collect()))
 
@@ -83,3 +99,11 @@ def test_rows_missing_compare_nulls_and_case(spark):
     a = spark.createDataFrame([(1, None), (1, "x"), (2, None)], "n int, s string")
     b = spark.createDataFrame([(1, None), (1, "X")], "n int, s string")
     assert sorted(map(tuple, rows_missing_from(a, b).collect()), key=str) == [(1, "x"), (2, None)]
+
+
+def test_known_hashes_change_no_result(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (1, "x"), (2, None), (2, None)], "n int, s string")
+    b = spark.createDataFrame([(1, None), (1, None), (3, "x")], "n int, s string")
+    for hashes in (None, row_hashes(a)):
+        assert sorted(map(tuple, distinct_rows(a, hashes).collect()), key=str) == [(1, "x"), (1, None), (2, None)]
+        assert sorted(map(tuple, rows_missing_from(a, b, hashes).collect()), key=str) == [(1, "x"), (2, None)]
